@@ -52,6 +52,7 @@ class JobConfig:
     quarantine_unparseable_time: bool = False
     skip_empty_batches: bool = False
     files_per_batch: int = 1
+    layer_ids: bool = True
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):

@@ -23,8 +23,10 @@ from paylayers.sinks.csv_options import CSV_WRITE_OPTIONS
 
 FORMATS = ("parquet", "csv")
 
-# <prefix>_<yyyyMMdd>_<HHmmss>_<batch>[_<part>].<ext>
-PUBLISHED_NAME = r"^(.+)_(\d{8})_(\d{6})_(\d+)(?:_(\d+))?\.([A-Za-z0-9]+)$"
+# <prefix>_<yyyyMMdd>_<HHmmss>_<batch>.<ext>, the name of a batch published as one file.
+PUBLISHED_NAME = r"^(.+)_(\d{8})_(\d{6})_(\d+)\.([A-Za-z0-9]+)$"
+# The same with an optional _<part> before the extension, for batches written as several files.
+PUBLISHED_PART_NAME = r"^(.+)_(\d{8})_(\d{6})_(\d+)(?:_(\d+))?\.([A-Za-z0-9]+)$"
 
 
 def batch_file_name(prefix: str, batch_id: int, ext: str, stamp: datetime | None = None, part: int | None = None) -> str:
@@ -34,7 +36,7 @@ def batch_file_name(prefix: str, batch_id: int, ext: str, stamp: datetime | None
 
 
 def parse_batch_id(name: str) -> int | None:
-    m = re.match(PUBLISHED_NAME, name)
+    m = re.match(PUBLISHED_PART_NAME, name)
     return int(m.group(4)) if m else None
 
 
@@ -151,18 +153,25 @@ def listing_frame(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def apply_retention(spark: SparkSession, folder: str, keep: int | None) -> list[str]:
-    """Delete all but the ``keep`` newest files of a layer folder; a missing folder is a no-op.
+def apply_retention(spark: SparkSession, folder: str, keep: int | None, prefix: str | None = None) -> list[str]:
+    """Delete all but the ``keep`` newest published files of a layer folder.
 
-    Returns the deleted paths. ``keep=None`` keeps everything.
+    Only files whose names follow the publishing pattern (and start with ``prefix`` when given)
+    are considered, so files the sink did not publish are never touched. Directories are
+    ignored and a missing folder is a no-op. Returns the deleted paths; ``keep=None`` keeps all.
     """
     if keep is None:
         return []
     if int(keep) < 1:
         raise ValueError("keep must be at least 1")
     fs = HadoopFS(spark, folder)
-    entries = fs.list(folder)
-    files = sorted(((m, p) for p, is_dir, m, _ in entries if not is_dir), reverse=True)
+    files = []
+    for p, is_dir, mtime, _ in fs.list(folder):
+        name = p.rsplit("/", 1)[-1]
+        if is_dir or parse_batch_id(name) is None or (prefix and not name.startswith(prefix + "_")):
+            continue
+        files.append((mtime, p))
+    files.sort(reverse=True)
     doomed = [p for _, p in files[int(keep):]]
     for p in doomed:
         fs.delete(p, False)
