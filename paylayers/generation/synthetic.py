@@ -1,0 +1,116 @@
+"""Synthetic payments with the simulator's domains, as a table or as a rate-paced stream.
+
+Every field is drawn from a hash of (row id, seed, field name), so a row's values depend only on
+its id and the seed, never on partitioning: the same (rows, seed) gives the same table on any
+cluster. Domains follow the original traffic simulator: 100 cards, users 1000 to 9999, ten
+merchants, six categories, three currencies with currency-dependent amounts, 75% approved.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paylayers.schemas import PAYLOAD_FIELDS
+
+# Simulator domains, in the simulator's order.
+MERCHANTS = ["Amazon", "Flipkart", "Swiggy", "Zomato", "Apple", "Myntra", "Uber", "Rapido", "Shell", "RelianceFresh"]
+CATEGORIES = ["grocery", "fuel", "food_delivery", "ride_hailing", "electronics", "fashion"]
+CURRENCIES = ["INR", "USD", "EUR"]
+STATUSES = ["APPROVED", "APPROVED", "APPROVED", "DECLINED"]
+# Two-letter country codes drawn independently of the city.
+COUNTRIES = ["IN", "US", "DE", "FR", "GB", "ES", "IT", "NL", "BR", "JP", "SG", "AE", "ZA", "AU", "CA"]
+# Syllables and suffixes that invented city names are built from.
+CITY_PARTS = ["ast", "bru", "dal", "een", "fi", "gor", "hel", "ke", "lin", "mor", "neo", "po", "qua", "ro", "sa", "tal"]
+CITY_SUFFIXES = ["ville", "ford", "burg", "stad", "mouth", "haven", "pur", "dale", "holm", "abad"]
+
+_SCALE = float(1 << 53)
+
+
+def uniform(id_col: Column, seed: int, name: str) -> Column:
+    """A draw in [0, 1) from a hash of the row id, the seed and the field name."""
+    h = F.xxhash64(id_col, F.lit(int(seed)), F.lit(name))
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_SCALE)
+
+
+def _pick(values: list[str], u: Column) -> Column:
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.floor(u * F.lit(len(values))) + F.lit(1)).cast("int"))
+
+
+def _uuid4(id_col: Column, seed: int) -> Column:
+    h = F.sha2(F.concat_ws(":", F.lit(str(seed)), id_col.cast("string")), 256)
+    return F.concat_ws(
+        "-",
+        F.substring(h, 1, 8),
+        F.substring(h, 9, 4),
+        F.concat(F.lit("4"), F.substring(h, 14, 3)),
+        F.concat(_pick(["8", "9", "a", "b"], uniform(id_col, seed, "uuid_variant")), F.substring(h, 18, 3)),
+        F.substring(h, 21, 12),
+    )
+
+
+def iso_utc(ts: Column) -> Column:
+    """An instant as ISO-8601 text in UTC with a +00:00 offset, without a fraction when the
+    microseconds are zero, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    whole = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    frac = F.date_format(wall, ".SSSSSS")
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    return F.concat(whole, F.when(micros == 0, F.lit("")).otherwise(frac), F.lit("+00:00"))
+
+
+def payment_columns(id_col: Column, ts: Column, seed: int) -> list[Column]:
+    """The 13 payload columns for a row id and event instant."""
+    def u(name: str) -> Column:
+        return uniform(id_col, seed, name)
+
+    currency = _pick(CURRENCIES, u("currency"))
+    base = F.when(currency == "INR", F.lit(50.0) + u("base") * F.lit(3950.0)).otherwise(F.lit(1.0) + u("base") * F.lit(199.0))
+    amount = F.round(base * (F.lit(1.0) + (u("jitter") * F.lit(0.2) - F.lit(0.1))), 2)
+    city = F.concat(
+        F.initcap(F.concat(_pick(CITY_PARTS, u("city1")), _pick(CITY_PARTS, u("city2")))),
+        _pick(CITY_SUFFIXES, u("city3")),
+    )
+    return [
+        _uuid4(id_col, seed).alias("txn_id"),
+        iso_utc(ts).alias("event_ts"),
+        F.concat(F.lit("user_"), (F.lit(1000) + F.floor(u("user") * F.lit(9000))).cast("string")).alias("user_id"),
+        F.concat(F.lit("card_"), (F.lit(100) + F.floor(u("card") * F.lit(100))).cast("string")).alias("card_id"),
+        _pick(MERCHANTS, u("merchant")).alias("merchant"),
+        _pick(CATEGORIES, u("category")).alias("category"),
+        amount.alias("amount"),
+        currency.alias("currency"),
+        _pick(STATUSES, u("status")).alias("status"),
+        city.alias("city"),
+        _pick(COUNTRIES, u("country")).alias("country"),
+        F.round(u("lat") * F.lit(180.0) - F.lit(90.0), 6).alias("lat"),
+        F.round(u("lon") * F.lit(360.0) - F.lit(180.0), 6).alias("lon"),
+    ]
+
+
+def synthetic_payments(spark: SparkSession, rows: int, seed: int = 42, start: str = "2024-03-04 00:00:00",
+                       rows_per_second: float = 10.0) -> DataFrame:
+    """``rows`` payments; row i is stamped ``start`` + i / rows_per_second (UTC)."""
+    step_us = int(1_000_000 / rows_per_second)
+    start_us = F.unix_micros(F.to_timestamp(F.lit(start + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX"))
+    ids = spark.range(int(rows))
+    ts = F.timestamp_micros(start_us + F.col("id") * F.lit(step_us))
+    return ids.select(*payment_columns(F.col("id"), ts, seed)).select(*PAYLOAD_FIELDS)
+
+
+def synthetic_payment_stream(spark: SparkSession, rows_per_second: int = 10, seed: int = 42,
+                             rows_per_batch: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """A stream of payments at a chosen rate, each stamped with its generation time.
+
+    With ``rows_per_batch`` the ``rate-micro-batch`` source emits exactly that many rows per
+    micro-batch (repeatable runs); otherwise the ``rate`` source paces rows per second.
+    """
+    if rows_per_batch:
+        reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
+    else:
+        reader = spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second))
+    if num_partitions:
+        reader = reader.option("numPartitions", int(num_partitions))
+    stream = reader.load()
+    return stream.select(*payment_columns(F.col("value"), F.col("timestamp"), seed))

@@ -161,3 +161,16 @@ def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids seen more than once in silver, and whether they are exact re-sends."""
     return profiles.repeated_txn_ids(silver(spark, tables_dir))
+
+
+# DuckDB reference for partition_throughput over the stored topic (minutes as UTC timestamps).
+PARTITION_THROUGHPUT_SQL = """
+SELECT "partition",
+       make_timestamp(epoch_us("timestamp") - ((epoch_us("timestamp") % 60000000) + 60000000) % 60000000)
+           AS minute_start,
+       count(*) AS messages,
+       min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM txn_topic
+GROUP BY 1, 2
+"""

@@ -86,7 +86,7 @@ def layer_retention(spark: SparkSession, tables_dir: str, keep: int = 48) -> Dat
 
 def publish_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For a listing of layer folders: batches published more than once and the file to keep."""
-    return ops.published_batches(_layer_files(spark, tables_dir)).where(F.col("files") > F.lit(1))
+    return ops.published_batches(_layer_files(spark, tables_dir))
 
 
 def sink_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +95,81 @@ def sink_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     layer = f"{work_dir(spark, 'sink_csv_roundtrip')}/raw_csv"
     publish_batch(records, 0, layer, "raw", fmt="csv")
     return read_layer(spark, layer, PAYLOAD_SCHEMA, fmt="csv")
+
+
+# DuckDB reference for layer_scan: the landed silver table, all 15 columns, rows as stored.
+LAYER_SCAN_SQL = """
+SELECT txn_id, user_id, card_id, merchant, category, amount, currency, status, city, country,
+       lat, lon, kafka_ts, json_str, event_time
+FROM silver_landed
+"""
+
+# DuckDB reference for bronze_offset_dedup: one row per (topic, partition, offset).
+BRONZE_OFFSET_DEDUP_SQL = """
+SELECT any_value(key) AS key, any_value(value) AS value, any_value(kafka_ts) AS kafka_ts,
+       topic, "partition", "offset"
+FROM bronze_landed
+GROUP BY topic, "partition", "offset"
+"""
+
+# DuckDB reference for bronze_offset_gaps: maximal runs of missing offsets per partition.
+BRONZE_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM bronze_landed),
+n AS (
+    SELECT topic, "partition", "offset",
+           lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS next_offset
+    FROM o
+)
+SELECT topic, "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end,
+       next_offset - "offset" - 1 AS missing
+FROM n
+WHERE next_offset - "offset" > 1
+"""
+
+# DuckDB reference for gold_from_silver_layer: landed copies once, minute rollup per card.
+GOLD_FROM_SILVER_LAYER_SQL = """
+WITH d AS (SELECT DISTINCT ON (kafka_ts, json_str) * FROM silver_landed),
+t AS (
+    SELECT card_id, amount,
+           epoch_us(event_time) - ((epoch_us(event_time) % 60000000) + 60000000) % 60000000 AS start_us
+    FROM d
+    WHERE event_time IS NOT NULL
+)
+SELECT card_id,
+       make_timestamp(start_us) AS window_start,
+       make_timestamp(start_us + 60000000) AS window_end,
+       count(*) AS txn_count,
+       sum(amount) AS sum_amount,
+       avg(amount) AS avg_amount,
+       max(amount) AS max_amount
+FROM t
+GROUP BY card_id, start_us
+"""
+
+# DuckDB reference for sink_csv_roundtrip: the payment records exactly as stored.
+SINK_CSV_ROUNDTRIP_SQL = """
+SELECT txn_id, event_ts, user_id, card_id, merchant, category, amount, currency, status, city,
+       country, lat, lon
+FROM payment_records
+"""
+
+# DuckDB reference for publish_once: files per (folder, batch id) and the one to keep.
+PUBLISH_ONCE_SQL = r"""
+WITH f AS (
+    SELECT path, modified_at,
+           regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+           regexp_extract(path, '([^/]*)$', 1) AS name
+    FROM layer_files
+    WHERE NOT is_dir
+),
+n AS (
+    SELECT folder, path, modified_at,
+           CAST(regexp_extract(name, '^(.+)_(\d{8})_(\d{6})_(\d+)\.([A-Za-z0-9]+)$', 4) AS BIGINT) AS batch_id
+    FROM f
+    WHERE regexp_matches(name, '^(.+)_(\d{8})_(\d{6})_(\d+)\.([A-Za-z0-9]+)$')
+)
+SELECT folder, batch_id, count(*) AS files,
+       first(path ORDER BY modified_at DESC, path DESC) AS kept_path
+FROM n
+GROUP BY folder, batch_id
+"""
