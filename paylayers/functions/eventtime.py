@@ -14,7 +14,7 @@ from paylayers.config import DEFAULT_FALLBACK_PATTERNS
 
 # date, then T or one space, hh:mm:ss, optional fraction, optional Z or +hh:mm / +hhmm.
 _ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:?\d{2})?)?$"
-_CANONICAL_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
 
 # Letters that make a datetime pattern carry its own zone.
 _ZONE_LETTERS = set("XxZzOV")
@@ -28,27 +28,17 @@ def parse_iso_instant(text: Column | str) -> Column:
     """ISO-8601 text to a UTC instant; NULL for any other layout or an impossible date.
 
     A fraction longer than six digits is truncated, an offset is applied, no zone means UTC and
-    a date alone is midnight UTC.
+    a date alone is midnight UTC. The strict pattern guards Spark's own timestamp reading, which
+    alone would also accept looser forms (a bare year, a bare time, an hour-only offset); an
+    explicit ``Z`` is added where the text has no zone, so the session time zone never applies.
     """
     s = _col(text)
-    date = F.regexp_extract(s, _ISO, 1)
-    clock = F.regexp_extract(s, _ISO, 2)
-    frac = F.regexp_extract(s, _ISO, 3)
-    zone = F.regexp_extract(s, _ISO, 4)
-    offset = (
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00"))
-        .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-        .otherwise(zone)
+    zoned = (
+        F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z")))
+        .when(s.rlike(_ZONE_SUFFIX), s)
+        .otherwise(F.concat(s, F.lit("Z")))
     )
-    canonical = F.concat(
-        date,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        F.rpad(F.substring(frac, 1, 6), 6, "0"),
-        offset,
-    )
-    return F.when(s.rlike(_ISO), F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN)))
+    return F.when(s.rlike(_ISO), F.try_to_timestamp(zoned))
 
 
 def _has_zone(pattern: str) -> bool:

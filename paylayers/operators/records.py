@@ -34,6 +34,17 @@ def bronze(envelope: DataFrame, with_ids: bool = False) -> DataFrame:
     )
 
 
+def once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add computed columns that are evaluated exactly once per row.
+
+    Filters on a plain computed column are pushed below its projection, which copies the
+    expression into the filter; for a JSON parse or the event-time reading that repeats the most
+    expensive work per row. A one-element ``inline`` generator is a boundary such filters stay
+    above, so the expression runs once and its result is shared.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def parse_messages(source: DataFrame, text_col: str | None = None) -> DataFrame:
     """One row per message: ids, raw text, broker time and the 13 parsed payload fields.
 
@@ -50,7 +61,7 @@ def parse_messages(source: DataFrame, text_col: str | None = None) -> DataFrame:
         )
     else:
         base = source.select("partition", "offset", F.col(text_col).alias("json_str"), "kafka_ts")
-    return base.withColumn("data", parse_payload("json_str")).select(
+    return once(base, parse_payload("json_str").alias("data")).select(
         *ID_COLUMNS,
         *[F.col("data")[f].alias(f) for f in PAYLOAD_FIELDS],
         "json_str",
@@ -85,7 +96,8 @@ def quarantine(parsed: DataFrame, required: Sequence[str] = REQUIRED_FIELDS, wit
 
 
 def with_event_time(valid: DataFrame, fallback_patterns: Sequence[str] = DEFAULT_FALLBACK_PATTERNS) -> DataFrame:
-    return valid.withColumn("event_time", read_event_time("event_ts", fallback_patterns))
+    """Add event_time, read once per row from event_ts."""
+    return once(valid, read_event_time("event_ts", fallback_patterns).alias("event_time"))
 
 
 def silver(
