@@ -1,8 +1,9 @@
 """Decline-risk model: the probability that a payment is declined.
 
-Features come from the payment itself (log amount, currency, amount within currency, category,
-merchant) and from card activity measured on training rows only (the card's smoothed decline
-rate and its payment count), joined on the card id. The model is Spark ML logistic regression,
+Features come from the payment itself (log amount, the amount's decile within its currency,
+currency, category, merchant) and from card activity measured on training rows only (the card's
+smoothed decline rate and its payment count). Decile thresholds and card activity are learned on
+training rows and joined on currency and card id. The model is Spark ML logistic regression,
 trained distributed; scoring is a map-only transform.
 """
 
@@ -15,65 +16,82 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CATEGORICAL = ("currency", "category", "merchant")
+from paylayers.session import work_dir
+
+CATEGORICAL = ("currency", "category", "merchant", "amount_decile")
 PRIOR_WEIGHT = 20.0
+DECILES = [i / 10 for i in range(1, 10)]
 
 
 def labelled_examples(silver_rows: DataFrame) -> DataFrame:
     """Rows with status exactly APPROVED (label 0) or DECLINED (label 1)."""
-    return silver_rows.where(F.col("status").isin("APPROVED", "DECLINED")).withColumn(
-        "label", F.when(F.col("status") == "DECLINED", 1).otherwise(0).cast("int")
+    return silver_rows.where(F.col("status").isin("APPROVED", "DECLINED")).select(
+        "partition", "offset", "card_id", "currency", "category", "merchant", "amount",
+        F.when(F.col("status") == "DECLINED", 1).otherwise(0).cast("int").alias("label"),
     )
 
 
-def _payment_features(df: DataFrame) -> DataFrame:
-    finite = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.abs("amount") != F.lit(float("inf")))
-    log_amt = F.when(finite, F.signum("amount") * F.log1p(F.abs("amount"))).otherwise(F.lit(0.0))
-    out = df.withColumn("log_amount", log_amt).withColumn("amount_known", finite.cast("double"))
-    for cur in ("INR", "USD", "EUR"):
-        out = out.withColumn(f"log_amount_{cur}", F.when(F.col("currency") == cur, F.col("log_amount")).otherwise(0.0))
-    for c in CATEGORICAL:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("<null>")))
-    return out
+def _finite(c: str):
+    col = F.col(c)
+    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
 
 
-def card_activity(train: DataFrame) -> DataFrame:
-    """Per card over training rows: smoothed decline rate and log payment count."""
-    base_rate = train.agg(F.avg("label").alias("p")).first()["p"] or 0.0
-    return train.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(
+def training_statistics(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """(per-card activity, per-currency amount deciles, overall decline rate) of training rows."""
+    base_rate = train.agg(F.avg("label")).first()[0] or 0.0
+    cards = train.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(
         ((F.sum("label") + F.lit(PRIOR_WEIGHT * base_rate)) / (F.count(F.lit(1)) + F.lit(PRIOR_WEIGHT))).alias("card_rate"),
         F.log1p(F.count(F.lit(1)).cast("double")).alias("card_log_count"),
-    ), base_rate
+    )
+    deciles = train.where(_finite("amount")).groupBy("currency").agg(
+        F.percentile_approx("amount", DECILES, 1000).alias("thresholds")
+    )
+    return cards, deciles, base_rate
+
+
+def _features(df: DataFrame, cards: DataFrame, deciles: DataFrame, base_rate: float) -> DataFrame:
+    joined = df.join(cards, "card_id", "left").join(deciles, df["currency"].eqNullSafe(deciles["currency"]), "left") \
+        .drop(deciles["currency"])
+    decile = F.when(_finite("amount") & F.col("thresholds").isNotNull(),
+                    F.size(F.filter("thresholds", lambda t: t < F.col("amount"))).cast("string"))
+    log_amt = F.when(_finite("amount"), F.signum("amount") * F.log1p(F.abs("amount"))).otherwise(F.lit(0.0))
+    out = joined.select(
+        "partition", "offset", "label", "card_rate", "card_log_count",
+        log_amt.alias("log_amount"), _finite("amount").cast("double").alias("amount_known"),
+        *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in ("currency", "category", "merchant")],
+        F.coalesce(decile, F.lit("<none>")).alias("amount_decile"),
+    )
+    return out.fillna({"card_rate": base_rate, "card_log_count": 0.0})
 
 
 def fit_and_score(train: DataFrame, score: DataFrame) -> DataFrame:
     """Train on ``train`` and return ``score`` with p_decline in [0, 1]."""
-    activity, base_rate = card_activity(train)
-
-    def prepare(df: DataFrame) -> DataFrame:
-        joined = df.join(activity, "card_id", "left")
-        return _payment_features(joined).fillna({"card_rate": base_rate, "card_log_count": 0.0})
-
-    stages = []
-    encoded = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-        encoded.append(f"{c}_vec")
-    numeric = ["log_amount", "amount_known", "log_amount_INR", "log_amount_USD", "log_amount_EUR",
-               "card_rate", "card_log_count"]
-    stages.append(VectorAssembler(inputCols=numeric + encoded, outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001))
-    model = Pipeline(stages=stages).fit(prepare(train))
-    scored = model.transform(prepare(score))
+    cards, deciles, base_rate = training_statistics(train)
+    indexed = [f"{c}_idx" for c in CATEGORICAL]
+    encoded = [f"{c}_vec" for c in CATEGORICAL]
+    numeric = ["log_amount", "amount_known", "card_rate", "card_log_count"]
+    stages = [
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=numeric + encoded, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
+    ]
+    model = Pipeline(stages=stages).fit(_features(train, cards, deciles, base_rate))
+    scored = model.transform(_features(score, cards, deciles, base_rate))
     return scored.withColumn("p_decline", vector_to_array("probability")[1])
 
 
 def decline_risk(silver_rows: DataFrame, holdout_modulus: int = 5) -> DataFrame:
     """Hold out rows whose offset is divisible by ``holdout_modulus``, train on the rest, and
-    return one row per held-out example: partition, offset, label, p_decline."""
-    examples = labelled_examples(silver_rows)
+    return one row per held-out example: partition, offset, label, p_decline.
+
+    The labelled examples are written once as a working table below the session's checkpoint
+    folder, so the fitting passes read a narrow Parquet table instead of re-parsing messages.
+    """
+    spark = silver_rows.sparkSession
+    path = f"{work_dir(spark, 'decline_risk')}/examples"
+    labelled_examples(silver_rows).write.parquet(path)
+    examples = spark.read.parquet(path)
     held = F.col("offset") % F.lit(holdout_modulus) == 0
-    train = examples.where(~held)
-    test = examples.where(held)
-    return fit_and_score(train, test).select("partition", "offset", "label", "p_decline")
+    scored = fit_and_score(examples.where(~held), examples.where(held))
+    return scored.select("partition", "offset", "label", "p_decline")

@@ -12,6 +12,7 @@ Both publish with batch-stamped, retry-safe file names and apply keep-latest ret
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,11 +105,20 @@ def stateless_batch_writer(
             else:
                 outputs["silver"] = silver_rows
             outputs["raw_csv"] = records.payload_mirror(valid)
-            for layer in layers:
+            def publish(layer: str) -> None:
                 publish_batch(outputs[layer], batch_id, folders[layer], LAYER_PREFIX[layer],
                               fmt=LAYER_FORMAT[layer], files=config.files_per_batch,
                               skip_empty=config.skip_empty_batches)
                 apply_retention(spark, folders[layer], config.max_files_per_sink, LAYER_PREFIX[layer])
+
+            # The layers are independent writes of the same persisted batch: submit them together.
+            if len(layers) > 1:
+                with ThreadPoolExecutor(max_workers=len(layers)) as pool:
+                    for future in [pool.submit(publish, layer) for layer in layers]:
+                        future.result()
+            else:
+                for layer in layers:
+                    publish(layer)
             if capture_late and watermark_log is not None:
                 with_ids = records.silver(valid, config.fallback_patterns, with_ids=True)
                 batch_max = silver_rows.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
