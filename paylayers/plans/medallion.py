@@ -28,7 +28,8 @@ def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13 payload fields parsed from each message, beside raw text and broker time."""
-    return parsed(spark, tables_dir).drop("data")
+    msgs = parsed(spark, tables_dir)
+    return msgs.select("offset", "partition", *PAYLOAD_FIELDS, "json_str", "kafka_ts")
 
 
 def required_field_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
