@@ -120,3 +120,42 @@ def published_batches(listing: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.max(F.struct("modified_at", "path"))["path"].alias("kept_path"),
     )
+
+
+def restatement_audit(published: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Windows where published gold and gold recomputed from bronze disagree.
+
+    Published copies of a window collapse to one row as in ``best_published_window``. A window is
+    'changed' when counts or amounts differ (NaN equals NaN, NULL equals NULL), 'only_published'
+    or 'only_recomputed' when one side lacks it. Matching windows are not reported.
+    """
+    pub = best_published_window(published).select(
+        F.col("card_id").alias("p_card"), F.col("window_start").alias("p_start"),
+        F.col("txn_count").alias("published_count"), F.col("sum_amount").alias("published_sum"),
+        F.col("max_amount").alias("published_max"),
+    )
+    rec = recomputed.select(
+        "card_id", "window_start", F.col("txn_count").alias("recomputed_count"),
+        F.col("sum_amount").alias("recomputed_sum"), F.col("max_amount").alias("recomputed_max"),
+    )
+    cond = rec["card_id"].eqNullSafe(pub["p_card"]) & (rec["window_start"] == pub["p_start"])
+    joined = rec.join(pub, cond, "full_outer")
+
+    def same(a: str, b: str):
+        x, y = F.col(a), F.col(b)
+        close = F.abs(x - y) <= F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y), F.lit(1.0))
+        both_nan = F.isnan(x) & F.isnan(y)
+        return x.eqNullSafe(y) | F.coalesce(both_nan, F.lit(False)) | F.coalesce(close, F.lit(False))
+
+    status = (
+        F.when(F.col("p_start").isNull(), F.lit("only_recomputed"))
+        .when(F.col("window_start").isNull(), F.lit("only_published"))
+        .when(F.col("recomputed_count") != F.col("published_count"), F.lit("changed"))
+        .when(~same("recomputed_sum", "published_sum") | ~same("recomputed_max", "published_max"), F.lit("changed"))
+    )
+    return joined.select(
+        F.when(F.col("p_start").isNull(), F.col("card_id")).otherwise(F.col("p_card")).alias("card_id"),
+        F.coalesce("window_start", "p_start").alias("window_start"),
+        "published_count", "recomputed_count", "published_sum", "recomputed_sum",
+        status.alias("status"),
+    ).where(F.col("status").isNotNull())

@@ -65,6 +65,24 @@ def event_lag_profile(silver_rows: DataFrame, watermark_s: float = 300.0) -> Dat
     )
 
 
+def watermark_delay_profile(
+    silver_rows: DataFrame, delays_s: tuple[int, ...] = (60, 300, 600, 1800), accuracy: int = 10_000
+) -> DataFrame:
+    """Per partition: approximate lag quantiles and, for each candidate watermark delay, the
+    share of rows that would arrive later than it (and be dropped by a watermarked rollup)."""
+    lag = lag_seconds("kafka_ts", "event_time")
+    q = F.percentile_approx("lag", [0.5, 0.9, 0.99, 0.999], accuracy)
+    aggs = [F.count(F.lit(1)).alias("rows"), q.alias("q")]
+    aggs += [(_count_if(F.col("lag") > F.lit(float(d))) / F.count(F.lit(1))).alias(f"late_share_{d}s") for d in delays_s]
+    out = silver_rows.where(F.col("event_time").isNotNull()).withColumn("lag", lag).groupBy("partition").agg(*aggs)
+    return out.select(
+        "partition", "rows",
+        F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p90_lag_s"),
+        F.col("q")[2].alias("p99_lag_s"), F.col("q")[3].alias("p999_lag_s"),
+        *[f"late_share_{d}s" for d in delays_s],
+    )
+
+
 def partition_throughput(envelope: DataFrame) -> DataFrame:
     """Messages per partition and broker-time minute, with the offsets each minute covers."""
     return (

@@ -28,6 +28,11 @@ def event_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.event_lag_profile(silver(spark, tables_dir))
 
 
+def watermark_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: lag quantiles and the share of rows later than candidate watermark delays."""
+    return profiles.watermark_delay_profile(silver(spark, tables_dir))
+
+
 def partition_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per partition per broker-time minute with the offset range covered."""
     return profiles.partition_throughput(topic(spark, tables_dir))

@@ -70,6 +70,14 @@ def gold_upsert_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(merged, "gold_upsert_replayed", "gold", GOLD_SCHEMA)
 
 
+def gold_restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows of published gold that a recomputation from stored bronze would change."""
+    out = replay_bronze(spark, table_path(tables_dir, "bronze_landed"), work_dir(spark, "gold_restatement_audit"))
+    recomputed = spark.read.schema(GOLD_SCHEMA).parquet(out["gold"])
+    published = read_layer(spark, table_path(tables_dir, "gold_landed"), GOLD_SCHEMA)
+    return ops.restatement_audit(published, recomputed)
+
+
 def card_hourly_from_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published per-card minute windows rolled up into hours."""
     return ops.hourly_from_gold(read_layer(spark, table_path(tables_dir, "gold_landed"), GOLD_SCHEMA))

@@ -91,3 +91,41 @@ def test_replay_range_filter(spark, medium):
     q, s, _ = ops.replay_layers(bronze, lo, hi)
     want = bronze.where((F.col("kafka_ts") >= F.lit(lo).cast("timestamp")) & (F.col("kafka_ts") < F.lit(hi).cast("timestamp")))
     assert q.count() + s.count() == want.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_restatement_audit_made_up(spark):
+    cols = "card_id string, window_start timestamp, window_end timestamp, txn_count long, " \
+           "sum_amount double, avg_amount double, max_amount double"
+    t = F.to_timestamp(F.lit("2024-03-03 18:00:00"))
+
+    def frame(rows):
+        df = spark.createDataFrame(rows, "card_id string, m int, txn_count long, sum_amount double")
+        start = t + F.make_interval(mins=F.col("m"))
+        return df.select("card_id", start.alias("window_start"), (start + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+                         "txn_count", "sum_amount", F.col("sum_amount").alias("avg_amount"),
+                         F.col("sum_amount").alias("max_amount")).select(*[c.split()[0] for c in cols.split(", ")])
+
+    published = frame([("a", 0, 2, 3.0), ("a", 1, 1, None), (None, 2, 1, 1.0), ("b", 3, 1, 1.0), ("c", 4, 1, float("nan"))])
+    recomputed = frame([("a", 0, 2, 3.0), ("a", 1, 1, 5.0), (None, 2, 2, 1.0), ("d", 5, 1, 1.0), ("c", 4, 1, float("nan"))])
+    got = {(r.card_id, r.status) for r in ops.restatement_audit(published, recomputed).collect()}
+    assert got == {("a", "changed"), (None, "changed"), ("b", "only_published"), ("d", "only_recomputed")}
+
+
+def test_restatement_audit_counts(spark, medium):
+    out = layers.gold_restatement_audit(spark, medium)
+    published = ops.best_published_window(spark.read.parquet(f"{medium}/gold_landed.parquet")).count()
+    only_pub = out.where("status = 'only_published'").count()
+    changed = out.where("status = 'changed'").count()
+    assert only_pub + changed <= published
+    assert out.where("status is null").count() == 0
+
+
+def test_watermark_delay_profile(spark, medium):
+    out = analytics.watermark_delay_profile(spark, medium).collect()
+    lag = analytics.event_lag_profile(spark, medium).collect()
+    by_part = {r.partition: r for r in lag}
+    for r in out:
+        assert r.rows == by_part[r.partition].rows
+        assert abs(r.late_share_300s * r.rows - by_part[r.partition].late_rows) < 0.5
+        assert r.late_share_60s >= r.late_share_300s >= r.late_share_600s >= r.late_share_1800s
+        assert r.p50_lag_s <= r.p90_lag_s <= r.p99_lag_s <= r.p999_lag_s
