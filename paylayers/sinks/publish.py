@@ -46,14 +46,17 @@ def write_batch(
     fmt: str = "parquet",
     files: int = 1,
     csv_options: dict | None = None,
+    cached: bool = False,
 ) -> None:
     """Committed write of one batch into ``staging_dir`` as ``files`` files.
 
-    ``repartition`` (not ``coalesce``) keeps the work upstream of the write parallel.
+    ``repartition`` (not ``coalesce``) keeps the work upstream of the write parallel. When the
+    batch is a cheap projection of persisted data (``cached``), ``coalesce`` skips the shuffle.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
-    writer = batch.repartition(files).write.mode("overwrite")
+    shaped = batch.coalesce(files) if cached else batch.repartition(files)
+    writer = shaped.write.mode("overwrite")
     if fmt == "csv":
         opts = dict(CSV_WRITE_OPTIONS)
         opts.update(csv_options or {})
@@ -83,6 +86,7 @@ def publish_batch(
     csv_options: dict | None = None,
     skip_empty: bool = False,
     stamp: datetime | None = None,
+    cached: bool = False,
 ) -> list[str]:
     """Stage, then publish one batch into ``layer_dir``; returns the published file paths.
 
@@ -96,7 +100,7 @@ def publish_batch(
     if skip_empty and batch.isEmpty():
         return []
     staging = f"{layer_dir}/_staging_{prefix}/{int(batch_id)}"
-    write_batch(batch, staging, fmt, files, csv_options)
+    write_batch(batch, staging, fmt, files, csv_options, cached=cached)
     staged = _data_files(fs, staging, "." + ext)
     if not staged:
         _write_empty(spark, batch.schema, staging, fmt, csv_options)

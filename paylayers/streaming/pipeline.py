@@ -108,7 +108,7 @@ def stateless_batch_writer(
             def publish(layer: str) -> None:
                 publish_batch(outputs[layer], batch_id, folders[layer], LAYER_PREFIX[layer],
                               fmt=LAYER_FORMAT[layer], files=config.files_per_batch,
-                              skip_empty=config.skip_empty_batches)
+                              skip_empty=config.skip_empty_batches, cached=True)
                 apply_retention(spark, folders[layer], config.max_files_per_sink, LAYER_PREFIX[layer])
 
             # The layers are independent writes of the same persisted batch: submit them together.
