@@ -113,9 +113,21 @@ def silver(
     return with_event_time(valid, fallback_patterns).select(*ids, *SILVER_COLUMNS)
 
 
-def split_unparseable_time(silver_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Opt-in routing: (rows with a time, rows whose event_ts could not be read)."""
-    return silver_rows.where(F.col("event_time").isNotNull()), silver_rows.where(F.col("event_time").isNull())
+def route_unparseable_time(
+    valid: DataFrame,
+    fallback_patterns: Sequence[str] = DEFAULT_FALLBACK_PATTERNS,
+) -> tuple[DataFrame, DataFrame]:
+    """Opt-in routing of valid messages whose event_ts cannot be read.
+
+    Returns (valid rows with a readable time, quarantine rows for the others). The time is read
+    once; both outputs keep partition and offset.
+    """
+    timed = with_event_time(valid, fallback_patterns)
+    keep = timed.where(F.col("event_time").isNotNull()).drop("event_time")
+    bad = timed.where(F.col("event_time").isNull()).select(
+        *ID_COLUMNS, F.col("json_str").alias("bad_json"), F.col("kafka_ts").alias("bad_ingest_ts")
+    )
+    return keep, bad
 
 
 def payload_mirror(valid: DataFrame) -> DataFrame:

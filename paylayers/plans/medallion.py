@@ -106,9 +106,13 @@ def run_batch_layers(
                   files=config.files_per_batch)
     msgs = records.parse_messages(envelope).persist()
     try:
-        publish_batch(records.quarantine(msgs, config.required_fields, with_ids=False), batch_id,
-                      folders["quarantine"], LAYER_PREFIX["quarantine"], files=config.files_per_batch)
         valid = records.valid_rows(msgs, config.required_fields)
+        quarantined = records.quarantine(msgs, config.required_fields, with_ids=False)
+        if config.quarantine_unparseable_time:
+            valid, untimed = records.route_unparseable_time(valid, config.fallback_patterns)
+            quarantined = quarantined.unionByName(untimed.drop("partition", "offset"))
+        publish_batch(quarantined, batch_id, folders["quarantine"], LAYER_PREFIX["quarantine"],
+                      files=config.files_per_batch)
         silver_rows = records.silver(valid, config.fallback_patterns, with_ids=False)
         publish_batch(silver_rows, batch_id, folders["silver"], LAYER_PREFIX["silver"], files=config.files_per_batch)
         publish_batch(records.payload_mirror(valid), batch_id, folders["raw_csv"], LAYER_PREFIX["raw_csv"],

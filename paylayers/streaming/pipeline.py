@@ -93,16 +93,18 @@ def stateless_batch_writer(
         envelope = batch.persist()
         msgs = records.parse_messages(envelope).persist()
         try:
-            outputs = {
-                "bronze": records.bronze(envelope),
-                "quarantine": records.quarantine(msgs, config.required_fields, with_ids=False),
-            }
             valid = records.valid_rows(msgs, config.required_fields)
+            quarantined = records.quarantine(msgs, config.required_fields)
+            if config.quarantine_unparseable_time:
+                valid, untimed = records.route_unparseable_time(valid, config.fallback_patterns)
+                quarantined = quarantined.unionByName(untimed)
             silver_rows = records.silver(valid, config.fallback_patterns, with_ids=False)
+            outputs = {"bronze": records.bronze(envelope)}
             if config.layer_ids:
-                outputs["quarantine"] = with_trailing_ids(records.quarantine(msgs, config.required_fields))
+                outputs["quarantine"] = with_trailing_ids(quarantined)
                 outputs["silver"] = with_trailing_ids(records.silver(valid, config.fallback_patterns))
             else:
+                outputs["quarantine"] = quarantined.drop("partition", "offset")
                 outputs["silver"] = silver_rows
             outputs["raw_csv"] = records.payload_mirror(valid)
             def publish(layer: str) -> None:

@@ -91,3 +91,22 @@ def test_unparseable_times_are_the_null_times_of_silver(spark, small):
     rows = medallion.unparseable_time_rows(spark, small)
     silver = medallion.silver_typing(spark, small).where("event_time is null")
     assert rows.count() == silver.count()
+
+
+def test_batch_layers_job(spark, small, tmp_path):
+    from paylayers.config import JobConfig
+    from paylayers.plans.common import topic
+
+    env = topic(spark, small)
+    folders = medallion.run_batch_layers(spark, env, str(tmp_path / "plain"))
+    routed = medallion.run_batch_layers(
+        spark, env, str(tmp_path / "routed"),
+        JobConfig(output_path=str(tmp_path / "routed"), quarantine_unparseable_time=True))
+    count = {k: spark.read.parquet(v).count() for k, v in folders.items() if k != "raw_csv"}
+    count_r = {k: spark.read.parquet(v).count() for k, v in routed.items() if k != "raw_csv"}
+    untimed = medallion.unparseable_time_rows(spark, small).count()
+    assert count["bronze"] == env.count() == count["silver"] + count["quarantine"]
+    assert count_r["silver"] == count["silver"] - untimed
+    assert count_r["quarantine"] == count["quarantine"] + untimed
+    assert count_r["gold"] == count["gold"]
+    assert spark.read.parquet(routed["silver"]).where("event_time is null").count() == 0
