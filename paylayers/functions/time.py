@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paylayers.functions.eventtime import parse_iso_instant
+
 MINUTE_US = 60 * 1_000_000
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
@@ -28,3 +32,16 @@ def lag_seconds(later: Column | str, earlier: Column | str) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(1_000_000.0)
+
+
+def utc_instant(value: str | datetime) -> Column:
+    """A literal instant: ISO-8601 text (zone-less text is UTC) or a datetime (naive is UTC).
+
+    Unlike casting text to a timestamp, the session time zone never applies.
+    """
+    if isinstance(value, datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=timezone.utc)
+        delta = value - datetime(1970, 1, 1, tzinfo=timezone.utc)
+        return F.timestamp_micros(F.lit(delta // timedelta(microseconds=1)))
+    return parse_iso_instant(F.lit(str(value)))

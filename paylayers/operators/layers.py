@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylayers.functions.time import HOUR_US, floor_time
+from paylayers.functions.time import HOUR_US, floor_time, utc_instant
 from paylayers.operators import records
 from paylayers.operators.rollups import gold_rollup
 from paylayers.schemas import GOLD_COLUMNS
@@ -60,15 +60,16 @@ def dedupe_landed_silver(silver_rows: DataFrame) -> DataFrame:
 
 def replay_layers(bronze_rows: DataFrame, start=None, end=None, required=records.REQUIRED_FIELDS):
     """Rebuild (quarantine, silver, gold) from stored bronze over an optional kafka_ts range
-    [start, end). Each landed message counts once; a NULL value is a NULL message.
+    [start, end) (ISO text, zone-less meaning UTC, or datetimes). Each landed message counts once;
+    a NULL value is a NULL message.
 
     The range filter sits on kafka_ts so it reaches the Parquet scan as a pushed filter.
     """
     rows = bronze_rows
     if start is not None:
-        rows = rows.where(F.col("kafka_ts") >= F.lit(start).cast("timestamp"))
+        rows = rows.where(F.col("kafka_ts") >= utc_instant(start))
     if end is not None:
-        rows = rows.where(F.col("kafka_ts") < F.lit(end).cast("timestamp"))
+        rows = rows.where(F.col("kafka_ts") < utc_instant(end))
     msgs = records.parse_messages(dedupe_offsets(rows), text_col="value")
     quarantine = records.quarantine(msgs, required)
     silver_rows = records.silver(records.valid_rows(msgs, required))

@@ -218,17 +218,20 @@ def start_gold_query(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def start_preview(silver_stream: DataFrame, rows: int = 10) -> StreamingQuery:
-    """Console preview of silver: up to ``rows`` untruncated rows per micro-batch, append mode."""
-    return (
+def start_preview(silver_stream: DataFrame, rows: int = 10, trigger: StreamTrigger | None = None) -> StreamingQuery:
+    """Console preview of silver: up to ``rows`` untruncated rows per micro-batch, append mode.
+
+    Without a trigger it runs micro-batches as data arrives, with no checkpoint of its own.
+    """
+    writer = (
         records.preview(silver_stream)
         .writeStream.queryName("silver_preview")
         .format("console")
         .option("truncate", "false")
         .option("numRows", rows)
         .outputMode("append")
-        .start()
     )
+    return (trigger.apply(writer) if trigger else writer).start()
 
 
 def run_medallion(
@@ -250,17 +253,16 @@ def run_medallion(
     ]
     if config.show_previews:
         src = source_factory()
-        queries.append(start_preview(records.silver(records.valid_rows(records.parse_messages(src)))))
+        queries.append(start_preview(records.silver(records.valid_rows(records.parse_messages(src))),
+                                     trigger=trigger))
     if trigger.available_now:
-        for q in queries[:2]:
+        for q in queries:
             q.awaitTermination(timeout_s)
             if q.isActive:
                 q.stop()
                 raise TimeoutError(f"query {q.name} did not finish in time")
             if q.exception() is not None:
                 raise RuntimeError(str(q.exception()))
-        for q in queries[2:]:
-            q.stop()
     return queries
 
 

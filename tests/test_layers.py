@@ -129,3 +129,16 @@ def test_watermark_delay_profile(spark, medium):
         assert abs(r.late_share_300s * r.rows - by_part[r.partition].late_rows) < 0.5
         assert r.late_share_60s >= r.late_share_300s >= r.late_share_600s >= r.late_share_1800s
         assert r.p50_lag_s <= r.p90_lag_s <= r.p99_lag_s <= r.p999_lag_s
+
+
+def test_replay_range_ignores_session_time_zone(spark, medium):
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(f"{medium}/bronze_landed.parquet")
+    lo, hi = "2024-03-03 19:00:00", "2024-03-03 20:00:00"
+    utc = ops.replay_layers(bronze, lo, hi)[1].count()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = ops.replay_layers(bronze, lo, hi)[1].count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == shifted
