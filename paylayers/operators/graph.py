@@ -3,8 +3,10 @@
 Min-label propagation on the bipartite user-card graph: every user starts labelled with its own
 id; each round a card takes the smallest label of its users and a user the smallest label of its
 cards. At the fixed point every node holds the smallest user id of its component. Each round is
-two equi-joins and two aggregations; the label table is checkpointed every round so lineage stays
-short. Rounds run until nothing changes (at most the component diameter), never a fixed cap.
+two equi-joins and two aggregations, followed by a pointer-jumping step (a user adopts the label
+of the user its label names), which cuts the rounds on long chains to about their logarithm. The
+label table is checkpointed every round so lineage stays short. Rounds run until nothing changes,
+never a fixed cap.
 """
 
 from __future__ import annotations
@@ -47,11 +49,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         updated = labels.join(proposed, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
-            (F.col("proposed") < F.col("label")).alias("changed"),
+            F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("changed"),
         )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
+        # Pointer jumping: a user adopts the label of the user its label names, which shortens
+        # long chains without changing the fixed point (labels only move within a component).
+        hop = updated.select(F.col("node").alias("new_label"), F.col("new_label").alias("hop_label"))
+        jumped = updated.join(hop, "new_label", "left").select(
+            "node",
+            F.least(F.col("new_label"), F.coalesce(F.col("hop_label"), F.col("new_label"))).alias("new_label"),
+            (F.col("changed") | F.coalesce(F.col("hop_label") < F.col("new_label"), F.lit(False))).alias("changed"),
+        ).checkpoint()
+        changed = jumped.where(F.col("changed")).limit(1).count()
+        labels = jumped.select("node", F.col("new_label").alias("label"))
         if changed == 0:
             break
     else:

@@ -5,6 +5,10 @@ carry a large share of all payments. These operators instead split each key's ti
 time chunks, do the ordered work per (key, chunk) in parallel, and stitch chunk boundaries with
 a per-chunk summary that holds one row per (key, chunk). The results are exact; only the order
 of floating-point additions differs from a single sequential pass.
+
+The default chunk is one minute: the largest ordered unit of work is then one key's minute, and
+the summary has about one row per active key-minute, so even a key holding a large share of all
+rows spreads over many tasks while its summary stays small.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ def running_totals(
     time_col: str = "event_time",
     tiebreak: tuple[str, ...] = ("partition", "offset"),
     amount: str = "amount",
-    chunk_us: int = HOUR_US,
+    chunk_us: int = MINUTE_US,
 ) -> DataFrame:
     """Per key, in (time, tiebreak) order: running_count (1-based position) and running_amount
     (sum of non-NULL amounts so far; NULL while there are none; NaN from the first NaN on)."""
@@ -67,7 +71,7 @@ def activity_sessions(
     time_col: str = "event_time",
     gap_us: int = 10 * MINUTE_US,
     amount: str = "amount",
-    chunk_us: int = HOUR_US,
+    chunk_us: int = MINUTE_US,
 ) -> DataFrame:
     """Split each key's rows into sessions: a new one starts when the time since the previous
     row is at least the gap. One row per session: key, session_start (first time),
