@@ -31,7 +31,7 @@ LAYER_FORMAT = {
 
 @dataclass(frozen=True)
 class JobConfig:
-    """Settings of the medallion job; defaults are those of the original stream job."""
+    """Settings of the medallion job, with its defaults."""
 
     bootstrap_servers: str = "kafka:9092"
     topic: str = "transactions"

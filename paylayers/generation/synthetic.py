@@ -1,8 +1,8 @@
-"""Synthetic payments with the simulator's domains, as a table or as a rate-paced stream.
+"""Synthetic payments with fixed domains, as a table or as a rate-paced stream.
 
 Every field is drawn from a hash of (row id, seed, field name), so a row's values depend only on
 its id and the seed, never on partitioning: the same (rows, seed) gives the same table on any
-cluster. Domains follow the original traffic simulator: 100 cards, users 1000 to 9999, ten
+cluster. Domains: 100 cards (card_100 to card_199), users 1000 to 9999, ten
 merchants, six categories, three currencies with currency-dependent amounts, 75% approved.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylayers.schemas import PAYLOAD_FIELDS
 
-# Simulator domains, in the simulator's order.
+# Generator domains, in draw order.
 MERCHANTS = ["Amazon", "Flipkart", "Swiggy", "Zomato", "Apple", "Myntra", "Uber", "Rapido", "Shell", "RelianceFresh"]
 CATEGORIES = ["grocery", "fuel", "food_delivery", "ride_hailing", "electronics", "fashion"]
 CURRENCIES = ["INR", "USD", "EUR"]

@@ -18,9 +18,10 @@ _CONF_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables of this session."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if sc.getCheckpointDir() else None
-    if not root:
-        root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -28,8 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="paylayers-")
         spark.conf.set(_CONF_KEY, root)
+    # Spark adds a per-application subfolder below the given folder; use what it reports.
     sc.setCheckpointDir(root)
-    # setCheckpointDir may add a per-application subfolder; use what Spark reports.
     return sc.getCheckpointDir() or root
 
 

@@ -1,7 +1,7 @@
 """Publishing payment records to the transactions topic as keyed messages.
 
-The live sink is Spark's Kafka writer with the producer settings of the original simulator
-(gzip, leader acknowledgement, 5 retries, one request in flight). Kafka's default partitioner
+The live sink is Spark's Kafka writer with gzip compression, leader acknowledgement, 5 retries
+and one request in flight. Kafka's default partitioner
 hashes the key, so one card always lands on one partition. The offline sink appends the same
 envelope rows to a Parquet topic table, with the partition a hash of the key alone and offsets
 that increase in send order within each partition.
@@ -17,7 +17,7 @@ from paylayers.functions.payload import encode_key, encode_value
 from paylayers.schemas import ENVELOPE_SCHEMA
 from paylayers.session import HadoopFS
 
-# Producer settings of the traffic simulator, passed through to the Kafka client.
+# Producer settings passed through to the Kafka client.
 PRODUCER_OPTIONS = {
     "kafka.acks": "1",
     "kafka.compression.type": "gzip",

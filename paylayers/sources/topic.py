@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paylayers.config import JobConfig
 from paylayers.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from paylayers.session import HadoopFS
 
 
 def conform_envelope(df: DataFrame) -> DataFrame:
@@ -44,18 +45,47 @@ def read_kafka_stream(spark: SparkSession, config: JobConfig) -> DataFrame:
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 
+def _data_file_names(spark: SparkSession, root: str) -> list[str]:
+    fs = HadoopFS(spark, root)
+    names, pending = [], [root]
+    while pending:
+        folder = pending.pop()
+        for p, is_dir, _, _ in fs.list(folder):
+            name = p.rsplit("/", 1)[-1]
+            if name.startswith(("_", ".")):
+                continue
+            if is_dir:
+                pending.append(p)
+            else:
+                names.append(name)
+    return names
+
+
 def read_envelope_file_stream(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = 1,
     latest_first: bool = False,
+    starting: str = "earliest",
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream stored envelope files in modification-time order with the envelope schema enforced.
 
     The offline stand-in for the topic: each new file is a batch of messages. ``max_files_per_trigger``
-    is the admission cap, as ``maxOffsetsPerTrigger`` is for Kafka.
+    is the admission cap, as ``maxOffsetsPerTrigger`` is for Kafka. With ``starting="latest"`` and a
+    checkpoint that has not run yet, files already present are skipped, so only messages that
+    arrive after the start are returned; a restart from an existing checkpoint resumes normally.
     """
+    if starting not in ("earliest", "latest"):
+        raise ValueError("starting must be 'earliest' or 'latest'")
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", str(latest_first).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    stream = reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    is_new = checkpoint is None or not HadoopFS(spark, checkpoint).exists(f"{checkpoint.rstrip('/')}/offsets")
+    if starting == "latest" and is_new:
+        existing = _data_file_names(spark, path)
+        if existing:
+            name = F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1)
+            stream = stream.where(~name.isin(existing))
+    return stream

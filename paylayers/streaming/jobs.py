@@ -200,15 +200,16 @@ def stream_admission_cap(spark: SparkSession, tables_dir: str, cap: int = 5000)
     return rows_per_batch(bronze)
 
 
-def topic_stream_scan(spark: SparkSession, tables_dir: str, max_per_batch_files: int | None = None) -> DataFrame:
-    """Every envelope row of the replayed topic, read once from the earliest position."""
+def topic_stream_scan(spark: SparkSession, tables_dir: str, slices_per_batch: int = 12) -> DataFrame:
+    """Every envelope row of the replayed topic, read once from the earliest position, admitting
+    ``slices_per_batch`` five-minute slices (one broker-hour by default) per micro-batch."""
     run = Replay(spark, tables_dir, "topic_stream_scan")
     folder = f"{run.config.output_path}/topic_copy"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch.select(*ENVELOPE_COLUMNS), batch_id, folder, "topic")
 
-    q = (run.stream(max_per_batch_files or 1).writeStream.queryName("topic_scan")
+    q = (run.stream(slices_per_batch).writeStream.queryName("topic_scan")
          .option("checkpointLocation", f"{run.config.checkpoint_root}/topic_scan").foreachBatch(write))
     _await(AVAILABLE_NOW.apply(q).start())
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(folder)
@@ -255,12 +256,12 @@ def sink_parquet_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_rate_per_minute(spark: SparkSession, tables_dir: str, slices_per_batch: int = 12) -> DataFrame:
     """Messages and quarantined messages per broker-time minute, kept as a running streaming
     aggregate (update mode) whose changes are appended per batch; the latest change per minute
     is the result."""
     run = Replay(spark, tables_dir, "quarantine_rate_per_minute")
-    msgs = records.flag_valid(records.parse_messages(run.stream()))
+    msgs = records.flag_valid(records.parse_messages(run.stream(slices_per_batch)))
     running = msgs.groupBy(floor_time("kafka_ts", MINUTE_US).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("quarantined"),

@@ -9,7 +9,7 @@ from paylayers.sinks.topic import PRODUCER_OPTIONS, kafka_sink_options
 from paylayers.sources.topic import kafka_options
 
 
-def test_defaults_match_the_original_job():
+def test_defaults():
     c = JobConfig.from_env({})
     assert c.bootstrap_servers == "kafka:9092" and c.topic == "transactions"
     assert c.starting_offsets == "latest" and c.fail_on_data_loss is False
