@@ -44,7 +44,7 @@ def replay_bronze(spark: SparkSession, bronze_path: str, output_path: str, start
     Silver is written first and gold is computed from the written silver layer, so the JSON of
     each message is parsed once.
     """
-    bronze_rows = read_layer(spark, bronze_path, BRONZE_SCHEMA)
+    bronze_rows = read_layer(spark, bronze_path, BRONZE_SCHEMA, parallel=True)
     quarantine, silver_rows, _ = ops.replay_layers(bronze_rows, start, end)
     out = {name: f"{output_path.rstrip('/')}/{name}" for name in ("quarantine", "silver", "gold")}
     write_table(quarantine, out["quarantine"])

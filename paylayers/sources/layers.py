@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from paylayers.schemas import LAYER_SCHEMAS
 from paylayers.sinks.csv_options import CSV_READ_OPTIONS
+from paylayers.sources.topic import spread
 
 
 def read_layer(
@@ -15,11 +16,13 @@ def read_layer(
     schema: T.StructType | str,
     fmt: str = "parquet",
     csv_options: dict | None = None,
+    parallel: bool = False,
 ) -> DataFrame:
     """Scan a layer folder with a fixed schema: no inference, no schema merge, and a file
     removed during the read is skipped instead of failing it.
 
     ``schema`` is a StructType or a layer name (bronze, quarantine, silver, gold, raw_csv).
+    ``parallel`` spreads a small scan over all cores before CPU-heavy work such as parsing.
     """
     if isinstance(schema, str):
         schema = LAYER_SCHEMAS[schema]
@@ -32,4 +35,5 @@ def read_layer(
         return reader.csv(path)
     if fmt != "parquet":
         raise ValueError(f"unknown layer format {fmt!r}")
-    return reader.option("mergeSchema", "false").parquet(path)
+    df = reader.option("mergeSchema", "false").parquet(path)
+    return spread(df) if parallel else df

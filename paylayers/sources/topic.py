@@ -19,9 +19,22 @@ def conform_envelope(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A small but dense input (one file, few row groups) is read by a few tasks, and parsing JSON
+    is CPU-bound, so it is redistributed round-robin. A large input already has more splits than
+    cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored topic (Parquet envelope rows) as a batch DataFrame with the envelope schema."""
-    return conform_envelope(spark.read.parquet(path))
+    return spread(conform_envelope(spark.read.parquet(path)))
 
 
 def kafka_options(config: JobConfig, streaming: bool = True) -> dict[str, str]:
