@@ -22,6 +22,10 @@ from paylayers.session import HadoopFS
 from paylayers.sinks.csv_options import CSV_WRITE_OPTIONS
 
 FORMATS = ("parquet", "csv")
+STAGING_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 # <prefix>_<yyyyMMdd>_<HHmmss>_<batch>.<ext>, the name of a batch published as one file.
 PUBLISHED_NAME = r"^(.+)_(\d{8})_(\d{6})_(\d+)\.([A-Za-z0-9]+)$"
@@ -56,7 +60,9 @@ def write_batch(
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
     shaped = batch.coalesce(files) if cached else batch.repartition(files)
-    writer = shaped.write.mode("overwrite")
+    # The staging folder is private to this batch and its files are renamed into the layer
+    # afterwards, so tasks may commit straight into it and no success marker is needed.
+    writer = shaped.write.mode("overwrite").options(**STAGING_WRITE_OPTIONS)
     if fmt == "csv":
         opts = dict(CSV_WRITE_OPTIONS)
         opts.update(csv_options or {})
