@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paylayers.functions.payload import amount_fault, object_keys
-from paylayers.functions.time import DAY_US, HOUR_US, MINUTE_US, floor_time, lag_seconds, utc_date
+from paylayers.functions.time import HOUR_US, MINUTE_US, floor_time, lag_seconds, utc_date
 from paylayers.schemas import PAYLOAD_FIELDS
 
 APPROVED = "APPROVED"
@@ -297,5 +297,5 @@ __all__ = [
     "quarantine_reason_counts",
     "amount_type_faults",
     "schema_drift_fields",
-    "DAY_US",
+    "watermark_delay_profile",
 ]

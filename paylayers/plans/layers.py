@@ -6,7 +6,6 @@ Each function takes a session and the folder holding the stored tables and retur
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paylayers.operators import layers as ops
 from paylayers.operators.rollups import gold_rollup

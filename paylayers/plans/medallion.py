@@ -137,5 +137,4 @@ __all__ = [
     "gold_minute_rollup",
     "unparseable_time_rows",
     "run_batch_layers",
-    "PAYLOAD_FIELDS",
 ]

@@ -8,17 +8,18 @@ with an ``availableNow`` trigger, and returns what the layers then hold.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylayers.config import LAYER_FORMAT, LAYER_PREFIX, JobConfig
+from paylayers.config import LAYER_FORMAT, JobConfig
 from paylayers.functions.time import MINUTE_US, floor_time
 from paylayers.operators import records
 from paylayers.operators.rollups import gold_rollup
 from paylayers.plans.common import silver as batch_silver
 from paylayers.plans.common import topic
-from paylayers.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, GOLD_SCHEMA, LAYER_SCHEMAS
+from paylayers.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LAYER_SCHEMAS
 from paylayers.session import HadoopFS, work_dir
 from paylayers.sinks.publish import PUBLISHED_PART_NAME, publish_batch
 from paylayers.sources.layers import read_layer
@@ -89,8 +90,6 @@ def rows_per_batch(df: DataFrame, column: str = "rows") -> DataFrame:
 def files_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Data files of a published layer per batch id."""
     fs = HadoopFS(spark, folder)
-    import re
-
     ids = []
     for p, is_dir, _, _ in fs.list(folder):
         m = re.match(PUBLISHED_PART_NAME, p.rsplit("/", 1)[-1])
@@ -307,8 +306,3 @@ def stream_txn_dedup(spark: SparkSession, tables_dir: str, delay: str = "5 minut
     _await(q)
     return spark.read.parquet(folder)
 
-
-__all__ = [
-    "GOLD_SCHEMA",
-    "LAYER_PREFIX",
-]

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylayers.config import LAYER_FORMAT, LAYER_PREFIX, JobConfig
-from paylayers.functions.time import MINUTE_US
 from paylayers.operators import records
 from paylayers.operators.rollups import amount_aggregates
 from paylayers.schemas import GOLD_COLUMNS
@@ -275,5 +274,4 @@ __all__ = [
     "start_gold_query",
     "start_preview",
     "run_medallion",
-    "MINUTE_US",
 ]
