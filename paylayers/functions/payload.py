@@ -35,6 +35,13 @@ def encode_key(col: str = "card_id") -> Column:
     return F.col(col).cast("binary")
 
 
+def content_digest(text: Column | str) -> Column:
+    """SHA-256 of a text as 32 bytes: a compact stand-in for long message text in grouping keys,
+    so shuffles carry the digest instead of the text. NULL stays NULL."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.unhex(F.sha2(c, 256))
+
+
 def object_keys(json_col: Column | str) -> Column:
     """Top-level keys of a complete JSON object, repeats kept; NULL for anything else."""
     return F.json_object_keys(F.col(json_col) if isinstance(json_col, str) else json_col)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paylayers.functions.payload import content_digest
 from paylayers.functions.time import HOUR_US, floor_time, utc_instant
 from paylayers.operators import records
 from paylayers.operators.rollups import gold_rollup
@@ -54,8 +55,13 @@ def offset_gaps(bronze_rows: DataFrame, chunk: int = 1 << 20) -> DataFrame:
 
 
 def dedupe_landed_silver(silver_rows: DataFrame) -> DataFrame:
-    """Silver rows landed twice (equal kafka_ts and json_str) count once."""
-    return silver_rows.dropDuplicates(["kafka_ts", "json_str"])
+    """Silver rows landed twice (equal kafka_ts and json_str) count once.
+
+    The message text is keyed by its SHA-256 digest, so when only a few columns are used after
+    de-duplication the shuffle carries the digest rather than the text.
+    """
+    keyed = silver_rows.withColumn("_digest", content_digest("json_str"))
+    return keyed.dropDuplicates(["kafka_ts", "_digest"]).drop("_digest")
 
 
 def replay_layers(bronze_rows: DataFrame, start=None, end=None, required=records.REQUIRED_FIELDS):

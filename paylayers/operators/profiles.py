@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylayers.functions.payload import amount_fault, object_keys
+from paylayers.functions.payload import amount_fault, content_digest, object_keys
 from paylayers.functions.time import HOUR_US, MINUTE_US, floor_time, lag_seconds, utc_date
 from paylayers.schemas import PAYLOAD_FIELDS
 
@@ -223,10 +223,14 @@ def top_keys_by_bucket(
 
 
 def repeated_txn_ids(silver_rows: DataFrame) -> DataFrame:
-    """Transaction ids with several silver rows, and whether the copies are identical re-sends."""
+    """Transaction ids with several silver rows, and whether the copies are identical re-sends.
+
+    Payloads are told apart by a SHA-256 digest of the message text, so the distinct count shuffles
+    32 bytes per row instead of the text itself.
+    """
     return (
         silver_rows.groupBy("txn_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("json_str").alias("payloads"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(content_digest("json_str")).alias("payloads"))
         .where(F.col("copies") > F.lit(1))
         .withColumn("resent_only", F.col("payloads") == F.lit(1))
     )
