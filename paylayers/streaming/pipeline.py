@@ -15,6 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -113,9 +114,12 @@ def stateless_batch_writer(
                 apply_retention(spark, folders[layer], config.max_files_per_sink, LAYER_PREFIX[layer])
 
             # The layers are independent writes of the same persisted batch: submit them together.
+            # The worker threads inherit this thread's job properties, so stopping the query
+            # also cancels their jobs.
             if len(layers) > 1:
+                target = inheritable_thread_target(publish)
                 with ThreadPoolExecutor(max_workers=len(layers)) as pool:
-                    for future in [pool.submit(publish, layer) for layer in layers]:
+                    for future in [pool.submit(target, layer) for layer in layers]:
                         future.result()
             else:
                 for layer in layers:
