@@ -22,7 +22,7 @@ REQUIRED_FIELDS = ("txn_id", "event_ts")
 ID_COLUMNS = ["partition", "offset"]
 
 
-def bronze(envelope: DataFrame, with_ids: bool = False) -> DataFrame:
+def bronze(envelope: DataFrame) -> DataFrame:
     """Every message, unfiltered: key and value as UTF-8 text plus broker metadata."""
     return envelope.select(
         decode_utf8("key").alias("key"),

@@ -15,9 +15,6 @@ from paylayers.operators.rollups import window_rollup
 from paylayers.operators.sequences import activity_sessions, fill_minute_series, running_totals
 from paylayers.plans.common import parsed, silver, topic
 
-ROLLUP_TAIL = ["window_start", "window_end", "txn_count", "sum_amount", "avg_amount", "max_amount"]
-
-
 def silver_txn_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One silver row per transaction id, the first to arrive; empty ids are all kept."""
     return profiles.first_arrival_per_txn(silver(spark, tables_dir))

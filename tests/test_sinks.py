@@ -110,3 +110,16 @@ def test_compaction_keeps_rows_and_reduces_files(spark, medium):
     assert 1 <= len(after) < before
     assert not [n for n in os.listdir(layer) if n.startswith("_compact_")]
     assert Counter(spark_rows(spark.read.parquet(layer))) == Counter(spark_rows(rows))
+
+
+def test_retention_plan_agrees_with_retention(spark):
+    from paylayers.sinks.publish import listing_frame, retention_plan
+
+    layer = f"{_fresh()}/bronze"
+    fs = HadoopFS(spark, layer)
+    for b in range(7):
+        [path] = publish_batch(spark.range(1), b, layer, "bronze")
+        fs.set_mtime(path, 1_700_000_000_000 + (b % 4) * 1000 + b)
+    planned = {r.path.rsplit("/", 1)[-1] for r in retention_plan(listing_frame(spark, layer), 4).where("kept").collect()}
+    apply_retention(spark, layer, 4, "bronze")
+    assert planned == {n for n in _files(layer) if n.endswith(".parquet")}
