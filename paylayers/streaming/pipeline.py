@@ -117,7 +117,7 @@ def stateless_batch_writer(
             # The worker threads inherit this thread's job properties, so stopping the query
             # also cancels their jobs.
             if len(layers) > 1:
-                target = inheritable_thread_target(publish)
+                target = inheritable_thread_target(spark)(publish)
                 with ThreadPoolExecutor(max_workers=len(layers)) as pool:
                     for future in [pool.submit(target, layer) for layer in layers]:
                         future.result()
