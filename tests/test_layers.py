@@ -37,6 +37,7 @@ def test_offset_gaps_small_buckets(spark, odd):
 
 
 def test_offset_gaps_made_up(spark):
+    # Made-up offsets with two gaps and a repeated offset.
     rows = [("t", 0, o) for o in (1, 2, 5, 6, 10, 10, 11)] + [("t", 1, o) for o in (3, 4)]
     df = spark.createDataFrame([(None, None, None, t, p, o) for t, p, o in rows],
                                "key string, value string, kafka_ts timestamp, topic string, partition int, offset bigint")
@@ -45,6 +46,7 @@ def test_offset_gaps_made_up(spark):
 
 
 def test_upsert_prefers_recomputed_and_best_published(spark):
+    # Made-up published and recomputed windows.
     schema = GOLD_SCHEMA
     ts = F.to_timestamp(F.lit("2024-03-03 18:00:00"))
     base = spark.createDataFrame(
@@ -94,6 +96,7 @@ def test_replay_range_filter(spark, medium):
 
 
 def test_restatement_audit_made_up(spark):
+    # Made-up published and recomputed windows covering each status.
     cols = "card_id string, window_start timestamp, window_end timestamp, txn_count long, " \
            "sum_amount double, avg_amount double, max_amount double"
     t = F.to_timestamp(F.lit("2024-03-03 18:00:00"))

@@ -35,6 +35,7 @@ def test_offline_topic_keeps_cards_on_one_partition(spark, small):
 
 def test_offsets_continue_after_existing_rows(spark):
     path = f"{tempfile.mkdtemp(prefix='paylayers-topic-')}/transactions"
+    # Made-up payment records.
     rows = spark.createDataFrame([("card_1", "1"), ("card_2", "2")], "card_id string, txn_id string")
     msgs = encode_records(rows.select("txn_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA
                                                    if f.name not in ("txn_id", "card_id")], "card_id"))
