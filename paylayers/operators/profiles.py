@@ -30,14 +30,18 @@ def _finite(c: str) -> F.Column:
 def first_arrival_per_txn(silver_rows: DataFrame) -> DataFrame:
     """One row per non-empty txn_id: the one with the smallest (kafka_ts, partition, offset).
 
-    Rows with an empty txn_id are all kept. The choice is a ``min`` over a struct, which Spark
-    aggregates partially on the map side, so re-sent copies of a hot id never meet in one task.
+    Rows with an empty txn_id are all kept. The choice is a ``min`` over a struct in one
+    aggregation, which Spark combines partially on the map side, so re-sent copies of a hot id are
+    reduced before the shuffle.
     """
-    cols = ["partition", "offset", "txn_id", "card_id", "amount", "event_time"]
-    keyed = silver_rows.where(F.col("txn_id") != "")
-    first = keyed.groupBy("txn_id").agg(
-        F.min(F.struct("kafka_ts", "partition", "offset", "card_id", "amount", "event_time")).alias("m")
-    ).select(
+    empty = F.col("txn_id") == ""
+    # An empty id groups by its own message, so such rows stay apart in the same single pass.
+    first = silver_rows.groupBy(
+        "txn_id",
+        F.when(empty, F.col("partition")).alias("_p"),
+        F.when(empty, F.col("offset")).alias("_o"),
+    ).agg(F.min(F.struct("kafka_ts", "partition", "offset", "card_id", "amount", "event_time")).alias("m"))
+    return first.select(
         F.col("m.partition").alias("partition"),
         F.col("m.offset").alias("offset"),
         "txn_id",
@@ -45,7 +49,6 @@ def first_arrival_per_txn(silver_rows: DataFrame) -> DataFrame:
         F.col("m.amount").alias("amount"),
         F.col("m.event_time").alias("event_time"),
     )
-    return first.unionByName(silver_rows.where(F.col("txn_id") == "").select(*cols))
 
 
 def event_lag_profile(silver_rows: DataFrame, watermark_s: float = 300.0) -> DataFrame:

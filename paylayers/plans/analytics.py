@@ -13,7 +13,7 @@ from paylayers.operators.graph import connected_components, user_card_edges
 from paylayers.operators.risk import decline_risk
 from paylayers.operators.rollups import window_rollup
 from paylayers.operators.sequences import activity_sessions, fill_minute_series, running_totals
-from paylayers.plans.common import parsed, silver, topic
+from paylayers.plans.common import parsed, silver, stage, topic
 
 def silver_txn_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One silver row per transaction id, the first to arrive; empty ids are all kept."""
@@ -38,7 +38,8 @@ def partition_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_card_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running payment count and amount per card in event-time order."""
     rows = silver(spark, tables_dir).where(F.col("card_id").isNotNull() & F.col("event_time").isNotNull())
-    return running_totals(rows.select("partition", "offset", "card_id", "event_time", "amount")).select(
+    rows = stage(rows.select("partition", "offset", "card_id", "event_time", "amount"), "running_card_totals")
+    return running_totals(rows).select(
         "partition", "offset", "card_id", "event_time", "running_count", "running_amount"
     )
 
@@ -46,7 +47,8 @@ def running_card_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_minute_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card, every minute from its first to last active minute, idle minutes as zero."""
     rollup = window_rollup(silver(spark, tables_dir).where(F.col("card_id").isNotNull()))
-    return fill_minute_series(rollup)
+    return fill_minute_series(stage(rollup.select("card_id", "window_start", "txn_count", "sum_amount"),
+                                    "card_minute_series_filled"))
 
 
 def user_card_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +58,8 @@ def user_card_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments over three standard deviations from the card's mean in that currency."""
-    return profiles.amount_outliers(silver(spark, tables_dir))
+    rows = silver(spark, tables_dir).select("partition", "offset", "card_id", "currency", "amount")
+    return profiles.amount_outliers(stage(rows, "card_amount_outliers"))
 
 
 def geo_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +109,8 @@ def sliding_window_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_window_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card, activity sessions separated by ten idle minutes."""
-    return activity_sessions(silver(spark, tables_dir)).select(
+    rows = stage(silver(spark, tables_dir).select("card_id", "event_time", "amount"), "session_window_per_card")
+    return activity_sessions(rows).select(
         "card_id", "session_start", "session_end", "txn_count", "sum_amount"
     )
 

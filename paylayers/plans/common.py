@@ -35,6 +35,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write a (narrow) intermediate once as a Parquet working table and read it back.
+
+    Operators that use their input in several branches (statistics joined back to rows, chunk
+    summaries stitched to rows) would otherwise re-scan and re-parse the messages per branch.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, job)}/staged"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_and_read(df: DataFrame, job: str, layer: str, schema: T.StructType | None = None) -> DataFrame:
     """Write a layer as Parquet below a fresh job folder and return it read back.
 
