@@ -52,3 +52,14 @@ def test_replay_range_is_pushed_to_the_scan(spark, small):
     _, silver_rows, _ = ops.replay_layers(bronze, "2024-03-03 19:00:00", "2024-03-03 20:00:00")
     scan = [line for line in _plan(silver_rows).splitlines() if "FileScan" in line]
     assert scan and "kafka_ts" in scan[0].split("PushedFilters:")[1]
+
+
+def test_spread_only_repartitions_small_scans(spark):
+    from paylayers.sources.topic import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(many).rdd.getNumPartitions() == cores * 2
+    assert "RoundRobin" not in _plan(spread(many))
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == cores
