@@ -12,6 +12,11 @@ DEFAULT_FALLBACK_PATTERNS = (
 )
 
 LAYERS = ("bronze", "quarantine", "silver", "gold", "raw_csv")
+# State store providers for the windowed gold aggregate; RocksDB keeps state off the JVM heap.
+STATE_STORES = {
+    "default": None,
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 # File name prefix of each layer's published files.
 LAYER_PREFIX = {
     "bronze": "bronze",
@@ -53,6 +58,7 @@ class JobConfig:
     skip_empty_batches: bool = False
     files_per_batch: int = 1
     layer_ids: bool = True
+    state_store: str = "default"
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -60,6 +66,8 @@ class JobConfig:
             raise ValueError("max_files_per_sink must be at least 1, or None to keep every file")
         if self.starting_offsets not in ("earliest", "latest") and not self.starting_offsets.startswith("{"):
             raise ValueError("starting_offsets must be 'earliest', 'latest' or a JSON offset map")
+        if self.state_store not in STATE_STORES:
+            raise ValueError(f"state_store must be one of {sorted(STATE_STORES)}")
         if self.files_per_batch < 1:
             raise ValueError("files_per_batch must be at least 1")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paylayers.config import LAYER_FORMAT, LAYER_PREFIX, JobConfig
+from paylayers.config import LAYER_FORMAT, LAYER_PREFIX, STATE_STORES, JobConfig
 from paylayers.operators import records
 from paylayers.operators.rollups import amount_aggregates
 from paylayers.schemas import GOLD_COLUMNS
@@ -190,7 +190,9 @@ def start_gold_query(
     """Start the watermarked gold query (append mode, one publish per micro-batch).
 
     ``state_partitions`` fixes the number of state-store partitions at the checkpoint's first
-    start; later starts reuse what the checkpoint recorded.
+    start; later starts reuse what the checkpoint recorded. ``config.state_store`` chooses the
+    state store provider ("rocksdb" keeps window state off the JVM heap for many open windows);
+    keep the same provider for the life of a checkpoint.
     """
     spark = source.sparkSession
     folder = config.layer_path("gold")
@@ -212,13 +214,22 @@ def start_gold_query(
         .option("checkpointLocation", chk)
         .foreachBatch(write)
     )
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = {}
     if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    if STATE_STORES[config.state_store]:
+        settings["spark.sql.streaming.stateStore.providerClass"] = STATE_STORES[config.state_store]
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return trigger.apply(writer).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_preview(silver_stream: DataFrame, rows: int = 10, trigger: StreamTrigger | None = None) -> StreamingQuery:
