@@ -101,4 +101,5 @@ class JobConfig:
             max_offsets_per_trigger=int(max_offsets) if max_offsets else None,
             checkpoint_dir=env.get("SPARK_CHECKPOINT_DIR") or None,
             shuffle_partitions=int(env.get("SPARK_SQL_SHUFFLE_PARTITIONS", "4")),
+            state_store=env.get("STATE_STORE", d.state_store),
         )

@@ -27,6 +27,7 @@ def test_environment_overrides():
     assert c.max_offsets_per_trigger == 5000 and c.max_files_per_sink == 3 and c.checkpoint_root == "/chk"
     assert JobConfig.from_env({"MAX_OFFSETS_PER_TRIGGER": ""}).max_offsets_per_trigger is None
     assert JobConfig.from_env({"SHOW_PREVIEWS": "true"}).show_previews is False
+    assert JobConfig.from_env({"STATE_STORE": "rocksdb"}).state_store == "rocksdb"
 
 
 def test_invalid_settings_are_rejected():
@@ -36,6 +37,8 @@ def test_invalid_settings_are_rejected():
         JobConfig(starting_offsets="middle")
     with pytest.raises(ValueError):
         JobConfig().layer_path("platinum")
+    with pytest.raises(ValueError):
+        JobConfig(state_store="memory")
 
 
 def test_kafka_source_options():
