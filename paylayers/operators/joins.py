@@ -1,0 +1,23 @@
+"""Join helpers: broadcast a side only behind a check of its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paylayers.session import checkpoint_root
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize a lookup side once and mark it for broadcast when it has at most ``max_rows``.
+
+    The side is checkpointed to the session's checkpoint folder (reliable storage, lineage cut),
+    counted, and broadcast only under the bound; a larger side is returned as is and joined by
+    shuffle, which adaptive execution can split when keys are skewed. Broadcasting keeps the big
+    side of a lookup join in place, so a key holding a large share of the rows is never shuffled.
+    """
+    checkpoint_root(side.sparkSession)
+    materialized = side.checkpoint(eager=True)
+    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized

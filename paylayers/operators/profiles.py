@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from paylayers.functions.payload import amount_fault, content_digest, object_keys
 from paylayers.functions.time import HOUR_US, MINUTE_US, floor_time, lag_seconds, utc_date
+from paylayers.operators.joins import broadcast_if_small
 from paylayers.schemas import PAYLOAD_FIELDS
 
 APPROVED = "APPROVED"
@@ -111,8 +112,8 @@ def amount_outliers(silver_rows: DataFrame, min_rows: int = 10, z_limit: float =
     """Payments more than ``z_limit`` population standard deviations from their (card, currency)
     mean, over groups with at least ``min_rows`` finite amounts.
 
-    Group statistics are one small row per group; the join back to the payments is an equi-join
-    on the group keys, which adaptive execution splits when one card dominates.
+    Group statistics are one row per group; they are broadcast when their size allows (checked),
+    so the payments are not shuffled for the join even when one card dominates.
     """
     base = silver_rows.where(F.col("card_id").isNotNull() & F.col("currency").isNotNull() & _finite("amount"))
     stats = (
@@ -120,7 +121,8 @@ def amount_outliers(silver_rows: DataFrame, min_rows: int = 10, z_limit: float =
         .agg(F.count(F.lit(1)).alias("n"), F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("sd"))
         .where((F.col("n") >= F.lit(min_rows)) & (F.col("sd") > F.lit(0)))
     )
-    joined = base.select("partition", "offset", "card_id", "currency", "amount").join(stats, ["card_id", "currency"])
+    joined = base.select("partition", "offset", "card_id", "currency", "amount").join(
+        broadcast_if_small(stats), ["card_id", "currency"])
     return joined.where(F.abs(F.col("amount") - F.col("mean")) > F.lit(z_limit) * F.col("sd")).select(
         "partition", "offset", "card_id", "currency", "amount",
         ((F.col("amount") - F.col("mean")) / F.col("sd")).alias("z"),
