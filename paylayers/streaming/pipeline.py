@@ -90,7 +90,8 @@ def stateless_batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        envelope = batch.persist()
+        # Keep the raw batch only when bronze is written from it besides the parse.
+        envelope = batch.persist() if "bronze" in layers else batch
         msgs = records.parse_messages(envelope).persist()
         try:
             valid = records.valid_rows(msgs, config.required_fields)
@@ -136,7 +137,8 @@ def stateless_batch_writer(
                 publish_batch(late, batch_id, folders["late"], "late", files=config.files_per_batch)
         finally:
             msgs.unpersist()
-            envelope.unpersist()
+            if envelope is not batch:
+                envelope.unpersist()
 
     return write
 
