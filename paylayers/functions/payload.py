@@ -42,9 +42,17 @@ def content_digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(c, 256))
 
 
+_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+
+
 def object_keys(json_col: Column | str) -> Column:
-    """Top-level keys of a complete JSON object, repeats kept; NULL for anything else."""
-    return F.json_object_keys(F.col(json_col) if isinstance(json_col, str) else json_col)
+    """Distinct top-level keys of a complete JSON object; NULL for anything else.
+
+    The text is read by the same permissive reader as the payload parse (so a NaN literal is
+    accepted as it is there), into a map from key to raw value text.
+    """
+    c = F.col(json_col) if isinstance(json_col, str) else json_col
+    return F.map_keys(F.from_json(c, _ANY_OBJECT))
 
 
 def is_json_object(json_col: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from paylayers.functions.payload import amount_fault, content_digest, object_keys
 from paylayers.functions.time import HOUR_US, MINUTE_US, floor_time, lag_seconds, utc_date
 from paylayers.operators.joins import broadcast_if_small
+from paylayers.operators.records import is_valid
 from paylayers.schemas import PAYLOAD_FIELDS
 
 APPROVED = "APPROVED"
@@ -248,7 +249,8 @@ def quarantine_reasons(parsed_msgs: DataFrame) -> DataFrame:
     ts = F.col("data.event_ts").isNull()
     return parsed_msgs.withColumn(
         "reason",
-        F.when(F.col("json_str").isNull(), F.lit("null_value"))
+        F.when(is_valid(), F.lit(None).cast("string"))
+        .when(F.col("json_str").isNull(), F.lit("null_value"))
         .when(~F.coalesce(object_keys("json_str").isNotNull(), F.lit(False)) | F.col("data").isNull(),
               F.lit("not_an_object"))
         .when(txn & ts, F.lit("missing_both"))
@@ -279,7 +281,7 @@ def schema_drift_fields(envelope_text: DataFrame, known=tuple(PAYLOAD_FIELDS)) -
 
     ``envelope_text`` has the message text as ``json_str``. Keys compare case-sensitively.
     """
-    keys = envelope_text.select(F.explode(F.array_distinct(object_keys("json_str"))).alias("field"))
+    keys = envelope_text.select(F.explode(object_keys("json_str")).alias("field"))
     return (
         keys.where(~F.col("field").isin(*known))
         .groupBy("field")

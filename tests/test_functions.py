@@ -74,11 +74,13 @@ def test_validation_and_quarantine_are_complements(spark):
 
 def test_quarantine_reasons(spark):
     values = [None, "[]", '{"txn_id":"a","event_ts":"b"', "{}", '{"event_ts":"x"}', '{"txn_id":"a"}',
-              '{"txn_id":"a","event_ts":"b"}', '{"Txn_Id":"a","event_ts":"b"}']
+              '{"txn_id":"a","event_ts":"b"}', '{"Txn_Id":"a","event_ts":"b"}', '{"event_ts":"b","amount":NaN}',
+              '{"txn_id":"a","event_ts":"b","amount":NaN}']
     msgs = records.parse_messages(_envelope(spark, values))
     got = {r.offset: r.reason for r in profiles.quarantine_reasons(msgs).collect()}
     assert got == {0: "null_value", 1: "not_an_object", 2: "not_an_object", 3: "missing_both",
-                   4: "missing_txn_id", 5: "missing_event_ts", 6: None, 7: "missing_txn_id"}
+                   4: "missing_txn_id", 5: "missing_event_ts", 6: None, 7: "missing_txn_id",
+                   8: "missing_txn_id", 9: None}
 
 
 def test_amount_faults(spark):
@@ -90,10 +92,10 @@ def test_amount_faults(spark):
 
 
 def test_is_json_object(spark):
-    values = ['{"a":1}', "{}", "[1]", "42", '{"a":', "", None]
+    values = ['{"a":1}', "{}", "[1]", "42", '{"a":', "", None, '{"a":NaN}']
     got = [r.o for r in spark.createDataFrame([(v,) for v in values], "s string")
            .select(is_json_object("s").alias("o")).collect()]
-    assert got == [True, True, False, False, False, False, False]
+    assert got == [True, True, False, False, False, False, False, True]
 
 
 UTC = timezone.utc

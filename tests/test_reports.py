@@ -159,3 +159,71 @@ def test_quality_reports(spark, odd, messages, silver_rows):
     want = {t: (n, len(payloads[t]), len(payloads[t]) == 1) for t, n in copies.items() if n > 1}
     got = {r.txn_id: (r.copies, r.payloads, r.resent_only) for r in analytics.repeated_txn_ids(spark, odd).collect()}
     assert got == want
+
+
+def _object_pairs(text):
+    try:
+        obj = json.loads(text, object_pairs_hook=lambda pairs: pairs)
+    except ValueError:
+        return None
+    if text.lstrip().startswith("{") and isinstance(obj, list) and (not obj or isinstance(obj[0], tuple)):
+        return obj
+    return None
+
+
+def test_quarantine_reasons_and_amount_faults(spark, odd, messages):
+    reasons = Counter()
+    faults = {}
+    for p, o, text, _ in messages:
+        if text is None:
+            reasons["null_value"] += 1
+            continue
+        pairs = _object_pairs(text)
+        if pairs is None:
+            reasons["not_an_object"] += 1
+            continue
+        d = dict(pairs)
+        txn, ts = d.get("txn_id") is None, d.get("event_ts") is None
+        if txn and ts:
+            reasons["missing_both"] += 1
+        elif txn:
+            reasons["missing_txn_id"] += 1
+        elif ts:
+            reasons["missing_event_ts"] += 1
+        else:
+            a = d.get("amount")
+            if a is None:
+                faults[(p, o)] = "missing"
+            elif isinstance(a, bool) or not isinstance(a, (int, float)):
+                faults[(p, o)] = "not_a_number"
+            elif math.isnan(a):
+                faults[(p, o)] = "nan"
+    got = {r.reason: r.messages for r in analytics.quarantine_reason_counts(spark, odd).collect()}
+    assert got == dict(reasons)
+    got_f = {(r.partition, r.offset): r.fault for r in analytics.amount_type_faults(spark, odd).collect()}
+    assert got_f == faults
+
+
+def test_lag_profile_and_top_cards(spark, odd, silver_rows):
+    lags = defaultdict(list)
+    for r in _timed(silver_rows):
+        lags[r["partition"]].append((bf.to_micros(r["kafka_ts"]) - bf.to_micros(r["event_time"])) / 1e6)
+    want = {p: (len(v), round(max(v), 6), sum(x > 300 for x in v), sum(x < 0 for x in v)) for p, v in lags.items()}
+    got = {r.partition: (r.rows, round(r.max_lag_s, 6), r.late_rows, r.early_rows)
+           for r in analytics.event_lag_profile(spark, odd).collect()}
+    assert got == want
+    counts = Counter()
+    for r in _timed(silver_rows):
+        if r["card_id"] is not None:
+            us = bf.to_micros(r["event_time"])
+            counts[(us - us % HOUR_US, r["card_id"])] += 1
+    by_hour = defaultdict(list)
+    for (h, c), n in counts.items():
+        by_hour[h].append((-n, c.encode(), c, n))
+    want_top = set()
+    for h, items in by_hour.items():
+        for rank, (_, _, c, n) in enumerate(sorted(items)[:10], start=1):
+            want_top.add((h, rank, c, n))
+    got_top = {(r.us, r.rank, r.card_id, r.txn_count) for r in
+               analytics.top_cards_by_hour(spark, odd).withColumn("us", F.unix_micros("hour_start")).collect()}
+    assert got_top == want_top
