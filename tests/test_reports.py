@@ -227,3 +227,61 @@ def test_lag_profile_and_top_cards(spark, odd, silver_rows):
     got_top = {(r.us, r.rank, r.card_id, r.txn_count) for r in
                analytics.top_cards_by_hour(spark, odd).withColumn("us", F.unix_micros("hour_start")).collect()}
     assert got_top == want_top
+
+
+def _landed(tables, name, cols):
+    con = duckdb.connect()
+    return con.execute(f"SELECT {cols} FROM read_parquet('{tables}/{name}.parquet')").fetchall()
+
+
+def test_bronze_replay_matches_brute_force(spark, odd):
+    from paylayers.plans import layers
+
+    seen = {}
+    for value, ts, topic, p, o in _landed(odd, "bronze_landed", 'value, kafka_ts, topic, "partition", "offset"'):
+        seen[(topic, p, o)] = (p, o, value, ts)
+    want = bf.minute_rollup(bf.silver_rows(seen.values()))
+    got = {(r.card_id, r.us): (r.txn_count, _f(r.sum_amount), _f(r.max_amount)) for r in
+           layers.bronze_replay(spark, odd).withColumn("us", F.unix_micros("window_start")).collect()}
+    assert got == {k: (v[0], _f(v[1]), _f(v[3])) for k, v in want.items()}
+
+
+def _best_published(tables):
+    best = {}
+    for card, ws, we, n, s, a, m in _landed(tables, "gold_landed", "card_id, window_start, window_end, txn_count, "
+                                                                   "sum_amount, avg_amount, max_amount"):
+        key = (card, bf.to_micros(ws))
+        rank = (n, -math.inf if s is None else (math.inf if math.isnan(s) else s))
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (n, s, m))
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_hourly_from_gold_matches_brute_force(spark, odd):
+    from paylayers.plans import layers
+
+    hours = defaultdict(list)
+    for (card, start), row in _best_published(odd).items():
+        hours[(card, start - start % HOUR_US)].append(row)
+    want = {}
+    for key, rows in hours.items():
+        sums = [s for _, s, _ in rows if s is not None]
+        maxes = [m for _, _, m in rows if m is not None]
+        want[key] = (len(rows), sum(n for n, _, _ in rows), _f(_amount_sum(sums)),
+                     _f(None if not maxes else (math.nan if any(math.isnan(x) for x in maxes) else max(maxes))))
+    got = {(r.card_id, r.us): (r.minutes, r.txn_count, _f(r.sum_amount), _f(r.max_amount)) for r in
+           layers.card_hourly_from_gold(spark, odd).withColumn("us", F.unix_micros("hour_start")).collect()}
+    assert got == want
+
+
+def test_upsert_matches_brute_force(spark, odd):
+    from paylayers.plans import layers
+
+    recomputed = {(r.card_id, r.us): r.txn_count for r in
+                  layers.bronze_replay(spark, odd).withColumn("us", F.unix_micros("window_start")).collect()}
+    want = dict(recomputed)
+    for key, (n, _, _) in _best_published(odd).items():
+        want.setdefault(key, n)
+    got = {(r.card_id, r.us): r.txn_count for r in
+           layers.gold_upsert_replayed(spark, odd).withColumn("us", F.unix_micros("window_start")).collect()}
+    assert got == want
