@@ -285,3 +285,10 @@ def test_upsert_matches_brute_force(spark, odd):
     got = {(r.card_id, r.us): r.txn_count for r in
            layers.gold_upsert_replayed(spark, odd).withColumn("us", F.unix_micros("window_start")).collect()}
     assert got == want
+
+
+def test_reasons_sum_to_quarantine(spark, medium):
+    from paylayers.plans import medallion
+
+    total = analytics.quarantine_reason_counts(spark, medium).agg(F.sum("messages")).first()[0]
+    assert total == medallion.quarantine_routing(spark, medium).count()
