@@ -292,3 +292,24 @@ def test_reasons_sum_to_quarantine(spark, medium):
 
     total = analytics.quarantine_reason_counts(spark, medium).agg(F.sum("messages")).first()[0]
     assert total == medallion.quarantine_routing(spark, medium).count()
+
+
+def test_unparseable_times_and_filled_series(spark, odd, silver_rows):
+    from paylayers.plans import medallion
+
+    want = {(r["partition"], r["offset"], r["event_ts"], r["txn_id"], r["card_id"])
+            for r in silver_rows if r["event_time"] is None}
+    got = {tuple(r) for r in medallion.unparseable_time_rows(spark, odd).collect()}
+    assert got == want
+    gold = {k: v for k, v in bf.minute_rollup(silver_rows).items() if k[0] is not None}
+    spans = defaultdict(list)
+    for card, start in gold:
+        spans[card].append(start)
+    want_series = {}
+    for card, starts in spans.items():
+        for m in range(min(starts), max(starts) + MIN_US, MIN_US):
+            n, s, _, _ = gold.get((card, m), (0, None, None, None))
+            want_series[(card, m)] = (n, _f(s))
+    got_series = {(r.card_id, r.us): (r.txn_count, _f(r.sum_amount)) for r in
+                  analytics.card_minute_series_filled(spark, odd).withColumn("us", F.unix_micros("window_start")).collect()}
+    assert got_series == want_series
