@@ -1,12 +1,10 @@
-"""Connected groups of users and cards that paid together.
+"""Connected groups in a graph given as a table of edges.
 
-Min-label propagation on the bipartite user-card graph: every user starts labelled with its own
-id; each round a card takes the smallest label of its users and a user the smallest label of its
-cards. At the fixed point every node holds the smallest user id of its component. Each round is
-two equi-joins and two aggregations, followed by a pointer-jumping step (a user adopts the label
-of the user its label names), which cuts the rounds on long chains to about their logarithm. The
-label table is checkpointed every round so lineage stays short. Rounds run until nothing changes,
-never a fixed cap.
+Randomised contraction: in each round every node moves to the neighbour (or itself) with the
+smallest random rank, and each edge is redrawn between the nodes its ends moved to. Edges within
+one node disappear and parallel edges merge, so the graph shrinks by a constant share a round
+whatever its shape, long chains and hubs included. Rounds run until no edge is left. Each round's
+moves are checkpointed; read backwards they lead every node to its group.
 """
 
 from __future__ import annotations
@@ -26,50 +24,57 @@ def user_card_edges(silver_rows: DataFrame, user: str = "user_id", card: str = "
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every node with the smallest user id of its component.
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """Group of every node that has an edge to another node.
 
-    ``edges`` has columns user, card. Output: node, kind ('user' or 'card'), component.
+    ``edges`` has columns a and b of one type; direction, repeats and loops don't matter, and
+    edges with a null end are ignored. Output: node, component (the smallest node of the group).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("user").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        card_labels = (
-            edges.join(labels.withColumnRenamed("node", "user"), "user")
-            .groupBy("card")
-            .agg(F.min("label").alias("clabel"))
-        )
-        proposed = (
-            edges.join(card_labels, "card")
-            .groupBy(F.col("user").alias("node"))
-            .agg(F.min("clabel").alias("proposed"))
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
+    moves: list[DataFrame] = []
+    while not edges.isEmpty():
+        ranked = {
+            c: F.struct(F.xxhash64(F.lit(len(moves)), c).alias("rank"), F.col(c).alias("node")) for c in ("a", "b")
+        }
+        nearest = (
+            edges.union(edges.select("b", "a"))
+            .groupBy("a")
+            .agg(F.min(ranked["b"]).alias("best"))
+            .select(F.col("a").alias("node"), F.least(ranked["a"], F.col("best"))["node"].alias("target"))
+            .checkpoint()
         )
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
-            F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("changed"),
+        moves.append(nearest)
+        from_a = nearest.select(F.col("node").alias("a"), F.col("target").alias("to_a"))
+        from_b = nearest.select(F.col("node").alias("b"), F.col("target").alias("to_b"))
+        edges = (
+            edges.join(from_a, "a")
+            .join(from_b, "b")
+            .where(F.col("to_a") != F.col("to_b"))
+            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+            .distinct()
+            .checkpoint()
         )
-        # Pointer jumping: a user adopts the label of the user its label names, which shortens
-        # long chains without changing the fixed point (labels only move within a component).
-        hop = updated.select(F.col("node").alias("new_label"), F.col("new_label").alias("hop_label"))
-        jumped = updated.join(hop, "new_label", "left").select(
-            "node",
-            F.least(F.col("new_label"), F.coalesce(F.col("hop_label"), F.col("new_label"))).alias("new_label"),
-            (F.col("changed") | F.coalesce(F.col("hop_label") < F.col("new_label"), F.lit(False))).alias("changed"),
-        ).checkpoint()
-        changed = jumped.where(F.col("changed")).limit(1).count()
-        labels = jumped.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    card_labels = (
-        edges.join(labels.withColumnRenamed("node", "user"), "user")
-        .groupBy("card")
-        .agg(F.min("label").alias("component"))
+    if not moves:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    final = moves.pop()
+    while moves:
+        later = final.select(F.col("node").alias("target"), F.col("target").alias("end"))
+        final = moves.pop().join(later, "target", "left").select("node", F.coalesce("end", "target").alias("target"))
+    final = final.checkpoint()
+    smallest = final.groupBy("target").agg(F.min("node").alias("component"))
+    return final.join(smallest, "target").select("node", "component")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every user and card with the smallest user id of its component.
+
+    ``edges`` has columns user, card. Output: node, kind ('user' or 'card'), component.
+    """
+    user = F.struct(F.lit(0).alias("kind"), F.col("user").alias("id"))
+    card = F.struct(F.lit(1).alias("kind"), F.col("card").alias("id"))
+    return linked_groups(edges.select(user.alias("a"), card.alias("b"))).select(
+        F.col("node.id").alias("node"),
+        F.when(F.col("node.kind") == 0, "user").otherwise("card").alias("kind"),
+        F.col("component.id").alias("component"),
     )
-    users = labels.select("node", F.lit("user").alias("kind"), F.col("label").alias("component"))
-    cards = card_labels.select(F.col("card").alias("node"), F.lit("card").alias("kind"), "component")
-    return users.unionByName(cards)
