@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylayers.llm.batches import limit_batches
 from paylayers.llm.suffix_automaton import SuffixAutomaton
 from paylayers.session import checkpoint_root
 
@@ -74,6 +75,7 @@ def find_passages(
     A window is ``window_words`` consecutive words of an item, or a whole shorter item. Null and
     empty texts have no words; items without id or words match nothing.
     """
+    limit_batches(docs.sparkSession)
     nothing = F.struct(
         F.lit(0).alias("n_words"), F.array().alias("spans"), F.array().alias("items")
     ).cast(_FOUND)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylayers.llm.batches import limit_batches
+
 HELD_OUT_FOLDS = 5
 
 
@@ -126,6 +128,7 @@ def fit_on_labels(
     the labelled rows with the smallest hashes, so it doesn't depend on the partitioning. Rows
     without id or label are left out; an id labelled twice counts with its larger label.
     """
+    limit_batches(docs.sparkSession)
     sample = (
         labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
         .where(F.col("id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("id")))

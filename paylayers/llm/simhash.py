@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from paylayers.llm.batches import limit_batches
 from paylayers.llm.gray_index import GrayIndex
 from paylayers.operators.graph import linked_groups
 from paylayers.session import checkpoint_root
@@ -112,6 +113,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     bits. Null and empty texts share fingerprint 0 and link like others. Rows without doc_id take
     part; a group with no id at all has a null ``component_id``. Repeated rows are all returned.
     """
+    limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     marked = docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()

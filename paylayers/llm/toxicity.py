@@ -21,7 +21,7 @@ TOXIC_FROM = 0.5
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def _term_buckets(word: str) -> tuple[int, int]:
     """Buckets of a word and of its stem, the first four letters, which inflected forms share."""
     word = _EDGES.sub("", word)
