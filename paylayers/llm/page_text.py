@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from paylayers.llm.batches import limit_batches
 from paylayers.llm.html_blocks import PageOutline
 from paylayers.llm.tree_matching import align
 from paylayers.session import work_dir
@@ -85,13 +86,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     are judged by their markup alone. Repeated rows give repeated results.
     """
     spark = pages.sparkSession
-    stored = work_dir(spark, "parsed-pages")
+    limit_batches(spark)
+    stored, templates = work_dir(spark, "parsed-pages"), work_dir(spark, "page-templates")
     parse_pages(pages).write.parquet(stored)
     parsed = spark.read.parquet(stored)
+    # Stored, so that Spark knows its size and moves the pages only if the templates are too large to.
+    template_nodes(parsed).write.parquet(templates)
     template = F.coalesce("template", F.array().cast("array<int>"))
     content = F.filter("blocks", lambda b: ~F.array_contains(template, b["node"]))
     return (
-        parsed.join(template_nodes(parsed), ["host", "outline"], "left")
+        parsed.join(spark.read.parquet(templates), ["host", "outline"], "left")
         .select("page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
