@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylayers.session import checkpoint_root
+from paylayers.session import work_dir
 
 PROFILE_STEPS = 64
 EXPONENTS_AT_ONCE = 32
@@ -97,14 +97,16 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
     so no document is lost. Sorting by (block, shuffle_key) gives the training order. Equal rows
     land in one place. Null and empty texts count one token. A null source is a source of its own.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row")).select(
         "row",
         F.col("row.source").alias("source"),
         token_count(F.col("row.text")).alias("tokens"),
         _place_in_source(target.seed).alias("place"),
     )
-    profile = source_profile(rows).checkpoint()
+    # Stored, so that Spark knows its size and moves the documents only if it is too large to.
+    stored = work_dir(docs.sparkSession, "source-profile")
+    source_profile(rows).write.parquet(stored)
+    profile = docs.sparkSession.read.parquet(stored)
     exponent = temperature(profile, target)
     raw = profile.agg(
         F.sum(F.pow("tokens", F.lit(exponent))).alias("weights"),
