@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from paylayers.config import DEFAULT_FALLBACK_PATTERNS
 
 # date, then T or one space, hh:mm:ss, optional fraction, optional Z or +hh:mm / +hhmm.
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:?\d{2})?)?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:?\d{2})?)?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})\z"
+# Spark's patterns read a lower-case z as UTC, which ISO-8601 text doesn't have.
+_LOWER_ZONE = r"[\d ]z\z"
 
 # Letters that make a datetime pattern carry its own zone.
 _ZONE_LETTERS = set("XxZzOV")
@@ -55,7 +57,7 @@ def parse_with_pattern(text: Column | str, pattern: str) -> Column:
     """Read the whole text with a datetime pattern; zone-less patterns read the text as UTC."""
     s = _col(text)
     if _has_zone(pattern):
-        return F.try_to_timestamp(s, F.lit(pattern))
+        return F.when(~s.rlike(_LOWER_ZONE), F.try_to_timestamp(s, F.lit(pattern)))
     return F.try_to_timestamp(F.concat(s, F.lit(" +00:00")), F.lit(pattern + " XXX"))
 
 

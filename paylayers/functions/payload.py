@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,16 +20,61 @@ def parse_payload(json_col: Column | str, schema: T.StructType = PAYLOAD_SCHEMA)
     """Permissive JSON parse against a fixed schema.
 
     Keys match case-sensitively and the last of a repeated key wins. A number or object where
-    text is expected yields its JSON text, a non-numeric amount yields NULL, and anything that is
-    not one complete object yields a struct of NULLs (NULL for blank or NULL text).
+    text is expected yields its JSON text, a quoted or non-numeric amount yields NULL, and
+    anything that is not exactly one complete object yields a struct of NULLs (NULL for blank or
+    NULL text).
+    """
+    text = F.col(json_col) if isinstance(json_col, str) else json_col
+    numbers = {f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)}
+
+    def checked(record: Column) -> Column:
+        return F.struct(*(
+            (_last_number(text, f.name, record[f.name]) if f.name in numbers else record[f.name]).alias(f.name)
+            for f in schema.fields
+        ))
+
+    nothing = F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))
+    return F.coalesce(_only_object(text, schema, checked), F.when(text.rlike(r"\S"), nothing))
+
+
+def _only_object(text: Column, kind: T.DataType, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the text's one complete JSON object; NULL for any other text.
+
+    Spark's reader ignores what follows a first object, so the text is read as the content of an
+    array, which must then have one element. The outer array makes Spark read the text once.
     """
-    return F.from_json(F.col(json_col) if isinstance(json_col, str) else json_col, schema)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind))
+    return F.transform(F.array(found), lambda a: F.when(F.size(a) == 1, use(a[0])))[0]
+
+
+def _last_number(text: Column, name: str, value: Column) -> Column:
+    """A parsed number, or NULL if the key's last value is no number.
+
+    Spark reads a quoted "NaN" as a number, and keeps an earlier number if a repeated key ends with
+    text. Both are rare, so the text is only looked at again when they are possible.
+    """
+    key = f'"{name}"'
+    repeated = F.length(text) - F.length(F.replace(text, F.lit(key), F.lit(""))) > len(key)
+    last = F.from_json(text, T.StructType([T.StructField(name, T.StringType())]))[name]
+    endless = F.isnan(value) | (F.abs(value) == float("inf"))
+    # Strict JSON has no literal NaN or Infinity, so in a strictly valid text the value was quoted.
+    return (
+        F.when(value.isNull(), None)
+        .when(endless, F.when(F.try_parse_json(text).isNull(), value))
+        .when(repeated, F.when(last.try_cast("double") == value, value))
+        .otherwise(value)
+    )
 
 
 def encode_value(*fields: str) -> Column:
-    """The record as one compact JSON object in UTF-8 bytes; NULL fields are omitted."""
+    """The record as one compact JSON object in UTF-8 bytes; NULL fields are omitted.
+
+    NaN and infinite numbers are written as bare literals, which the parse tells from text.
+    """
     names = fields or tuple(PAYLOAD_FIELDS)
-    return F.to_json(F.struct(*[F.col(n) for n in names])).cast("binary")
+    numbers = "|".join(f.name for f in PAYLOAD_SCHEMA.fields if isinstance(f.dataType, T.DoubleType))
+    record = F.to_json(F.struct(*[F.col(n) for n in names]))
+    return F.regexp_replace(record, rf'"({numbers})":"(NaN|-?Infinity)"', '"$1":$2').cast("binary")
 
 
 def encode_key(col: str = "card_id") -> Column:
@@ -52,7 +99,7 @@ def object_keys(json_col: Column | str) -> Column:
     accepted as it is there), into a map from key to raw value text.
     """
     c = F.col(json_col) if isinstance(json_col, str) else json_col
-    return F.map_keys(F.from_json(c, _ANY_OBJECT))
+    return _only_object(c, _ANY_OBJECT, lambda found: F.array_distinct(F.map_keys(found)))
 
 
 def is_json_object(json_col: Column | str) -> Column:

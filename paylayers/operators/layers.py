@@ -151,8 +151,9 @@ def restatement_audit(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     def same(a: str, b: str):
         x, y = F.col(a), F.col(b)
         close = F.abs(x - y) <= F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y), F.lit(1.0))
-        both_nan = F.isnan(x) & F.isnan(y)
-        return x.eqNullSafe(y) | F.coalesce(both_nan, F.lit(False)) | F.coalesce(close, F.lit(False))
+        # NaN counts as larger than any number here, so the comparison also keeps it out.
+        finite = F.greatest(F.abs(x), F.abs(y)) < float("inf")
+        return x.eqNullSafe(y) | F.coalesce(finite & close, F.lit(False))
 
     status = (
         F.when(F.col("p_start").isNull(), F.lit("only_recomputed"))

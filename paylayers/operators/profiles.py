@@ -12,7 +12,6 @@ from pyspark.sql.window import Window
 
 from paylayers.functions.payload import amount_fault, content_digest, object_keys
 from paylayers.functions.time import HOUR_US, MINUTE_US, floor_time, lag_seconds, utc_date
-from paylayers.operators.joins import broadcast_if_small
 from paylayers.operators.records import is_valid
 from paylayers.schemas import PAYLOAD_FIELDS
 
@@ -123,7 +122,7 @@ def amount_outliers(silver_rows: DataFrame, min_rows: int = 10, z_limit: float =
         .where((F.col("n") >= F.lit(min_rows)) & (F.col("sd") > F.lit(0)))
     )
     joined = base.select("partition", "offset", "card_id", "currency", "amount").join(
-        broadcast_if_small(stats), ["card_id", "currency"])
+        stats, ["card_id", "currency"])
     return joined.where(F.abs(F.col("amount") - F.col("mean")) > F.lit(z_limit) * F.col("sd")).select(
         "partition", "offset", "card_id", "currency", "amount",
         ((F.col("amount") - F.col("mean")) / F.col("sd")).alias("z"),
@@ -135,8 +134,8 @@ def geo_grid_counts(silver_rows: DataFrame) -> DataFrame:
     return (
         silver_rows.where(_finite("lat") & _finite("lon"))
         .groupBy(
-            F.floor("lat").cast("int").alias("lat_cell"),
-            F.floor("lon").cast("int").alias("lon_cell"),
+            F.floor("lat").try_cast("int").alias("lat_cell"),
+            F.floor("lon").try_cast("int").alias("lon_cell"),
         )
         .agg(F.count(F.lit(1)).alias("txns"), _count_if(F.col("status") == DECLINED).alias("declined"))
     )

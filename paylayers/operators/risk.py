@@ -16,7 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylayers.operators.joins import broadcast_if_small
 from paylayers.session import work_dir
 
 CATEGORICAL = ("currency", "category", "merchant", "amount_decile")
@@ -47,7 +46,7 @@ def training_statistics(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     deciles = train.where(_finite("amount")).groupBy("currency").agg(
         F.percentile_approx("amount", DECILES, 1000).alias("thresholds")
     )
-    return broadcast_if_small(cards), broadcast_if_small(deciles), base_rate
+    return cards.checkpoint(), deciles.checkpoint(), base_rate
 
 
 def _features(df: DataFrame, cards: DataFrame, deciles: DataFrame, base_rate: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Producer-side jobs: encode payment records as keyed messages, publish them, generate traffic.
+"""Producer-side jobs: encode payment records as keyed messages and publish them.
 
 Each function takes a session and the folder holding the stored tables and returns a DataFrame.
 """
@@ -7,11 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylayers.generation.synthetic import synthetic_payment_stream
 from paylayers.plans.common import table_path
-from paylayers.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
+from paylayers.schemas import PAYLOAD_SCHEMA
 from paylayers.session import work_dir
-from paylayers.sinks.publish import publish_batch
 from paylayers.sinks.topic import encode_records, publish_records
 
 
@@ -30,27 +28,3 @@ def publish_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_records(spark, _records(spark, tables_dir), topic_path).select(
         "key", "value", "topic", "partition", "offset"
     )
-
-
-def generate_transaction_stream(spark: SparkSession, tables_dir: str, batches: int = 3, seed: int = 42) -> DataFrame:
-    """Synthetic payments streamed in micro-batches the size of the stored payment records,
-    stamped with the time they are generated; returns the rows the stream wrote."""
-    rows_per_batch = max(1, _records(spark, tables_dir).count())
-    root = work_dir(spark, "generate_transaction_stream")
-    folder = f"{root}/generated"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, batch_id, folder, "generated")
-
-    stream = synthetic_payment_stream(spark, seed=seed, rows_per_batch=rows_per_batch)
-    query = (stream.writeStream.queryName("generate_transactions")
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(processingTime="0 seconds").foreachBatch(write).start())
-    try:
-        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1):
-            query.awaitTermination(0.2)
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return spark.read.schema(PAYLOAD_SCHEMA).parquet(folder).select(*PAYLOAD_FIELDS)

@@ -5,8 +5,30 @@ back as NULL. These options keep padding, quotes, commas, newlines and the diffe
 empty text and NULL.
 """
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 CSV_NULL = "\\N"
 
+
+def _texts_changed(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    def changed(name: str, kind: str) -> Column:
+        column = F.col(f"`{name}`")
+        return F.regexp_replace(column, pattern, replacement).alias(name) if kind == "string" else column
+
+    return df.select(*(changed(name, kind) for name, kind in df.dtypes))
+
+
+def mark_null_lookalikes(df: DataFrame) -> DataFrame:
+    """Texts that look like the NULL mark, or like a marked one, get one more backslash."""
+    return _texts_changed(df, r"\A(\\+N)\z", r"\\$1")
+
+
+def unmark_null_lookalikes(df: DataFrame) -> DataFrame:
+    """Undo ``mark_null_lookalikes`` after a read."""
+    return _texts_changed(df, r"\A\\(\\+N)\z", "$1")
+
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from paylayers.session import HadoopFS
-from paylayers.sinks.csv_options import CSV_WRITE_OPTIONS
+from paylayers.sinks.csv_options import CSV_WRITE_OPTIONS, mark_null_lookalikes
 
 FORMATS = ("parquet", "csv")
 STAGING_WRITE_OPTIONS = {
@@ -59,6 +59,8 @@ def write_batch(
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
+    if fmt == "csv":
+        batch = mark_null_lookalikes(batch)
     shaped = batch.coalesce(files) if cached else batch.repartition(files)
     # The staging folder is private to this batch and its files are renamed into the layer
     # afterwards, so tasks may commit straight into it and no success marker is needed.
@@ -164,7 +166,9 @@ def listing_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, folder: str, keep: int | None, prefix: str | None = None) -> list[str]:
-    """Delete all but the ``keep`` newest published files of a layer folder.
+    """Delete the files of all but the ``keep`` newest batches of a layer folder.
+
+    A batch is kept or deleted whole, however many files it has.
 
     Only files whose names follow the publishing pattern (and start with ``prefix`` when given)
     are considered, so files the sink did not publish are never touched. Directories are
@@ -181,8 +185,12 @@ def apply_retention(spark: SparkSession, folder: str, keep: int | None, prefix:
         if is_dir or parse_batch_id(name) is None or (prefix and not name.startswith(prefix + "_")):
             continue
         files.append((mtime, p))
-    files.sort(reverse=True)
-    doomed = [p for _, p in files[int(keep):]]
+    newest = {}
+    for mtime, p in files:
+        batch_id = parse_batch_id(p.rsplit("/", 1)[-1])
+        newest[batch_id] = max(newest.get(batch_id, (0, "")), (mtime, p))
+    kept = set(sorted(newest, key=newest.__getitem__, reverse=True)[: int(keep)])
+    doomed = [p for _, p in files if parse_batch_id(p.rsplit("/", 1)[-1]) not in kept]
     for p in doomed:
         fs.delete(p, False)
     return doomed

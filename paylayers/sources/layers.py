@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from paylayers.schemas import LAYER_SCHEMAS
-from paylayers.sinks.csv_options import CSV_READ_OPTIONS
+from paylayers.sinks.csv_options import CSV_READ_OPTIONS, unmark_null_lookalikes
 from paylayers.sources.topic import spread
 
 
@@ -32,7 +32,7 @@ def read_layer(
         opts.update(csv_options or {})
         for k, v in opts.items():
             reader = reader.option(k, v)
-        return reader.csv(path)
+        return unmark_null_lookalikes(reader.csv(path))
     if fmt != "parquet":
         raise ValueError(f"unknown layer format {fmt!r}")
     df = reader.option("mergeSchema", "false").parquet(path)

@@ -34,7 +34,6 @@ from paylayers.streaming.replay import DEFAULT_ORIGIN, slice_index, stage_topic_
 
 AVAILABLE_NOW = StreamTrigger(available_now=True)
 SLICE_SECONDS = 300
-STREAM_TIMEOUT_S = 3600
 STATE_PARTITIONS = 8
 
 
@@ -70,11 +69,8 @@ class Replay:
         return read_layer(self.spark, path, schema, fmt=LAYER_FORMAT.get(name, "parquet"))
 
 
-def _await(query, timeout_s: float = STREAM_TIMEOUT_S) -> None:
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish")
+def _await(query) -> None:
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -218,9 +214,8 @@ def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per layer after the whole streaming job consumed the topic (retention off), then
     ran again over the same checkpoints, which must add nothing."""
     run = Replay(spark, tables_dir, "stream_medallion")
-    run_medallion(run.stream, run.config, AVAILABLE_NOW, state_partitions=STATE_PARTITIONS,
-                  timeout_s=STREAM_TIMEOUT_S)
-    run_medallion(run.stream, run.config, AVAILABLE_NOW, timeout_s=STREAM_TIMEOUT_S)
+    run_medallion(run.stream, run.config, AVAILABLE_NOW, state_partitions=STATE_PARTITIONS)
+    run_medallion(run.stream, run.config, AVAILABLE_NOW)
     counts = [
         run.layer(name).select(F.lit(name).alias("layer"))
         for name in ("bronze", "quarantine", "silver", "raw_csv", "gold")
@@ -289,7 +284,15 @@ def stream_txn_dedup(spark: SparkSession, tables_dir: str, delay: str = "5 minut
     only for the watermark delay of broker time."""
     run = Replay(spark, tables_dir, "stream_txn_dedup")
     silver_stream = records.silver_from_envelope(run.stream())
-    deduped = silver_stream.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(["txn_id"])
+    # Payments without an id aren't copies of each other, so their place in the topic names them.
+    unnamed = F.col("txn_id") == ""
+    deduped = (
+        silver_stream.withColumn("_partition", F.when(unnamed, F.col("partition")))
+        .withColumn("_offset", F.when(unnamed, F.col("offset")))
+        .withWatermark("kafka_ts", delay)
+        .dropDuplicatesWithinWatermark(["txn_id", "_partition", "_offset"])
+        .drop("_partition", "_offset")
+    )
     folder = f"{run.config.output_path}/silver_dedup"
 
     def write(batch: DataFrame, batch_id: int) -> None:

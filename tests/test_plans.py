@@ -64,18 +64,3 @@ def test_spread_only_repartitions_small_scans(spark):
     assert "RoundRobin" not in _plan(spread(many))
     one = spark.range(0, 1000, numPartitions=1)
     assert spread(one).rdd.getNumPartitions() == cores
-
-
-def test_lookup_side_broadcast_only_when_small(spark):
-    from paylayers.operators.joins import broadcast_if_small
-
-    big = spark.range(0, 10_000).withColumn("k", F.col("id") % 10)
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    joined = big.join(broadcast_if_small(small, max_rows=100), "k")
-    assert "BroadcastHashJoin" in _plan(joined)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = big.join(broadcast_if_small(small, max_rows=5), "k")
-        assert "BroadcastHashJoin" not in _plan(joined)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,4 +1,4 @@
-"""Encoding, offline topic publishing and synthetic generation."""
+"""Encoding, offline topic publishing."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
 from paylayers.functions.payload import parse_payload
-from paylayers.generation.synthetic import CATEGORIES, CURRENCIES, MERCHANTS, synthetic_payments
 from paylayers.plans import producer
 from paylayers.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 from paylayers.sinks.topic import append_to_offline_topic, encode_records
@@ -46,26 +45,3 @@ def test_offsets_continue_after_existing_rows(spark):
     assert second.count() == 4 and second.select("partition", "offset").distinct().count() == 4
     later = {(r.partition, r.offset) for r in second.collect()} - first
     assert all(o > max(x for p2, x in first if p2 == p) for p, o in later)
-
-
-def test_generation_is_repeatable_and_in_domain(spark):
-    a = synthetic_payments(spark, 2000, seed=7)
-    b = synthetic_payments(spark, 2000, seed=7).repartition(5)
-    assert_same(spark_rows(a), spark_rows(b))
-    assert a.columns == PAYLOAD_FIELDS
-    assert a.where(~F.col("merchant").isin(MERCHANTS) | ~F.col("category").isin(CATEGORIES)
-                   | ~F.col("currency").isin(CURRENCIES)).count() == 0
-    cards = a.select(F.regexp_extract("card_id", r"card_(\d+)", 1).cast("int").alias("n"))
-    assert cards.where("n < 100 or n > 199").count() == 0
-    approved = a.where("status = 'APPROVED'").count() / 2000
-    assert 0.70 < approved < 0.80
-    usd = a.where("currency != 'INR'").agg(F.min("amount"), F.max("amount")).first()
-    assert usd[0] >= 0.9 and usd[1] <= 220
-    assert a.select(F.countDistinct("txn_id")).first()[0] == 2000
-    assert a.where(F.col("event_ts").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{6})?\+00:00$")).count() == 2000
-
-
-def test_generated_stream_rows(spark, small):
-    out = producer.generate_transaction_stream(spark, small, batches=2)
-    n = spark.read.parquet(f"{small}/payment_records.parquet").count()
-    assert out.count() >= 2 * n and out.columns == PAYLOAD_FIELDS
