@@ -11,7 +11,7 @@ import os
 from pyspark.sql import SparkSession
 
 from paylayers.config import JobConfig
-from paylayers.sources.topic import read_envelope_file_stream, read_kafka_stream
+from paylayers.sources.topic import first_start, read_envelope_file_stream, read_kafka_stream
 from paylayers.streaming.pipeline import StreamTrigger, run_medallion
 
 
@@ -25,10 +25,10 @@ def main() -> None:
     )
     files = os.environ.get("TOPIC_FILES_PATH")
     if files:
+        after = first_start(spark, config.checkpoint_root, config.starting_offsets)
+
         def source():
-            return read_envelope_file_stream(spark, files, max_files_per_trigger=None,
-                                             starting=config.starting_offsets,
-                                             checkpoint=f"{config.checkpoint_root}/stateless_layers")
+            return read_envelope_file_stream(spark, files, max_files_per_trigger=None, after=after)
     else:
         def source():
             return read_kafka_stream(spark, config)

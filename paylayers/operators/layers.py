@@ -64,10 +64,9 @@ def dedupe_landed_silver(silver_rows: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["kafka_ts", "_digest"]).drop("_digest")
 
 
-def replay_layers(bronze_rows: DataFrame, start=None, end=None, required=records.REQUIRED_FIELDS):
-    """Rebuild (quarantine, silver, gold) from stored bronze over an optional kafka_ts range
-    [start, end) (ISO text, zone-less meaning UTC, or datetimes). Each landed message counts once;
-    a NULL value is a NULL message.
+def replayed_messages(bronze_rows: DataFrame, start=None, end=None) -> DataFrame:
+    """Stored bronze parsed again over an optional kafka_ts range [start, end) (ISO text, zone-less
+    meaning UTC, or datetimes). Each landed message counts once; a NULL value is a NULL message.
 
     The range filter sits on kafka_ts so it reaches the Parquet scan as a pushed filter.
     """
@@ -76,7 +75,12 @@ def replay_layers(bronze_rows: DataFrame, start=None, end=None, required=records
         rows = rows.where(F.col("kafka_ts") >= utc_instant(start))
     if end is not None:
         rows = rows.where(F.col("kafka_ts") < utc_instant(end))
-    msgs = records.parse_messages(dedupe_offsets(rows), text_col="value")
+    return records.parse_messages(dedupe_offsets(rows), text_col="value")
+
+
+def replay_layers(bronze_rows: DataFrame, start=None, end=None, required=records.REQUIRED_FIELDS):
+    """Rebuild (quarantine, silver, gold) from stored bronze over an optional kafka_ts range."""
+    msgs = replayed_messages(bronze_rows, start, end)
     quarantine = records.quarantine(msgs, required)
     silver_rows = records.silver(records.valid_rows(msgs, required))
     gold = gold_rollup(silver_rows).select(*GOLD_COLUMNS)

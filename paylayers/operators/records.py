@@ -109,21 +109,22 @@ def silver(
 
     No row is removed: an unreadable event_ts gives a NULL event_time.
     """
+    return typed(with_event_time(valid, fallback_patterns), with_ids)
+
+
+def typed(timed: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Silver's columns of valid messages whose event_time has been read already."""
     ids = ID_COLUMNS if with_ids else []
-    return with_event_time(valid, fallback_patterns).select(*ids, *SILVER_COLUMNS)
+    return timed.select(*ids, *SILVER_COLUMNS)
 
 
-def route_unparseable_time(
-    valid: DataFrame,
-    fallback_patterns: Sequence[str] = DEFAULT_FALLBACK_PATTERNS,
-) -> tuple[DataFrame, DataFrame]:
+def route_unparseable_time(timed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Opt-in routing of valid messages whose event_ts cannot be read.
 
-    Returns (valid rows with a readable time, quarantine rows for the others). The time is read
-    once; both outputs keep partition and offset.
+    Takes valid messages with their event_time and returns (rows with a readable time, quarantine
+    rows for the others); both keep partition and offset.
     """
-    timed = with_event_time(valid, fallback_patterns)
-    keep = timed.where(F.col("event_time").isNotNull()).drop("event_time")
+    keep = timed.where(F.col("event_time").isNotNull())
     bad = timed.where(F.col("event_time").isNull()).select(
         *ID_COLUMNS, F.col("json_str").alias("bad_json"), F.col("kafka_ts").alias("bad_ingest_ts")
     )

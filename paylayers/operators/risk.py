@@ -1,9 +1,9 @@
 """Decline-risk model: the probability that a payment is declined.
 
 Features come from the payment itself (log amount, the amount's decile within its currency,
-currency, category, merchant) and from card activity measured on training rows only (the card's
-smoothed decline rate and its payment count). Decile thresholds and card activity are learned on
-training rows and joined on currency and card id. The model is Spark ML logistic regression,
+currency, category) and from activity measured on training rows only (the smoothed decline rates
+of its card and its merchant, and the card's payment count). Decile thresholds and activity are
+learned on training rows and joined on currency, card and merchant. The model is Spark ML logistic regression,
 trained distributed; scoring is a map-only transform.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paylayers.session import work_dir
 
-CATEGORICAL = ("currency", "category", "merchant", "amount_decile")
+CATEGORICAL = ("currency", "category", "amount_decile")
 PRIOR_WEIGHT = 20.0
 DECILES = [i / 10 for i in range(1, 10)]
 
@@ -36,48 +36,53 @@ def _finite(c: str):
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
 
 
-def training_statistics(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """(per-card activity, per-currency amount deciles, overall decline rate) of training rows."""
+def training_statistics(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+    """(per-card activity, per-merchant decline rates, per-currency amount deciles, overall decline
+    rate) of training rows."""
     base_rate = train.agg(F.avg("label")).first()[0] or 0.0
+    smoothed = (F.sum("label") + F.lit(PRIOR_WEIGHT * base_rate)) / (F.count(F.lit(1)) + F.lit(PRIOR_WEIGHT))
+    merchants = train.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(smoothed.alias("merchant_rate"))
     cards = train.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(
-        ((F.sum("label") + F.lit(PRIOR_WEIGHT * base_rate)) / (F.count(F.lit(1)) + F.lit(PRIOR_WEIGHT))).alias("card_rate"),
+        smoothed.alias("card_rate"),
         F.log1p(F.count(F.lit(1)).cast("double")).alias("card_log_count"),
     )
     deciles = train.where(_finite("amount")).groupBy("currency").agg(
         F.percentile_approx("amount", DECILES, 1000).alias("thresholds")
     )
-    return cards.checkpoint(), deciles.checkpoint(), base_rate
+    return cards.checkpoint(), merchants.checkpoint(), deciles.checkpoint(), base_rate
 
 
-def _features(df: DataFrame, cards: DataFrame, deciles: DataFrame, base_rate: float) -> DataFrame:
-    joined = df.join(cards, "card_id", "left").join(deciles, df["currency"].eqNullSafe(deciles["currency"]), "left") \
-        .drop(deciles["currency"])
+def _features(df: DataFrame, cards: DataFrame, merchants: DataFrame, deciles: DataFrame, base_rate: float) -> DataFrame:
+    joined = (
+        df.join(cards, "card_id", "left").join(merchants, "merchant", "left")
+        .join(deciles, df["currency"].eqNullSafe(deciles["currency"]), "left").drop(deciles["currency"])
+    )
     decile = F.when(_finite("amount") & F.col("thresholds").isNotNull(),
                     F.size(F.filter("thresholds", lambda t: t < F.col("amount"))).cast("string"))
     log_amt = F.when(_finite("amount"), F.signum("amount") * F.log1p(F.abs("amount"))).otherwise(F.lit(0.0))
     out = joined.select(
-        "partition", "offset", "label", "card_rate", "card_log_count",
+        "partition", "offset", "label", "card_rate", "card_log_count", "merchant_rate",
         log_amt.alias("log_amount"), _finite("amount").cast("double").alias("amount_known"),
-        *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in ("currency", "category", "merchant")],
+        *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in ("currency", "category")],
         F.coalesce(decile, F.lit("<none>")).alias("amount_decile"),
     )
-    return out.fillna({"card_rate": base_rate, "card_log_count": 0.0})
+    return out.fillna({"card_rate": base_rate, "merchant_rate": base_rate, "card_log_count": 0.0})
 
 
 def fit_and_score(train: DataFrame, score: DataFrame) -> DataFrame:
     """Train on ``train`` and return ``score`` with p_decline in [0, 1]."""
-    cards, deciles, base_rate = training_statistics(train)
+    statistics = training_statistics(train)
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
-    numeric = ["log_amount", "amount_known", "card_rate", "card_log_count"]
+    numeric = ["log_amount", "amount_known", "card_rate", "card_log_count", "merchant_rate"]
     stages = [
         StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + encoded, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
     ]
-    model = Pipeline(stages=stages).fit(_features(train, cards, deciles, base_rate))
-    scored = model.transform(_features(score, cards, deciles, base_rate))
+    model = Pipeline(stages=stages).fit(_features(train, *statistics))
+    scored = model.transform(_features(score, *statistics))
     return scored.withColumn("p_decline", vector_to_array("probability")[1])
 
 

@@ -75,38 +75,61 @@ def activity_sessions(
 ) -> DataFrame:
     """Split each key's rows into sessions: a new one starts when the time since the previous
     row is at least the gap. One row per session: key, session_start (first time),
-    session_end (last time plus the gap), txn_count, sum_amount. Equal times share a session."""
-    base = rows.where(F.col(time_col).isNotNull()).withColumn("chunk", floor_time(time_col, chunk_us)).withColumn(
-        "t_us", F.unix_micros(time_col)
+    session_end (last time plus the gap), txn_count, sum_amount. Equal times share a session.
+
+    Rows are first summed up per key and chunk, so a busy key contributes one row per chunk to the
+    ordered step."""
+    # Rows of one chunk have to be closer together than the gap, so that they share a session.
+    chunk_us = min(chunk_us, gap_us)
+    chunks = rows.where(F.col(time_col).isNotNull()).groupBy(key, floor_time(time_col, chunk_us).alias("chunk")).agg(
+        F.min(F.unix_micros(time_col)).alias("first_us"),
+        F.max(F.unix_micros(time_col)).alias("last_us"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(amount).alias("s"),
     )
-    summary = base.groupBy(key, "chunk").agg(F.max("t_us").alias("last_us"))
-    by_chunk = Window.partitionBy(key).orderBy("chunk")
-    boundary = summary.select(key, "chunk", F.lag("last_us").over(by_chunk).alias("before_us"))
-    local = Window.partitionBy(key, "chunk").orderBy("t_us")
-    flagged = (
-        _null_safe_join(base, boundary, key)
-        .withColumn("prev_us", F.coalesce(F.lag("t_us").over(local), F.col("before_us")))
-        .withColumn(
-            "starts",
-            F.when(F.col("prev_us").isNull() | (F.col("t_us") - F.col("prev_us") >= F.lit(gap_us)), 1).otherwise(0),
-        )
+    in_order = Window.partitionBy(key).orderBy("chunk")
+    idle = F.col("first_us") - F.lag("last_us").over(in_order)
+    sessions = chunks.withColumn("starts", F.when(idle < F.lit(gap_us), 0).otherwise(1)).withColumn(
+        "session_no", F.sum("starts").over(in_order.rowsBetween(*_UNBOUNDED_TO_CURRENT))
     )
-    local_cum = Window.partitionBy(key, "chunk").orderBy("t_us").rowsBetween(*_UNBOUNDED_TO_CURRENT)
-    counted = flagged.withColumn("local_session", F.sum("starts").over(local_cum))
-    starts = flagged.groupBy(key, "chunk").agg(F.sum("starts").alias("k"))
-    prior = starts.select(
-        key, "chunk",
-        F.coalesce(F.sum("k").over(by_chunk.rowsBetween(*_UNBOUNDED_TO_PREVIOUS)), F.lit(0)).alias("prior_sessions"),
+    return sessions.groupBy(key, "session_no").agg(
+        F.timestamp_micros(F.min("first_us")).alias("session_start"),
+        F.timestamp_micros(F.max("last_us") + F.lit(gap_us)).alias("session_end"),
+        F.sum("n").alias("txn_count"),
+        F.sum("s").alias("sum_amount"),
+    ).drop("session_no")
+
+
+def recoveries(rows: DataFrame, within_us: int = 30 * MINUTE_US) -> DataFrame:
+    """Each DECLINED payment with the first APPROVED one of the same card and merchant that came
+    strictly later, at most ``within_us`` after it; NULLs when there is none.
+
+    The timeline is cut into chunks of that length and every approval also joins the chunk before
+    its own, so the search for a decline never leaves its chunk and a busy pair of card and merchant
+    spreads over many tasks.
+    """
+    t = F.unix_micros("event_time")
+    chunk = F.floor(t / F.lit(within_us))
+    approved = F.col("status") == "APPROVED"
+    chunks = F.when(approved, F.array(chunk - 1, chunk)).otherwise(F.array(chunk))
+    spread = rows.where(
+        F.col("card_id").isNotNull() & F.col("merchant").isNotNull() & F.col("event_time").isNotNull()
+        & F.col("status").isin("APPROVED", "DECLINED")
+    ).withColumn("t", t).withColumn("chunk", F.explode(chunks))
+    # Latest first, so that the strictly later rows of a decline are those before it.
+    later = Window.partitionBy("card_id", "merchant", "chunk").orderBy(-F.col("t")).rangeBetween(
+        Window.unboundedPreceding, -1
     )
-    numbered = _null_safe_join(counted, prior, key).withColumn(
-        "session_no", F.col("prior_sessions") + F.col("local_session")
+    first = F.min(F.when(approved, F.struct("t", "partition", "offset"))).over(later)
+    found = spread.withColumn("first", first).where(F.col("status") == "DECLINED").withColumn(
+        "first", F.when(F.col("first.t") - F.col("t") <= F.lit(within_us), F.col("first"))
+    )
+    return found.select(
+        "partition", "offset", "card_id", "merchant", "currency", "amount", "event_time",
+        F.col("first.partition").alias("approved_partition"),
+        F.col("first.offset").alias("approved_offset"),
+        ((F.col("first.t") - F.col("t")) / F.lit(1_000_000.0)).alias("wait_s"),
     )
-    return numbered.groupBy(key, "session_no").agg(
-        F.min(time_col).alias("session_start"),
-        F.timestamp_micros(F.max("t_us") + F.lit(gap_us)).alias("session_end"),
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum(amount).alias("sum_amount"),
-    ).drop("session_no")
 
 
 def fill_minute_series(

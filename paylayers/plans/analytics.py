@@ -8,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylayers.functions.time import MINUTE_US
 from paylayers.operators import profiles, records
 from paylayers.operators.graph import connected_components, user_card_edges
 from paylayers.operators.risk import decline_risk
 from paylayers.operators.rollups import window_rollup
-from paylayers.operators.sequences import activity_sessions, fill_minute_series, running_totals
+from paylayers.operators.sequences import activity_sessions, fill_minute_series, recoveries, running_totals
 from paylayers.plans.common import parsed, silver, stage, topic
 
+
 def silver_txn_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One silver row per transaction id, the first to arrive; empty ids are all kept."""
     return profiles.first_arrival_per_txn(silver(spark, tables_dir))
@@ -109,8 +111,7 @@ def sliding_window_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_window_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card, activity sessions separated by ten idle minutes."""
-    rows = stage(silver(spark, tables_dir).select("card_id", "event_time", "amount"), "session_window_per_card")
-    return activity_sessions(rows).select(
+    return activity_sessions(silver(spark, tables_dir)).select(
         "card_id", "session_start", "session_end", "txn_count", "sum_amount"
     )
 
@@ -169,6 +170,14 @@ def repeated_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.repeated_txn_ids(silver(spark, tables_dir))
 
 
+def declined_payment_recovery(spark: SparkSession, tables_dir: str, within_minutes: int = 30) -> DataFrame:
+    """Each declined payment and the approved one that made up for it, to see which declines cost a sale."""
+    rows = silver(spark, tables_dir).select(
+        "partition", "offset", "card_id", "merchant", "currency", "amount", "event_time", "status"
+    )
+    return recoveries(rows, within_minutes * MINUTE_US)
+
+
 # DuckDB reference for partition_throughput over the stored topic (minutes as UTC timestamps).
 PARTITION_THROUGHPUT_SQL = """
 SELECT "partition",

@@ -6,12 +6,23 @@ Each function takes a session and the folder holding the stored tables and retur
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylayers.operators import layers as ops
+from paylayers.operators import records, repair
 from paylayers.operators.rollups import gold_rollup
 from paylayers.plans.common import table_path, write_and_read, write_table
-from paylayers.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, LAYER_FILES_SCHEMA, PAYLOAD_SCHEMA, SILVER_SCHEMA
-from paylayers.session import work_dir
+from paylayers.schemas import (
+    BRONZE_SCHEMA,
+    GOLD_COLUMNS,
+    GOLD_SCHEMA,
+    LAYER_FILES_SCHEMA,
+    PAYLOAD_SCHEMA,
+    QUARANTINE_SCHEMA,
+    SILVER_COLUMNS,
+    SILVER_SCHEMA,
+)
+from paylayers.session import HadoopFS, work_dir
 from paylayers.sinks.publish import publish_batch, retention_plan
 from paylayers.sources.layers import read_layer
 
@@ -40,19 +51,34 @@ def bronze_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_bronze(spark: SparkSession, bronze_path: str, output_path: str, start=None, end=None) -> dict[str, str]:
     """Rebuild the quarantine, silver and gold layers from stored bronze for [start, end).
 
-    Silver is written first and gold is computed from the written silver layer, so the JSON of
-    each message is parsed once.
+    Bronze is read, de-duplicated and parsed once: one write splits the messages by validity. The
+    valid half becomes the silver layer as it is, and the other layers derive from the two halves.
     """
-    bronze_rows = read_layer(spark, bronze_path, BRONZE_SCHEMA, parallel=True)
-    quarantine, silver_rows, _ = ops.replay_layers(bronze_rows, start, end)
     out = {name: f"{output_path.rstrip('/')}/{name}" for name in ("quarantine", "silver", "gold")}
-    write_table(quarantine, out["quarantine"])
-    write_table(silver_rows, out["silver"])
-    silver_layer = spark.read.schema(silver_rows.schema).parquet(out["silver"])
-    write_table(gold_rollup(silver_layer).select(*GOLD_SCHEMA.fieldNames()), out["gold"])
+    halves = f"{output_path.rstrip('/')}/messages"
+    msgs = ops.replayed_messages(read_layer(spark, bronze_path, BRONZE_SCHEMA, parallel=True), start, end)
+    timed = records.with_event_time(records.flag_valid(msgs))
+    columns = [*records.ID_COLUMNS, *SILVER_COLUMNS]
+    timed.select(*columns, "is_valid").write.partitionBy("is_valid").parquet(halves)
+    written = spark.read.schema(timed.select(*columns, "is_valid").schema).parquet(halves)
+    write_table(written.where(~F.col("is_valid")).select(
+        *records.ID_COLUMNS, F.col("json_str").alias("bad_json"), F.col("kafka_ts").alias("bad_ingest_ts")
+    ), out["quarantine"])
+    fs = HadoopFS(spark, halves)
+    if fs.exists(f"{halves}/is_valid=true"):
+        fs.rename(f"{halves}/is_valid=true", out["silver"])
+    else:
+        write_table(spark.createDataFrame([], timed.select(*columns).schema), out["silver"])
+    silver_layer = spark.read.schema(timed.select(*columns).schema).parquet(out["silver"])
+    write_table(gold_rollup(silver_layer).select(*GOLD_COLUMNS), out["gold"])
     return out
 
 
+def _gold_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze_rows = read_layer(spark, table_path(tables_dir, "bronze_landed"), BRONZE_SCHEMA, parallel=True)
+    return ops.replay_layers(bronze_rows)[2]
+
+
 def bronze_replay(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Gold rebuilt from stored bronze over an optional broker-time range."""
     out = replay_bronze(spark, table_path(tables_dir, "bronze_landed"), work_dir(spark, "bronze_replay"), start, end)
@@ -61,9 +87,7 @@ def bronze_replay(spark: SparkSession, tables_dir: str, start=None, end=None) ->
 
 def gold_upsert_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published gold merged with gold recomputed from bronze; recomputed windows win."""
-    root = work_dir(spark, "gold_upsert_replayed")
-    out = replay_bronze(spark, table_path(tables_dir, "bronze_landed"), f"{root}/replay")
-    recomputed = spark.read.schema(GOLD_SCHEMA).parquet(out["gold"])
+    recomputed = write_and_read(_gold_from_bronze(spark, tables_dir), "recomputed_gold", "gold", GOLD_SCHEMA)
     published = read_layer(spark, table_path(tables_dir, "gold_landed"), GOLD_SCHEMA)
     merged = ops.upsert_windows(published, recomputed)
     return write_and_read(merged, "gold_upsert_replayed", "gold", GOLD_SCHEMA)
@@ -71,10 +95,49 @@ def gold_upsert_replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows of published gold that a recomputation from stored bronze would change."""
-    out = replay_bronze(spark, table_path(tables_dir, "bronze_landed"), work_dir(spark, "gold_restatement_audit"))
-    recomputed = spark.read.schema(GOLD_SCHEMA).parquet(out["gold"])
     published = read_layer(spark, table_path(tables_dir, "gold_landed"), GOLD_SCHEMA)
-    return ops.restatement_audit(published, recomputed)
+    return ops.restatement_audit(published, _gold_from_bronze(spark, tables_dir))
+
+
+def _evening_layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bronze, silver and quarantine as landed over the same span."""
+    return (
+        read_layer(spark, table_path(tables_dir, "bronze_landed"), BRONZE_SCHEMA),
+        read_layer(spark, table_path(tables_dir, "silver_evening"), SILVER_SCHEMA),
+        read_layer(spark, table_path(tables_dir, "quarantine_evening"), QUARANTINE_SCHEMA),
+    )
+
+
+def bronze_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker-time minute: messages in bronze, silver and quarantine, those lost on the way from
+    bronze, and those bronze lacks."""
+    return repair.reconcile(*_evening_layers(spark, tables_dir))
+
+
+def layer_repair_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with the messages it had lost added from bronze and repeated landings removed; the
+    quarantine is repaired beside it. Both are complete before the folder is returned from."""
+    folder = work_dir(spark, "layer_repair")
+    repair.repair_layers(*_evening_layers(spark, tables_dir), folder)
+    return read_layer(spark, f"{folder}/silver", SILVER_SCHEMA)
+
+
+def erase_user_from_layers(spark: SparkSession, tables_dir: str, user_ids: tuple[str, ...] = ("user_1000",)) -> DataFrame:
+    """Every row that stays in bronze, silver and quarantine once the given users are erased."""
+    folder = work_dir(spark, "erase_user")
+    bronze_rows, silver_rows, quarantined = _evening_layers(spark, tables_dir)
+    remaining = None
+    for layer, rows, text, time in (
+        ("bronze", bronze_rows, "value", "kafka_ts"),
+        ("silver", silver_rows, "json_str", "kafka_ts"),
+        ("quarantine", quarantined, "bad_json", "bad_ingest_ts"),
+    ):
+        write_table(repair.without_users(rows, text, user_ids), f"{folder}/{layer}")
+        kept = read_layer(spark, f"{folder}/{layer}", rows.schema).select(
+            F.lit(layer).alias("layer"), F.col(time).alias("kafka_ts"), F.col(text).alias("json_str")
+        )
+        remaining = kept if remaining is None else remaining.unionByName(kept)
+    return remaining
 
 
 def card_hourly_from_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +161,9 @@ def publish_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment records written as CSV with a header and read back, every text value intact."""
-    records = spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(tables_dir, "payment_records"))
+    payments = spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(tables_dir, "payment_records"))
     layer = f"{work_dir(spark, 'sink_csv_roundtrip')}/raw_csv"
-    publish_batch(records, 0, layer, "raw", fmt="csv")
+    publish_batch(payments, 0, layer, "raw", fmt="csv", files=None)
     return read_layer(spark, layer, PAYLOAD_SCHEMA, fmt="csv")
 
 

@@ -17,7 +17,7 @@ from paylayers.operators.rollups import gold_rollup
 from paylayers.plans.common import parsed, silver, topic, write_and_read
 from paylayers.schemas import GOLD_COLUMNS, PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 from paylayers.session import work_dir
-from paylayers.sinks.publish import publish_batch
+from paylayers.sinks.publish import publish_batch, write_batches
 from paylayers.sources.layers import read_layer
 
 
@@ -61,12 +61,16 @@ def silver_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(silver(spark, tables_dir), "silver_typing", "silver")
 
 
-def payload_csv_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payload fields of valid messages published as one CSV file with a header, read back."""
-    valid = records.payload_mirror(records.valid_rows(parsed(spark, tables_dir)))
+def payload_csv_mirror(spark: SparkSession, tables_dir: str, batch_seconds: int = 300) -> DataFrame:
+    """The payload fields of valid messages as CSV with a header, read back.
+
+    Each ``batch_seconds`` of broker time is one batch and one file; batches are written side by side.
+    """
+    valid = records.valid_rows(parsed(spark, tables_dir))
+    batch = F.floor(F.unix_micros("kafka_ts") / F.lit(batch_seconds * 1_000_000)).alias("batch")
     layer = f"{work_dir(spark, 'payload_csv_mirror')}/raw_csv"
-    publish_batch(valid, 0, layer, LAYER_PREFIX["raw_csv"], fmt="csv")
-    return read_layer(spark, layer, PAYLOAD_SCHEMA, fmt="csv")
+    write_batches(valid.select(*PAYLOAD_FIELDS, batch), layer, "batch")
+    return read_layer(spark, layer, PAYLOAD_SCHEMA, fmt="csv").select(*PAYLOAD_FIELDS)
 
 
 def silver_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,22 +102,22 @@ def run_batch_layers(
     """Write all five layers of one batch of envelope rows; returns layer folders.
 
     The parsed batch is persisted once and feeds quarantine, silver, the mirror and gold, so the
-    JSON is parsed once per message.
+    JSON and the event time of each message are read once.
     """
     config = config or JobConfig(output_path=output_path)
     folders = {layer: f"{output_path.rstrip('/')}/{layer}" for layer in LAYERS}
     publish_batch(records.bronze(envelope), batch_id, folders["bronze"], LAYER_PREFIX["bronze"],
                   files=config.files_per_batch)
-    msgs = records.parse_messages(envelope).persist()
+    msgs = records.with_event_time(records.parse_messages(envelope), config.fallback_patterns).persist()
     try:
         valid = records.valid_rows(msgs, config.required_fields)
         quarantined = records.quarantine(msgs, config.required_fields, with_ids=False)
         if config.quarantine_unparseable_time:
-            valid, untimed = records.route_unparseable_time(valid, config.fallback_patterns)
+            valid, untimed = records.route_unparseable_time(valid)
             quarantined = quarantined.unionByName(untimed.drop("partition", "offset"))
         publish_batch(quarantined, batch_id, folders["quarantine"], LAYER_PREFIX["quarantine"],
                       files=config.files_per_batch)
-        silver_rows = records.silver(valid, config.fallback_patterns, with_ids=False)
+        silver_rows = records.typed(valid, with_ids=False)
         publish_batch(silver_rows, batch_id, folders["silver"], LAYER_PREFIX["silver"], files=config.files_per_batch)
         publish_batch(records.payload_mirror(valid), batch_id, folders["raw_csv"], LAYER_PREFIX["raw_csv"],
                       fmt=LAYER_FORMAT["raw_csv"], files=config.files_per_batch)

@@ -45,6 +45,7 @@ class HadoopFS:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self.fs = self._Path(path).getFileSystem(conf)
 
@@ -66,6 +67,25 @@ class HadoopFS:
             for s in self.fs.listStatus(self._Path(p))
         ]
 
+    def names_like(self, folder: str, pattern: str) -> list[str]:
+        """Paths directly below ``folder`` whose names match a glob, filtered by the filesystem."""
+        if not self.exists(folder):
+            return []
+        matches = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return [s.getPath().toString() for s in self.fs.listStatus(self._Path(folder), matches)]
+
+    def touch(self, p: str) -> int:
+        """Create an empty file unless it exists; its modification time in epoch milliseconds."""
+        if not self.exists(p):
+            self.fs.create(self._Path(p), False).close()
+        return int(self.fs.getFileStatus(self._Path(p)).getModificationTime())
+
+    def copy(self, src: str, dst: str) -> None:
+        """Copy one file within this filesystem."""
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self.fs, self._Path(src), self.fs, self._Path(dst), False, self.fs.getConf()
+        )
+
     def rename(self, src: str, dst: str) -> None:
         if not self.fs.rename(self._Path(src), self._Path(dst)):
             raise IOError(f"could not rename {src} to {dst}")

@@ -1,63 +1,42 @@
 """Compaction of a layer made of many small per-batch files into fewer large files.
 
-The files present when compaction starts are read with the layer's fixed schema and rewritten
-into a staging folder below the layer. Only after that write has committed are the new files
-moved into the layer and the files that were read removed, so a reader sees either the small
-files or the complete compacted set (plus, briefly, both; readers skip files that disappear).
-Files published after the snapshot are left alone.
+The compacted layer is written to a folder of its own and the source layer is only read. A run that
+stops half way therefore leaves neither repeated nor missing rows: readers move to the new folder
+once it is complete, and the old one can go when nothing reads it any more.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from paylayers.session import HadoopFS
+from paylayers.sources.layers import read_layer
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
-def _data_files(fs: HadoopFS, folder: str, ext: str) -> list[tuple[str, int]]:
-    out = []
-    for p, is_dir, _, length in fs.list(folder):
-        name = p.rsplit("/", 1)[-1]
-        if not is_dir and name.endswith(ext) and not name.startswith(("_", ".")):
-            out.append((p, length))
-    return out
-
-
 def compact_layer(
     spark: SparkSession,
     layer_dir: str,
+    compacted_dir: str,
     schema: T.StructType,
-    prefix: str = "compacted",
     target_bytes: int = DEFAULT_TARGET_BYTES,
-) -> list[str]:
-    """Rewrite the Parquet files of ``layer_dir`` into files of about ``target_bytes``.
+) -> str:
+    """Write the rows of a Parquet layer to ``compacted_dir`` as files of about ``target_bytes``.
 
-    Returns the paths of the new files. The number of files never grows.
+    Returns the folder that holds the compacted layer: ``layer_dir`` itself, with nothing written,
+    when it has no more files than its size calls for. Neighbouring small files are joined without a
+    shuffle.
     """
-    fs = HadoopFS(spark, layer_dir)
-    layer_dir = layer_dir.rstrip("/")
-    snapshot = _data_files(fs, layer_dir, ".parquet")
-    if len(snapshot) <= 1:
-        return [p for p, _ in snapshot]
-    total = sum(length for _, length in snapshot)
-    files = max(1, min(len(snapshot) - 1, math.ceil(total / target_bytes)))
-    token = uuid.uuid4().hex[:12]
-    staging = f"{layer_dir}/_compact_{token}"
-    rows = spark.read.schema(schema).option("mergeSchema", "false").parquet(*[p for p, _ in snapshot])
-    rows.repartition(files).write.mode("overwrite").parquet(staging)
-    staged = sorted(p for p, _ in _data_files(fs, staging, ".parquet"))
-    published = []
-    for i, src in enumerate(staged):
-        dst = f"{layer_dir}/{prefix}_{token}_{i}.parquet"
-        fs.rename(src, dst)
-        published.append(dst)
-    for p, _ in snapshot:
-        fs.delete(p, False)
-    fs.delete(staging, True)
-    return published
+    sizes = [
+        length for path, is_dir, _, length in HadoopFS(spark, layer_dir).list(layer_dir)
+        if not is_dir and path.endswith(".parquet")
+    ]
+    files = max(1, math.ceil(sum(sizes) / target_bytes))
+    if len(sizes) <= files:
+        return layer_dir
+    read_layer(spark, layer_dir, schema).coalesce(files).write.parquet(compacted_dir)
+    return compacted_dir

@@ -48,20 +48,24 @@ def write_batch(
     batch: DataFrame,
     staging_dir: str,
     fmt: str = "parquet",
-    files: int = 1,
+    files: int | None = 1,
     csv_options: dict | None = None,
     cached: bool = False,
 ) -> None:
-    """Committed write of one batch into ``staging_dir`` as ``files`` files.
+    """Committed write of one batch into ``staging_dir`` as ``files`` files (None: one per partition).
 
     ``repartition`` (not ``coalesce``) keeps the work upstream of the write parallel. When the
-    batch is a cheap projection of persisted data (``cached``), ``coalesce`` skips the shuffle.
+    batch is a cheap projection of data already in the cache (``cached``), ``coalesce`` skips the
+    shuffle.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
     if fmt == "csv":
         batch = mark_null_lookalikes(batch)
-    shaped = batch.coalesce(files) if cached else batch.repartition(files)
+    if files is None:
+        shaped = batch
+    else:
+        shaped = batch.coalesce(files) if cached else batch.repartition(files)
     # The staging folder is private to this batch and its files are renamed into the layer
     # afterwards, so tasks may commit straight into it and no success marker is needed.
     writer = shaped.write.mode("overwrite").options(**STAGING_WRITE_OPTIONS)
@@ -90,16 +94,18 @@ def publish_batch(
     layer_dir: str,
     prefix: str,
     fmt: str = "parquet",
-    files: int = 1,
+    files: int | None = 1,
     csv_options: dict | None = None,
     skip_empty: bool = False,
     stamp: datetime | None = None,
     cached: bool = False,
+    may_repeat: bool = True,
 ) -> list[str]:
     """Stage, then publish one batch into ``layer_dir``; returns the published file paths.
 
     An empty batch still publishes one file (a header-only CSV or a Parquet file without rows)
-    unless ``skip_empty`` is set.
+    unless ``skip_empty`` is set. ``may_repeat=False`` says that this batch id was never published
+    before, so the layer isn't searched for files of an earlier attempt.
     """
     spark = batch.sparkSession
     ext = "csv" if fmt == "csv" else "parquet"
@@ -115,11 +121,8 @@ def publish_batch(
         staged = _data_files(fs, staging, "." + ext)
     fs.mkdirs(layer_dir)
     stamp = stamp or datetime.now(timezone.utc)
-    earlier = [
-        p for p, is_dir, _, _ in fs.list(layer_dir)
-        if not is_dir and parse_batch_id(p.rsplit("/", 1)[-1]) == int(batch_id)
-        and p.rsplit("/", 1)[-1].startswith(prefix + "_")
-    ]
+    same_id = fs.names_like(layer_dir, f"{prefix}_*_{int(batch_id)}{{.,_}}*") if may_repeat else []
+    earlier = [p for p in same_id if parse_batch_id(p.rsplit("/", 1)[-1]) == int(batch_id)]
     published = []
     for i, src in enumerate(staged):
         name = batch_file_name(prefix, batch_id, ext, stamp, part=i if len(staged) > 1 else None)
@@ -136,6 +139,23 @@ def publish_batch(
     return published
 
 
+def write_batches(rows: DataFrame, layer_dir: str, batch_column: str, fmt: str = "csv") -> None:
+    """Write many batches at once, each as one file below ``<layer_dir>/<batch_column>=<value>/``.
+
+    Batches are spread over tasks by their value, so a backfill of many batches runs in parallel
+    while every batch still ends up in a single file.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
+    if fmt == "csv":
+        rows = mark_null_lookalikes(rows)
+    writer = rows.repartition(batch_column).write.partitionBy(batch_column)
+    if fmt == "csv":
+        writer.options(**CSV_WRITE_OPTIONS).csv(layer_dir)
+    else:
+        writer.parquet(layer_dir)
+
+
 def retention_plan(listing: DataFrame, keep: int) -> DataFrame:
     """Which files of each folder to keep: the ``keep`` newest by modification time.
 

@@ -6,13 +6,19 @@ on a Kafka stream, a file stream of stored envelopes, or a batch table of them.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylayers.config import JobConfig
+from paylayers.functions.time import utc_instant
 from paylayers.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from paylayers.session import HadoopFS
 
+SCAN_PARTITIONS = "spark.paylayers.scanPartitions"
+START_MARKER = "started_at_latest"
+
 
 def conform_envelope(df: DataFrame) -> DataFrame:
     """Cast a stored table to the envelope schema, in order; extra columns are dropped."""
@@ -20,16 +26,14 @@ def conform_envelope(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
+    """Redistribute a scan round-robin over as many partitions as the session setting
+    ``spark.paylayers.scanPartitions`` says; without it the scan keeps its own splits.
 
-    A small but dense input (one file, few row groups) is read by a few tasks, and parsing JSON
-    is CPU-bound, so it is redistributed round-robin. A large input already has more splits than
-    cores and is returned unchanged, without a shuffle.
+    Parsing JSON is CPU-bound, so a small but dense table (one file, few row groups) gains from
+    more partitions than its scan has. Large tables have enough splits and need no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
@@ -58,20 +62,21 @@ def read_kafka_stream(spark: SparkSession, config: JobConfig) -> DataFrame:
     return reader.load().select(*ENVELOPE_COLUMNS)
 
 
-def _data_file_names(spark: SparkSession, root: str) -> list[str]:
-    fs = HadoopFS(spark, root)
-    names, pending = [], [root]
-    while pending:
-        folder = pending.pop()
-        for p, is_dir, _, _ in fs.list(folder):
-            name = p.rsplit("/", 1)[-1]
-            if name.startswith(("_", ".")):
-                continue
-            if is_dir:
-                pending.append(p)
-            else:
-                names.append(name)
-    return names
+def first_start(spark: SparkSession, checkpoints: str, starting: str = "latest") -> datetime | None:
+    """When the job that keeps its checkpoints in a folder first started at the newest messages.
+
+    The instant is the modification time of a marker file, so it comes from the storage's own
+    clock. Call this once per job, before its first query: all queries of the job, and every
+    restart, then skip the same messages. None when the job started at the earliest message; as
+    with any stream, ``starting`` counts only as long as the job has no checkpoint.
+    """
+    if starting not in ("earliest", "latest"):
+        raise ValueError("a file topic starts at 'earliest' or 'latest'")
+    fs = HadoopFS(spark, checkpoints)
+    marker = f"{checkpoints.rstrip('/')}/{START_MARKER}"
+    if not fs.exists(marker) and (starting == "earliest" or fs.list(checkpoints)):
+        return None
+    return datetime.fromtimestamp(fs.touch(marker) / 1000, tz=timezone.utc)
 
 
 def read_envelope_file_stream(
@@ -79,26 +84,18 @@ def read_envelope_file_stream(
     path: str,
     max_files_per_trigger: int | None = 1,
     latest_first: bool = False,
-    starting: str = "earliest",
-    checkpoint: str | None = None,
+    after: datetime | None = None,
 ) -> DataFrame:
     """Stream stored envelope files in modification-time order with the envelope schema enforced.
 
     The offline stand-in for the topic: each new file is a batch of messages. ``max_files_per_trigger``
-    is the admission cap, as ``maxOffsetsPerTrigger`` is for Kafka. With ``starting="latest"`` and a
-    checkpoint that has not run yet, files already present are skipped, so only messages that
-    arrive after the start are returned; a restart from an existing checkpoint resumes normally.
+    is the admission cap, as ``maxOffsetsPerTrigger`` is for Kafka. Files last modified at or before
+    ``after`` (see ``first_start``) are skipped without being read.
     """
-    if starting not in ("earliest", "latest"):
-        raise ValueError("starting must be 'earliest' or 'latest'")
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("latestFirst", str(latest_first).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(path).select(*ENVELOPE_COLUMNS)
-    is_new = checkpoint is None or not HadoopFS(spark, checkpoint).exists(f"{checkpoint.rstrip('/')}/offsets")
-    if starting == "latest" and is_new:
-        existing = _data_file_names(spark, path)
-        if existing:
-            name = F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1)
-            stream = stream.where(~name.isin(existing))
-    return stream
+    stream = reader.parquet(path)
+    if after is not None:
+        stream = stream.where(F.col("_metadata.file_modification_time") > utc_instant(after))
+    return stream.select(*ENVELOPE_COLUMNS)

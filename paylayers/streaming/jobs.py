@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from paylayers.operators import records
 from paylayers.operators.rollups import gold_rollup
 from paylayers.plans.common import silver as batch_silver
 from paylayers.plans.common import topic
-from paylayers.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LAYER_SCHEMAS
+from paylayers.schemas import ENVELOPE_SCHEMA, LAYER_SCHEMAS
 from paylayers.session import HadoopFS, work_dir
 from paylayers.sinks.publish import PUBLISHED_PART_NAME, publish_batch
 from paylayers.sources.layers import read_layer
-from paylayers.sources.topic import read_envelope_file_stream
+from paylayers.sources.topic import first_start, read_envelope_file_stream
+from paylayers.streaming.alerts import decline_alerts
 from paylayers.streaming.pipeline import (
     StreamTrigger,
     run_medallion,
@@ -34,30 +36,35 @@ from paylayers.streaming.replay import DEFAULT_ORIGIN, slice_index, stage_topic_
 
 AVAILABLE_NOW = StreamTrigger(available_now=True)
 SLICE_SECONDS = 300
-STATE_PARTITIONS = 8
+FILES_PER_SLICE = 2
 
 
 class Replay:
     """A stored topic staged for replay, plus the folders of one streaming run."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, job: str, slices: tuple[int, int] | None = None,
-                 origin: str = DEFAULT_ORIGIN, slice_seconds: int = SLICE_SECONDS):
+                 origin: str = DEFAULT_ORIGIN, slice_seconds: int = SLICE_SECONDS,
+                 files_per_slice: int = FILES_PER_SLICE):
         self.spark = spark
         self.root = work_dir(spark, job)
         self.source_dir = f"{self.root}/source"
         self.origin = origin
         self.slice_seconds = slice_seconds
         self.envelope = topic(spark, tables_dir)
-        self.slices = stage_topic_slices(self.envelope, self.source_dir, origin, slice_seconds, slices)
+        self.files_per_slice = files_per_slice
+        self.slices = []
+        self.extend(slices)
         self.config = JobConfig(output_path=f"{self.root}/layers", checkpoint_dir=f"{self.root}/checkpoints",
                                 max_files_per_sink=None)
 
-    def extend(self, slices: tuple[int, int]) -> None:
+    def extend(self, slices: tuple[int, int] | None) -> None:
         """Stage more slices; a running or restarted query picks them up as new batches."""
-        self.slices += stage_topic_slices(self.envelope, self.source_dir, self.origin, self.slice_seconds, slices)
+        self.slices += stage_topic_slices(self.envelope, self.source_dir, self.origin, self.slice_seconds, slices,
+                                          self.files_per_slice)
 
-    def stream(self, max_files_per_trigger: int | None = 1) -> DataFrame:
-        return read_envelope_file_stream(self.spark, self.source_dir, max_files_per_trigger)
+    def stream(self, slices_per_batch: int = 1, after: datetime | None = None) -> DataFrame:
+        return read_envelope_file_stream(self.spark, self.source_dir, slices_per_batch * self.files_per_slice,
+                                         after=after)
 
     def layer(self, name: str) -> DataFrame:
         schema = LAYER_SCHEMAS.get(name)
@@ -97,7 +104,7 @@ def files_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 def stream_gold_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold emitted by the watermarked streaming aggregate over the whole replayed topic."""
     run = Replay(spark, tables_dir, "stream_gold_watermarked")
-    _await(start_gold_query(run.stream(), run.config, AVAILABLE_NOW, state_partitions=STATE_PARTITIONS))
+    _await(start_gold_query(run.stream(), run.config, AVAILABLE_NOW))
     return run.layer("gold")
 
 
@@ -128,8 +135,6 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_slice_before(stop_at: str, slice_seconds: int = SLICE_SECONDS, origin: str = DEFAULT_ORIGIN) -> int:
     """Index of the slice that ends at ``stop_at`` (HH:MM, UTC) on the origin's day."""
-    from datetime import datetime, timezone
-
     start = datetime.fromisoformat(origin).replace(tzinfo=timezone.utc)
     end = datetime.fromisoformat(f"{start.date().isoformat()} {stop_at}:00").replace(tzinfo=timezone.utc)
     return int((end - start).total_seconds() // slice_seconds) - 1
@@ -168,13 +173,21 @@ def stream_gold_resume(spark: SparkSession, tables_dir: str, stop_at: str = "03:
     lo, hi = _slice_bounds(spark, tables_dir)
     stop = last_slice_before(stop_at)
     run = Replay(spark, tables_dir, "stream_gold_resume", slices=(lo, min(stop, hi)))
-    _await(start_gold_query(run.stream(), run.config, AVAILABLE_NOW, state_partitions=STATE_PARTITIONS))
+    _await(start_gold_query(run.stream(), run.config, AVAILABLE_NOW))
     if stop < hi:
         run.extend((stop + 1, hi))
     _await(start_gold_query(run.stream(), run.config, AVAILABLE_NOW))
     return run.layer("gold")
 
 
+def stage_capped(envelope: DataFrame, folder: str, cap: int) -> None:
+    """Lay a topic out as files of at most ``cap`` records in broker-time order."""
+    files = max(1, math.ceil(envelope.count() / cap))
+    (envelope.repartitionByRange(files, "timestamp", "partition", "offset")
+     .sortWithinPartitions("timestamp", "partition", "offset")
+     .write.option("maxRecordsPerFile", cap).parquet(folder))
+
+
 def stream_admission_cap(spark: SparkSession, tables_dir: str, cap: int = 5000) -> DataFrame:
     """Rows per micro-batch when the topic is streamed with at most ``cap`` records a batch.
 
@@ -182,12 +195,7 @@ def stream_admission_cap(spark: SparkSession, tables_dir: str, cap: int = 5000)
     admitted one file per trigger (the file-source form of ``maxOffsetsPerTrigger``).
     """
     root = work_dir(spark, "stream_admission_cap")
-    envelope = topic(spark, tables_dir)
-    total = envelope.count()
-    files = max(1, math.ceil(total / cap))
-    (envelope.repartitionByRange(files, "timestamp", "partition", "offset")
-     .sortWithinPartitions("timestamp", "partition", "offset")
-     .write.option("maxRecordsPerFile", cap).parquet(f"{root}/source"))
+    stage_capped(topic(spark, tables_dir), f"{root}/source", cap)
     config = JobConfig(output_path=f"{root}/layers", checkpoint_dir=f"{root}/checkpoints", max_files_per_sink=None)
     stream = read_envelope_file_stream(spark, f"{root}/source", max_files_per_trigger=1)
     _await(start_stateless_query(stream, config, AVAILABLE_NOW, layers=("bronze",)))
@@ -195,26 +203,58 @@ def stream_admission_cap(spark: SparkSession, tables_dir: str, cap: int = 5000)
     return rows_per_batch(bronze)
 
 
-def topic_stream_scan(spark: SparkSession, tables_dir: str, slices_per_batch: int = 12) -> DataFrame:
-    """Every envelope row of the replayed topic, read once from the earliest position, admitting
-    ``slices_per_batch`` five-minute slices (one broker-hour by default) per micro-batch."""
-    run = Replay(spark, tables_dir, "topic_stream_scan")
-    folder = f"{run.config.output_path}/topic_copy"
+def topic_stream_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    starting: str = "earliest",
+    max_records: int | None = None,
+    slices_per_batch: int = 12,
+) -> DataFrame:
+    """Every envelope row of the replayed topic, read once from a start position.
+
+    With ``starting="latest"`` the rows present at the start aren't returned. A micro-batch holds
+    at most ``max_records`` messages; without that cap it admits ``slices_per_batch`` five-minute
+    slices (one broker-hour by default).
+    """
+    root = work_dir(spark, "topic_stream_scan")
+    source, checkpoints, folder = f"{root}/source", f"{root}/checkpoints", f"{root}/topic_copy"
+    if max_records:
+        stage_capped(topic(spark, tables_dir), source, max_records)
+    else:
+        stage_topic_slices(topic(spark, tables_dir), source)
+    after = first_start(spark, checkpoints, starting)
+    stream = read_envelope_file_stream(spark, source, 1 if max_records else slices_per_batch, after=after)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.select(*ENVELOPE_COLUMNS), batch_id, folder, "topic")
+        publish_batch(batch, batch_id, folder, "topic", files=None)
 
-    q = (run.stream(slices_per_batch).writeStream.queryName("topic_scan")
-         .option("checkpointLocation", f"{run.config.checkpoint_root}/topic_scan").foreachBatch(write))
+    q = (stream.writeStream.queryName("topic_scan")
+         .option("checkpointLocation", f"{checkpoints}/topic_scan").foreachBatch(write))
     _await(AVAILABLE_NOW.apply(q).start())
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(folder)
 
 
+def stream_start_latest(
+    spark: SparkSession, tables_dir: str, start_at: str = "03:00", stop_at: str = "04:00", slices_per_batch: int = 12
+) -> DataFrame:
+    """The bronze layer of a job first started at the newest messages at ``start_at``, stopped at
+    ``stop_at`` and restarted later: nothing older than the start, and nothing lost by the stop."""
+    lo, hi = _slice_bounds(spark, tables_dir)
+    start, stop = last_slice_before(start_at), last_slice_before(stop_at)
+    run = Replay(spark, tables_dir, "stream_start_latest", slices=(min(lo, start), start))
+    for arriving in (None, (start + 1, stop), (stop + 1, hi)):
+        if arriving is not None and arriving[0] <= arriving[1]:
+            run.extend(arriving)
+        after = first_start(spark, run.config.checkpoint_root, "latest")
+        run_medallion(lambda: run.stream(slices_per_batch, after), run.config, AVAILABLE_NOW)
+    return run.layer("bronze")
+
+
 def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per layer after the whole streaming job consumed the topic (retention off), then
     ran again over the same checkpoints, which must add nothing."""
     run = Replay(spark, tables_dir, "stream_medallion")
-    run_medallion(run.stream, run.config, AVAILABLE_NOW, state_partitions=STATE_PARTITIONS)
+    run_medallion(run.stream, run.config, AVAILABLE_NOW)
     run_medallion(run.stream, run.config, AVAILABLE_NOW)
     counts = [
         run.layer(name).select(F.lit(name).alias("layer"))
@@ -265,20 +305,29 @@ def quarantine_rate_per_minute(spark: SparkSession, tables_dir: str, slices_per_
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, folder, "changes")
 
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
-    try:
-        q = (running.writeStream.queryName("quarantine_rate").outputMode("update")
-             .option("checkpointLocation", f"{run.config.checkpoint_root}/quarantine_rate").foreachBatch(write))
-        q = AVAILABLE_NOW.apply(q).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    _await(q)
+    q = (running.writeStream.queryName("quarantine_rate").outputMode("update")
+         .option("checkpointLocation", f"{run.config.checkpoint_root}/quarantine_rate").foreachBatch(write))
+    _await(AVAILABLE_NOW.apply(q).start())
     changes = spark.read.parquet(folder)
     latest = changes.groupBy("minute_start").agg(F.max(F.struct("batch_id", "messages", "quarantined")).alias("m"))
     return latest.select("minute_start", F.col("m.messages").alias("messages"), F.col("m.quarantined").alias("quarantined"))
 
 
+def stream_decline_alerts(spark: SparkSession, tables_dir: str, slices_per_batch: int = 12) -> DataFrame:
+    """Cards declined three times within five minutes, raised while the topic streams in."""
+    run = Replay(spark, tables_dir, "stream_decline_alerts")
+    alerts = decline_alerts(records.silver_from_envelope(run.stream(slices_per_batch)))
+    folder = f"{run.config.output_path}/decline_alerts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, batch_id, folder, "alerts")
+
+    q = (alerts.writeStream.queryName("decline_alerts")
+         .option("checkpointLocation", f"{run.config.checkpoint_root}/decline_alerts").foreachBatch(write))
+    _await(AVAILABLE_NOW.apply(q).start())
+    return spark.read.schema(alerts.schema).parquet(folder)
+
+
 def stream_txn_dedup(spark: SparkSession, tables_dir: str, delay: str = "5 minutes") -> DataFrame:
     """Silver rows streamed with re-sent payments dropped by txn_id; state for an id is kept
     only for the watermark delay of broker time."""
@@ -298,14 +347,8 @@ def stream_txn_dedup(spark: SparkSession, tables_dir: str, delay: str = "5 minut
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch, batch_id, folder, "silver")
 
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
-    try:
-        q = AVAILABLE_NOW.apply(deduped.writeStream.queryName("txn_dedup")
-                                .option("checkpointLocation", f"{run.config.checkpoint_root}/txn_dedup")
-                                .foreachBatch(write)).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    _await(q)
+    q = (deduped.writeStream.queryName("txn_dedup")
+         .option("checkpointLocation", f"{run.config.checkpoint_root}/txn_dedup").foreachBatch(write))
+    _await(AVAILABLE_NOW.apply(q).start())
     return spark.read.parquet(folder)
 

@@ -63,6 +63,17 @@ def guard_new_checkpoint(spark: SparkSession, chk: str, folders: list[str]) -> N
             raise RuntimeError(f"new checkpoint {chk} over layers that already hold batches: {busy}")
 
 
+class RepeatCheck:
+    """Tells whether a batch may have been published before: only the first one after a start can."""
+
+    def __init__(self):
+        self._started = False
+
+    def first(self) -> bool:
+        first, self._started = not self._started, True
+        return first
+
+
 def with_trailing_ids(df: DataFrame) -> DataFrame:
     """Move partition and offset to the end, after the layer's published columns."""
     rest = [c for c in df.columns if c not in ("partition", "offset")]
@@ -87,31 +98,38 @@ def stateless_batch_writer(
     layers: tuple[str, ...] = STATELESS_LAYERS,
 ) -> Callable[[DataFrame, int], None]:
     """The foreachBatch function of the stateless query; publishes ``layers``."""
+    parses = capture_late or any(layer != "bronze" for layer in layers)
+    repeats = RepeatCheck()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        may_repeat = repeats.first()
         # Keep the raw batch only when bronze is written from it besides the parse.
         envelope = batch.persist() if "bronze" in layers else batch
-        msgs = records.parse_messages(envelope).persist()
+        msgs = records.with_event_time(records.parse_messages(envelope), config.fallback_patterns).persist()
         try:
+            # Fill the cache with one task per input partition; the writes below, which may use a
+            # single task for a single file, then only copy rows out of it.
+            (msgs if parses else envelope).count()
             valid = records.valid_rows(msgs, config.required_fields)
             quarantined = records.quarantine(msgs, config.required_fields)
             if config.quarantine_unparseable_time:
-                valid, untimed = records.route_unparseable_time(valid, config.fallback_patterns)
+                valid, untimed = records.route_unparseable_time(valid)
                 quarantined = quarantined.unionByName(untimed)
-            silver_rows = records.silver(valid, config.fallback_patterns, with_ids=False)
+            silver_rows = records.typed(valid, with_ids=False)
             outputs = {"bronze": records.bronze(envelope)}
             if config.layer_ids:
                 outputs["quarantine"] = with_trailing_ids(quarantined)
-                outputs["silver"] = with_trailing_ids(records.silver(valid, config.fallback_patterns))
+                outputs["silver"] = with_trailing_ids(records.typed(valid))
             else:
                 outputs["quarantine"] = quarantined.drop("partition", "offset")
                 outputs["silver"] = silver_rows
             outputs["raw_csv"] = records.payload_mirror(valid)
+
             def publish(layer: str) -> None:
                 publish_batch(outputs[layer], batch_id, folders[layer], LAYER_PREFIX[layer],
                               fmt=LAYER_FORMAT[layer], files=config.files_per_batch,
-                              skip_empty=config.skip_empty_batches, cached=True)
+                              skip_empty=config.skip_empty_batches, cached=True, may_repeat=may_repeat)
                 apply_retention(spark, folders[layer], config.max_files_per_sink, LAYER_PREFIX[layer])
 
             # The layers are independent writes of the same persisted batch: submit them together.
@@ -126,7 +144,7 @@ def stateless_batch_writer(
                 for layer in layers:
                     publish(layer)
             if capture_late and watermark_log is not None:
-                with_ids = records.silver(valid, config.fallback_patterns, with_ids=True)
+                with_ids = records.typed(valid)
                 batch_max = silver_rows.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
                 watermark_log.record(batch_id, batch_max)
                 threshold = watermark_log.late_threshold_us(batch_id)
@@ -134,7 +152,8 @@ def stateless_batch_writer(
                     "partition", "offset", "card_id", "event_time", "amount",
                     F.lit(batch_id).cast("long").alias("batch_id"),
                 )
-                publish_batch(late, batch_id, folders["late"], "late", files=config.files_per_batch)
+                publish_batch(late, batch_id, folders["late"], "late", files=config.files_per_batch,
+                              cached=True, may_repeat=may_repeat)
         finally:
             msgs.unpersist()
             if envelope is not batch:
@@ -205,9 +224,11 @@ def start_gold_query(
     gold = gold_stream(silver_stream, config)
     cols = GOLD_COLUMNS if tuple(config.group_keys) == ("card_id",) else gold.columns
 
+    repeats = RepeatCheck()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch.select(*cols), batch_id, folder, LAYER_PREFIX["gold"], files=config.files_per_batch,
-                      skip_empty=config.skip_empty_batches)
+                      skip_empty=config.skip_empty_batches, may_repeat=repeats.first())
         apply_retention(batch.sparkSession, folder, config.max_files_per_sink, LAYER_PREFIX["gold"])
 
     writer = (

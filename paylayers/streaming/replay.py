@@ -1,9 +1,9 @@
 """Offline topic replay: a stored topic laid out as ordered files so a file stream replays it.
 
 Slice k of broker time (``slice`` long, counted from ``origin``) becomes the files below
-``<root>/slice=<k>/``, with modification times in slice order. A file stream with
+``<root>/slice=<k>/part=<j>/``, with modification times in slice order. A file stream with
 ``maxFilesPerTrigger`` equal to the files of one slice then reads slice k as micro-batch k.
-Slices without messages get an empty file so batch ids stay aligned with slices.
+Parts without messages get an empty file so batch ids stay aligned with slices.
 """
 
 from __future__ import annotations
@@ -39,31 +39,43 @@ def stage_topic_slices(
     origin: str | datetime = DEFAULT_ORIGIN,
     slice_seconds: int = 300,
     slices: tuple[int, int] | None = None,
+    files_per_slice: int = 1,
 ) -> list[int]:
-    """Write envelope rows as one file per broker-time slice below ``root``; returns slice ids.
+    """Write envelope rows as ``files_per_slice`` files per broker-time slice below ``root``;
+    returns slice ids.
 
     ``slices`` limits the staging to slices lo..hi inclusive, so a replay can be extended later
-    with newer slices (their files get later modification times).
+    with newer slices. Files are stamped in slice order, after this call began and before it returns.
     """
     spark = envelope.sparkSession
+    began = int(time.time() * 1000)
     staged = envelope.select(*ENVELOPE_COLUMNS).withColumn("slice", slice_index("timestamp", origin, slice_seconds))
-    if slices is not None:
-        staged = staged.where(F.col("slice").between(slices[0], slices[1]))
-    bounds = staged.agg(F.min("slice").alias("lo"), F.max("slice").alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
-    lo = slices[0] if slices is not None else bounds["lo"]
-    hi = slices[1] if slices is not None else bounds["hi"]
-    staged.repartition("slice").write.mode("append").partitionBy("slice").parquet(root)
+    if slices is None:
+        bounds = staged.agg(F.min("slice").alias("lo"), F.max("slice").alias("hi")).first()
+        slices = bounds["lo"], bounds["hi"]
+        if bounds["lo"] is None:
+            return []
+    else:
+        staged = staged.where(F.col("slice").between(*slices))
+    part = F.pmod("offset", F.lit(files_per_slice)).cast("int")
+    staged.withColumn("part", part).repartition("slice", "part").write.mode("append").partitionBy(
+        "slice", "part"
+    ).parquet(root)
     fs = HadoopFS(spark, root)
-    ids = list(range(lo, hi + 1))
-    base = int(time.time() * 1000) - 10 * len(ids) - 10_000
+    empty_dir = f"{root.rstrip('/')}/_empty/{slices[0]}"
+    spark.createDataFrame([], ENVELOPE_SCHEMA).coalesce(1).write.parquet(empty_dir)
+    [empty] = fs.names_like(empty_dir, "part-*.parquet")
+    ids = list(range(slices[0], slices[1] + 1))
+    stamp = began
     for k in ids:
-        folder = f"{root.rstrip('/')}/slice={k}"
-        files = [p for p, is_dir, _, _ in fs.list(folder) if not is_dir and p.endswith(".parquet")]
-        if not files:
-            spark.createDataFrame([], ENVELOPE_SCHEMA).repartition(1).write.mode("append").parquet(folder)
-            files = [p for p, is_dir, _, _ in fs.list(folder) if not is_dir and p.endswith(".parquet")]
-        for j, p in enumerate(sorted(files)):
-            fs.set_mtime(p, base + 10 * (k - ids[0]) + j)
+        for j in range(files_per_slice):
+            folder = f"{root.rstrip('/')}/slice={k}/part={j}"
+            files = fs.names_like(folder, "part-*.parquet")
+            if not files:
+                files = [f"{folder}/part-empty.parquet"]
+                fs.copy(empty, files[0])
+            for p in files:
+                stamp += 1
+                fs.set_mtime(p, stamp)
+    time.sleep(max(0.0, stamp / 1000 - time.time()))
     return ids

@@ -55,12 +55,26 @@ def test_replay_range_is_pushed_to_the_scan(spark, small):
     assert scan and "kafka_ts" in scan[0].split("PushedFilters:")[1]
 
 
-def test_spread_only_repartitions_small_scans(spark):
-    from paylayers.sources.topic import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many).rdd.getNumPartitions() == cores * 2
-    assert "RoundRobin" not in _plan(spread(many))
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == cores
+def test_scans_are_spread_only_when_the_session_says_so(spark):
+    from paylayers.sources.topic import SCAN_PARTITIONS, spread
+
+    rows = spark.range(0, 1000, numPartitions=2)
+    assert "RoundRobin" not in _plan(spread(rows))
+    spark.conf.set(SCAN_PARTITIONS, "5")
+    try:
+        assert spread(rows).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(SCAN_PARTITIONS)
+
+
+def test_sessions_need_two_shuffles(spark, small):
+    from paylayers.plans.analytics import session_window_per_card
+
+    assert _plan(session_window_per_card(spark, small)).count("Exchange hashpartitioning") == 2
+
+
+def test_upsert_and_replay_read_bronze_once(spark, small):
+    from paylayers.plans.layers import gold_restatement_audit
+
+    scans = [line for line in _plan(gold_restatement_audit(spark, small)).splitlines() if "FileScan" in line]
+    assert sum("bronze_landed" in line for line in scans) == 1

@@ -14,7 +14,7 @@ from paylayers.config import JobConfig
 from paylayers.schemas import PAYLOAD_SCHEMA
 from paylayers.session import HadoopFS
 from paylayers.sinks.compaction import compact_layer
-from paylayers.sinks.publish import apply_retention, parse_batch_id, publish_batch
+from paylayers.sinks.publish import apply_retention, parse_batch_id, publish_batch, write_batches
 from paylayers.sources.layers import read_layer
 
 
@@ -103,13 +103,30 @@ def test_compaction_keeps_rows_and_reduces_files(spark, medium):
     layer = f"{_fresh()}/silver"
     rows = spark.read.parquet(f"{medium}/silver_landed.parquet")
     rows.repartition(17).write.parquet(layer)
-    before = len([n for n in _files(layer) if n.endswith(".parquet")])
-    schema = rows.schema
-    compact_layer(spark, layer, schema)
-    after = [n for n in _files(layer) if n.endswith(".parquet")]
-    assert 1 <= len(after) < before
-    assert not [n for n in os.listdir(layer) if n.startswith("_compact_")]
-    assert Counter(spark_rows(spark.read.parquet(layer))) == Counter(spark_rows(rows))
+    before = _files(layer)
+    compacted = compact_layer(spark, layer, f"{layer}_compacted", rows.schema)
+    assert 1 <= len(_files(compacted)) < len(before)
+    assert _files(layer) == before
+    assert Counter(spark_rows(spark.read.parquet(compacted))) == Counter(spark_rows(rows))
+    assert compact_layer(spark, compacted, f"{layer}_again", rows.schema) == compacted
+    assert not os.path.exists(f"{layer}_again")
+
+
+def test_batch_of_several_files_is_replaced_whole(spark):
+    layer = f"{_fresh()}/silver"
+    for batch_id in (3, 30, 13):
+        publish_batch(spark.range(40), batch_id, layer, "silver", files=4)
+    publish_batch(spark.range(7), 3, layer, "silver", files=2)
+    assert Counter(parse_batch_id(n) for n in _files(layer)) == {3: 2, 30: 4, 13: 4}
+    assert spark.read.parquet(layer).count() == 87
+
+
+def test_backfilled_batches_get_one_file_each(spark):
+    layer = f"{_fresh()}/raw_csv"
+    rows = spark.range(100).select(F.col("id").cast("string").alias("txn_id"), (F.col("id") % 5).alias("batch"))
+    write_batches(rows, layer, "batch")
+    assert [len([n for n in _files(f"{layer}/batch={b}") if n.endswith(".csv")]) for b in range(5)] == [1] * 5
+    assert spark.read.option("header", True).csv(layer).count() == 100
 
 
 def test_retention_plan_agrees_with_retention(spark):
