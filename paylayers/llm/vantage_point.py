@@ -86,6 +86,14 @@ def _is_searchable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _copies(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First row of every distinct vector, all rows grouped by vector, and the size of each group."""
+    # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+    group, _ = pd.factorize(np.array([v.tobytes() for v in vectors + 0.0], dtype=object))
+    rows, sizes = np.argsort(group, kind="stable"), np.bincount(group)
+    return rows[np.cumsum(sizes) - sizes], rows, sizes
+
+
 def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
@@ -97,7 +105,7 @@ def nearest_neighbours(
     """The ``k`` candidates with the largest cosine: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding. A query never finds its own vec_id; ties go to the
-    smaller vec_id. Vectors that are null, all zero, or hold null or non-finite numbers take no
+    smaller vec_id, however many vectors are equal. Vectors that are null, all zero, or hold null or non-finite numbers take no
     part, and only vectors of one length meet. Candidates are cut into shards and queries into
     blocks of about the given rows, so the memory of a task stays the same at any input size.
     """
@@ -125,10 +133,16 @@ def nearest_neighbours(
         asked, vectors = np.stack(block["v"]), np.stack(shard["v"])
         scaled = [m / np.abs(m).max(axis=1, keepdims=True) for m in (asked, vectors)]
         unit = [m / np.linalg.norm(m, axis=1, keepdims=True) for m in scaled]
+        first, copies, n_copies = _copies(vectors)
         # One more, because a query may meet itself.
-        rows, _ = VantagePointTree(unit[1]).nearest(unit[0], k + 1, relax)
-        query, place = np.nonzero(rows >= 0)
-        row = rows[query, place]
+        found_rows, _ = VantagePointTree(unit[1][first]).nearest(unit[0], k + 1, relax)
+        query, place = np.nonzero(found_rows >= 0)
+        distinct = found_rows[query, place]
+        # Of equal vectors, those with the smallest ids can be among the k nearest.
+        taken = np.minimum(n_copies[distinct], k + 1)
+        nth = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+        row = copies[np.repeat((np.cumsum(n_copies) - n_copies)[distinct], taken) + nth]
+        query = np.repeat(query, taken)
         found = pd.DataFrame(
             {
                 "query_id": block["vec_id"].to_numpy()[query],

@@ -68,3 +68,19 @@ def test_search_is_exact_at_factor_one_and_close_above(spark):
         assert set(found) == set(expected)
         hits = sum(len(set(found[q]) & set(expected[q])) for q in expected)
         assert hits >= least * 5 * len(expected)
+
+
+def test_copies_are_found_by_their_smallest_ids(spark):
+    rng = np.random.default_rng(4)
+    # Made-up vectors: 400 copies of one, 40 of another, and 160 single ones.
+    kinds = rng.permutation([0] * 400 + [1] * 40 + list(range(2, 162)))
+    vectors = rng.normal(size=(162, 8)).astype("float32")[kinds].astype("float64")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = {}
+    for r in nearest_neighbours(table.where("vec_id % 20 = 0"), table, 5, shard_rows=250).collect():
+        found[r.query_id, r["rank"]] = r.vec_id
+    for q in range(0, 600, 20):
+        score = np.round(unit @ unit[q], 9)
+        score[q] = -2
+        assert [found[q, n] for n in range(1, 6)] == np.lexsort((np.arange(600), -score))[:5].tolist()
