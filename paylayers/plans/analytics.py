@@ -14,6 +14,7 @@ from paylayers.operators.graph import connected_components, user_card_edges
 from paylayers.operators.risk import decline_risk
 from paylayers.operators.rollups import window_rollup
 from paylayers.operators.sequences import activity_sessions, fill_minute_series, recoveries, running_totals
+from paylayers.operators.velocity import card_velocity
 from paylayers.plans.common import parsed, silver, stage, topic
 
 
@@ -178,6 +179,14 @@ def declined_payment_recovery(spark: SparkSession, tables_dir: str, within_minut
     return recoveries(rows, within_minutes * MINUTE_US)
 
 
+def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each payment, what its card did in the ten minutes and the hour before it."""
+    rows = silver(spark, tables_dir).select(
+        "partition", "offset", "card_id", "event_time", "merchant", "currency", "amount", "status"
+    )
+    return card_velocity(stage(rows, "card_velocity_features"))
+
+
 # DuckDB reference for partition_throughput over the stored topic (minutes as UTC timestamps).
 PARTITION_THROUGHPUT_SQL = """
 SELECT "partition",
