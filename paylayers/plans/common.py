@@ -28,10 +28,9 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.silver_from_envelope(topic(spark, tables_dir))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
-    if fmt != "parquet":
-        raise ValueError("write_table writes Parquet")
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> str:
+    """Write a new Parquet table; a folder that already exists is an error, never replaced."""
+    df.write.parquet(path)
     return path
 
 

@@ -3,14 +3,18 @@
 A batch is written by Spark into a staging folder below the layer (a committed write), then its
 data files are renamed into the layer as ``<prefix>_<UTC yyyyMMdd_HHmmss>_<batch id>.<ext>``
 (``..._<batch id>_<part>.<ext>`` when a batch is written as several files). Files of an earlier
-attempt of the same batch id are removed after the new ones are in place, so a retried batch
-replaces its own output. A failed rename raises, which fails the batch before it is committed.
-Staging folders start with ``_`` so readers of the layer never see them.
+attempt of the same batch id are set aside below ``_superseded_<prefix>`` after the new ones are in
+place, so a retried batch replaces its own output. A failed rename raises, which fails the batch
+before it is committed. Readers of the layer never see folders whose names start with ``_``.
+
+Nothing here deletes files of another run: retention removes only batches that the running job
+published itself.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +43,10 @@ def batch_file_name(prefix: str, batch_id: int, ext: str, stamp: datetime | None
     return f"{base}_{part}.{ext}" if part is not None else f"{base}.{ext}"
 
 
+def _name(path: str) -> str:
+    return path.rsplit("/", 1)[-1]
+
+
 def parse_batch_id(name: str) -> int | None:
     m = re.match(PUBLISHED_PART_NAME, name)
     return int(m.group(4)) if m else None
@@ -66,9 +74,9 @@ def write_batch(
         shaped = batch
     else:
         shaped = batch.coalesce(files) if cached else batch.repartition(files)
-    # The staging folder is private to this batch and its files are renamed into the layer
+    # The staging folder is private to this attempt and its files are renamed into the layer
     # afterwards, so tasks may commit straight into it and no success marker is needed.
-    writer = shaped.write.mode("overwrite").options(**STAGING_WRITE_OPTIONS)
+    writer = shaped.write.mode("append").options(**STAGING_WRITE_OPTIONS)
     if fmt == "csv":
         opts = dict(CSV_WRITE_OPTIONS)
         opts.update(csv_options or {})
@@ -113,7 +121,8 @@ def publish_batch(
     layer_dir = layer_dir.rstrip("/")
     if skip_empty and batch.isEmpty():
         return []
-    staging = f"{layer_dir}/_staging_{prefix}/{int(batch_id)}"
+    attempt = f"{int(batch_id)}-{uuid.uuid4().hex[:12]}"
+    staging = f"{layer_dir}/_staging_{prefix}/{attempt}"
     write_batch(batch, staging, fmt, files, csv_options, cached=cached)
     staged = _data_files(fs, staging, "." + ext)
     if not staged:
@@ -122,19 +131,22 @@ def publish_batch(
     fs.mkdirs(layer_dir)
     stamp = stamp or datetime.now(timezone.utc)
     same_id = fs.names_like(layer_dir, f"{prefix}_*_{int(batch_id)}{{.,_}}*") if may_repeat else []
-    earlier = [p for p in same_id if parse_batch_id(p.rsplit("/", 1)[-1]) == int(batch_id)]
+    earlier = [p for p in same_id if parse_batch_id(_name(p)) == int(batch_id)]
+    aside = f"{layer_dir}/_superseded_{prefix}/{attempt}"
+    if earlier:
+        fs.mkdirs(aside)
+    names = [batch_file_name(prefix, batch_id, ext, stamp, part=i if len(staged) > 1 else None) for i in range(len(staged))]
+    # An attempt within the same second has the same names, so it makes room first.
+    for old in earlier:
+        if _name(old) in names:
+            fs.rename(old, f"{aside}/{_name(old)}")
     published = []
-    for i, src in enumerate(staged):
-        name = batch_file_name(prefix, batch_id, ext, stamp, part=i if len(staged) > 1 else None)
-        dst = f"{layer_dir}/{name}"
-        if fs.exists(dst):
-            fs.delete(dst, False)
-        fs.rename(src, dst)
-        published.append(dst)
-    keep = {fs.path(p).toString() for p in published}
+    for src, name in zip(staged, names):
+        fs.rename(src, f"{layer_dir}/{name}")
+        published.append(f"{layer_dir}/{name}")
     for old in earlier:
-        if fs.path(old).toString() not in keep:
-            fs.delete(old, False)
+        if _name(old) not in names:
+            fs.rename(old, f"{aside}/{_name(old)}")
     fs.delete(staging, True)
     return published
 
@@ -185,32 +197,30 @@ def listing_frame(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def apply_retention(spark: SparkSession, folder: str, keep: int | None, prefix: str | None = None) -> list[str]:
-    """Delete the files of all but the ``keep`` newest batches of a layer folder.
-
-    A batch is kept or deleted whole, however many files it has.
+def apply_retention(
+    spark: SparkSession, folder: str, keep: int | None, prefix: str | None = None, *, own: set[str]
+) -> list[str]:
+    """Delete this run's files of all but the ``keep`` newest batches of a layer folder.
 
-    Only files whose names follow the publishing pattern (and start with ``prefix`` when given)
-    are considered, so files the sink did not publish are never touched. Directories are
-    ignored and a missing folder is a no-op. Returns the deleted paths; ``keep=None`` keeps all.
+    ``own`` holds the paths that ``publish_batch`` returned in this run; deleted ones are taken out.
+    Files of other runs and directories stay; ``retention_plan`` lists them for whoever owns them.
+    A batch is kept or deleted whole, however many files it has. Only files named by the publishing
+    pattern (and ``prefix``, when given) count as batches. Returns the deleted paths; ``keep=None``
+    keeps all.
     """
     if keep is None:
         return []
     if int(keep) < 1:
         raise ValueError("keep must be at least 1")
     fs = HadoopFS(spark, folder)
-    files = []
-    for p, is_dir, mtime, _ in fs.list(folder):
-        name = p.rsplit("/", 1)[-1]
-        if is_dir or parse_batch_id(name) is None or (prefix and not name.startswith(prefix + "_")):
-            continue
-        files.append((mtime, p))
-    newest = {}
-    for mtime, p in files:
-        batch_id = parse_batch_id(p.rsplit("/", 1)[-1])
-        newest[batch_id] = max(newest.get(batch_id, (0, "")), (mtime, p))
+    newest: dict[int, tuple[int, str]] = {}
+    for path, is_dir, mtime, _ in fs.list(folder):
+        batch_id = parse_batch_id(_name(path))
+        if not is_dir and batch_id is not None and (not prefix or _name(path).startswith(prefix + "_")):
+            newest[batch_id] = max(newest.get(batch_id, (0, "")), (mtime, path))
     kept = set(sorted(newest, key=newest.__getitem__, reverse=True)[: int(keep)])
-    doomed = [p for _, p in files if parse_batch_id(p.rsplit("/", 1)[-1]) not in kept]
-    for p in doomed:
-        fs.delete(p, False)
+    doomed = [p for p in sorted(own) if parse_batch_id(_name(p)) not in kept]
+    for path in doomed:
+        fs.delete(path, False)
+        own.discard(path)
     return doomed

@@ -100,6 +100,7 @@ def stateless_batch_writer(
     """The foreachBatch function of the stateless query; publishes ``layers``."""
     parses = capture_late or any(layer != "bronze" for layer in layers)
     repeats = RepeatCheck()
+    published: dict[str, set[str]] = {layer: set() for layer in layers}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,10 +128,13 @@ def stateless_batch_writer(
             outputs["raw_csv"] = records.payload_mirror(valid)
 
             def publish(layer: str) -> None:
-                publish_batch(outputs[layer], batch_id, folders[layer], LAYER_PREFIX[layer],
-                              fmt=LAYER_FORMAT[layer], files=config.files_per_batch,
-                              skip_empty=config.skip_empty_batches, cached=True, may_repeat=may_repeat)
-                apply_retention(spark, folders[layer], config.max_files_per_sink, LAYER_PREFIX[layer])
+                files = publish_batch(outputs[layer], batch_id, folders[layer], LAYER_PREFIX[layer],
+                                      fmt=LAYER_FORMAT[layer], files=config.files_per_batch,
+                                      skip_empty=config.skip_empty_batches, cached=True, may_repeat=may_repeat)
+                if config.max_files_per_sink is not None:
+                    published[layer].update(files)
+                    apply_retention(spark, folders[layer], config.max_files_per_sink, LAYER_PREFIX[layer],
+                                    own=published[layer])
 
             # The layers are independent writes of the same persisted batch: submit them together.
             # The worker threads inherit this thread's job properties, so stopping the query
@@ -225,11 +229,14 @@ def start_gold_query(
     cols = GOLD_COLUMNS if tuple(config.group_keys) == ("card_id",) else gold.columns
 
     repeats = RepeatCheck()
+    published: set[str] = set()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch.select(*cols), batch_id, folder, LAYER_PREFIX["gold"], files=config.files_per_batch,
-                      skip_empty=config.skip_empty_batches, may_repeat=repeats.first())
-        apply_retention(batch.sparkSession, folder, config.max_files_per_sink, LAYER_PREFIX["gold"])
+        files = publish_batch(batch.select(*cols), batch_id, folder, LAYER_PREFIX["gold"], files=config.files_per_batch,
+                              skip_empty=config.skip_empty_batches, may_repeat=repeats.first())
+        if config.max_files_per_sink is not None:
+            published.update(files)
+            apply_retention(batch.sparkSession, folder, config.max_files_per_sink, LAYER_PREFIX["gold"], own=published)
 
     writer = (
         gold.writeStream.queryName(query_name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,20 +60,33 @@ def test_retention_keeps_newest_by_batch_order(spark):
     root = _fresh()
     layer = f"{root}/gold"
     fs = HadoopFS(spark, layer)
+    own = set()
     for b in range(12):
         [path] = publish_batch(spark.range(1), b, layer, "gold")
         fs.set_mtime(path, 1_700_000_000_000 + b * 1000)
+        own.add(path)
     os.makedirs(f"{layer}/subdir")
-    deleted = apply_retention(spark, layer, 3, "gold")
-    assert len(deleted) == 9
+    deleted = apply_retention(spark, layer, 3, "gold", own=own)
+    assert len(deleted) == 9 and len(own) == 3
     assert sorted(parse_batch_id(n) for n in _files(layer) if n.endswith(".parquet")) == [9, 10, 11]
     assert os.path.isdir(f"{layer}/subdir")
 
 
+def test_files_of_other_runs_are_never_deleted(spark):
+    layer = f"{_fresh()}/silver"
+    publish_batch(spark.range(5), 0, layer, "silver")
+    [first] = publish_batch(spark.range(3), 1, layer, "silver")
+    own = set(publish_batch(spark.range(4), 1, layer, "silver") + publish_batch(spark.range(2), 2, layer, "silver"))
+    # The first attempt of batch 1 leaves the layer, but its rows aren't lost.
+    assert [spark.read.parquet(str(p)).count() for p in Path(layer).glob(f"_superseded_silver/*/{Path(first).name}")] == [3]
+    apply_retention(spark, layer, 1, "silver", own=own)
+    assert sorted(parse_batch_id(n) for n in _files(layer)) == [0, 2]
+
+
 def test_retention_edge_cases(spark):
-    assert apply_retention(spark, f"{_fresh()}/missing", 3) == []
+    assert apply_retention(spark, f"{_fresh()}/missing", 3, own=set()) == []
     with pytest.raises(ValueError):
-        apply_retention(spark, _fresh(), 0)
+        apply_retention(spark, _fresh(), 0, own=set())
     with pytest.raises(ValueError):
         JobConfig(max_files_per_sink=0)
     with pytest.raises(ValueError):
@@ -134,9 +148,11 @@ def test_retention_plan_agrees_with_retention(spark):
 
     layer = f"{_fresh()}/bronze"
     fs = HadoopFS(spark, layer)
+    own = set()
     for b in range(7):
         [path] = publish_batch(spark.range(1), b, layer, "bronze")
         fs.set_mtime(path, 1_700_000_000_000 + (b % 4) * 1000 + b)
+        own.add(path)
     planned = {r.path.rsplit("/", 1)[-1] for r in retention_plan(listing_frame(spark, layer), 4).where("kept").collect()}
-    apply_retention(spark, layer, 4, "bronze")
+    apply_retention(spark, layer, 4, "bronze", own=own)
     assert planned == {n for n in _files(layer) if n.endswith(".parquet")}

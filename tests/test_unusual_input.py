@@ -63,9 +63,10 @@ def test_null_mark_survives_csv_as_text(spark):
 
 def test_retention_keeps_whole_batches(spark):
     layer = f"{tempfile.mkdtemp()}/layer"
+    own = set()
     for batch in range(3):
-        publish_batch(spark.range(850).repartition(8), batch, layer, "bronze", files=8)
-    apply_retention(spark, layer, 2, "bronze")
+        own.update(publish_batch(spark.range(850).repartition(8), batch, layer, "bronze", files=8))
+    apply_retention(spark, layer, 2, "bronze", own=own)
     assert spark.read.parquet(layer).count() == 1700
 
 
