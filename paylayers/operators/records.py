@@ -45,12 +45,13 @@ def once(df: DataFrame, *columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def parse_messages(source: DataFrame, text_col: str | None = None) -> DataFrame:
+def parse_messages(source: DataFrame, text_col: str | None = None, payload: Column | None = None) -> DataFrame:
     """One row per message: ids, raw text, broker time and the 13 parsed payload fields.
 
     ``source`` is an envelope (binary ``value``, ``timestamp``) or, with ``text_col``, a table
     already holding the message text and ``kafka_ts`` (such as bronze). The parsed struct is kept
-    as ``data`` so validation can tell a NULL struct from a struct of NULL fields.
+    as ``data`` so validation can tell a NULL struct from a struct of NULL fields. Jobs that parse
+    many small batches can build the column ``payload``, ``parse_payload("json_str")``, once for all.
     """
     if text_col is None:
         base = source.select(
@@ -61,7 +62,8 @@ def parse_messages(source: DataFrame, text_col: str | None = None) -> DataFrame:
         )
     else:
         base = source.select("partition", "offset", F.col(text_col).alias("json_str"), "kafka_ts")
-    return once(base, parse_payload("json_str").alias("data")).select(
+    payload = parse_payload("json_str") if payload is None else payload
+    return once(base, payload.alias("data")).select(
         *ID_COLUMNS,
         *[F.col("data")[f].alias(f) for f in PAYLOAD_FIELDS],
         "json_str",

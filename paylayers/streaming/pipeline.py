@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylayers.config import LAYER_FORMAT, LAYER_PREFIX, STATE_STORES, JobConfig
+from paylayers.functions.payload import parse_payload
 from paylayers.operators import records
 from paylayers.operators.rollups import amount_aggregates
 from paylayers.schemas import GOLD_COLUMNS
@@ -101,13 +102,16 @@ def stateless_batch_writer(
     parses = capture_late or any(layer != "bronze" for layer in layers)
     repeats = RepeatCheck()
     published: dict[str, set[str]] = {layer: set() for layer in layers}
+    # Building this large expression takes longer than parsing a small batch with it.
+    payload = parse_payload("json_str")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         may_repeat = repeats.first()
         # Keep the raw batch only when bronze is written from it besides the parse.
         envelope = batch.persist() if "bronze" in layers else batch
-        msgs = records.with_event_time(records.parse_messages(envelope), config.fallback_patterns).persist()
+        parsed = records.parse_messages(envelope, payload=payload)
+        msgs = records.with_event_time(parsed, config.fallback_patterns).persist()
         try:
             # Fill the cache with one task per input partition; the writes below, which may use a
             # single task for a single file, then only copy rows out of it.
