@@ -7,6 +7,7 @@ import hashlib
 
 import numpy as np
 
+from paylayers.llm.html_blocks import PageOutline
 from paylayers.llm.page_text import main_text
 from paylayers.llm.vantage_point import nearest_neighbours
 from paylayers.llm.warc import read_catalogue, read_records, write_archive
@@ -29,6 +30,21 @@ def test_template_and_markup_are_left_out(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_wrappers_and_anchors_named_like_menus_keep_their_text():
+    def texts(html):
+        return [b.text for b in PageOutline(html).blocks]
+
+    # Made-up pages.
+    assert texts('<div class="site has-sidebar"><div class="elementor-widget-container"><p>Text</div></div>') == ["Text"]
+    article = '<article><h2 id="search">Search</h2><section id="social"><p>History</p></section><p id="search-engines">End</article>'
+    assert texts(article) == ["Search", "History", "End"]
+    for wrapper in ('div class="widget"', "form", 'div class="sidebar"', "div hidden"):
+        assert texts(f'<{wrapper}><nav>Menu</nav>{article}<div class="ad">Buy</div></{wrapper.split()[0]}>') == texts(article)
+    assert texts(f"<head><title>Name</title><body>{article}") == texts(article)
+    comments = '<div class="comments"><article>I disagree</article></div>'
+    assert texts(f"{article}{comments}<template>{article}</template>") == texts(article)
+
+
 def test_archive_gives_back_every_record(spark, tmp_path):
     html = {1: "<p>é</p>", 2: None, 3: "<p>é</p>", 4: "", 5: "other\r\n\r\n"}
     rows = [(i, f"http://x/{i}", h) for i, h in html.items()]
