@@ -87,8 +87,7 @@ class PageOutline(HTMLParser):
 
     Blocks that can't belong to an article are left out. An element that holds an article or main
     element is never left out as a whole, unless it lists comments or other articles beside the
-    page's own. If the page has an article or main element with text, only blocks inside such
-    elements are kept.
+    page's own.
     """
 
     def __init__(self, html: str):
@@ -101,8 +100,6 @@ class PageOutline(HTMLParser):
             self.holders = holders
             self.reset()
             self._parse(html)
-        if any(b.in_main for b in self.blocks):
-            self.blocks = [b for b in self.blocks if b.in_main]
 
     def _parse(self, html: str) -> None:
         self.nodes = [_Node("page", 0)]

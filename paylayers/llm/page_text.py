@@ -3,7 +3,8 @@
 Pages of one host come from the same template. Their outlines are aligned with the host's most
 frequent outline by simple tree matching. A node whose text is the same on all pages is template; a
 node whose text varies is a slot for content. What markup alone shows to be no article text (menus,
-adverts, forms, comments) is left out before.
+adverts, forms, comments) is left out before. Article and main elements decide only where a host has
+too few pages, and where the alignment would leave nothing of them.
 """
 
 from __future__ import annotations
@@ -22,24 +23,32 @@ from paylayers.session import work_dir
 TEMPLATE_PAGES = 3
 
 
-def _parse(html: str | None) -> tuple[str, list[dict], list[dict]]:
-    """Outline, blocks in page order, and a digest of the text in every outline node."""
+def _parse(html: str | None) -> tuple[str, list[dict], list[dict], bool]:
+    """Outline, blocks in page order, a digest of the text in every outline node, and main_is_most.
+
+    main_is_most tells whether article and main elements hold at least half of the text. Where they
+    hold less, they may be teasers beside the main text.
+    """
     page = PageOutline(html or "")
     outline = page.outline()
-    blocks = [{"node": page.numbers[b.node], "text": b.text} for b in page.blocks]
+    blocks = [{"node": page.numbers[b.node], "text": b.text, "in_main": b.in_main} for b in page.blocks]
     texts: dict[int, list[str]] = {}
     for block in blocks:
         texts.setdefault(block["node"], []).append(block["text"])
     slots = [{"node": n, "digest": xxh64_intdigest("\n".join(t).encode()) >> 1} for n, t in texts.items()]
-    return outline, blocks, slots
+    in_main = sum(len(b.text) for b in page.blocks if b.in_main)
+    return outline, blocks, slots, 0 < sum(len(b.text) for b in page.blocks) <= 2 * in_main
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, outline, blocks and slots of every page."""
+    """page_id, url, host, outline, blocks, slots and main_is_most of every page."""
 
-    @F.pandas_udf("outline string, blocks array<struct<node:int,text:string>>, slots array<struct<node:int,digest:bigint>>")
+    @F.pandas_udf(
+        "outline string, blocks array<struct<node:int,text:string,in_main:boolean>>, "
+        "slots array<struct<node:int,digest:bigint>>, main_is_most boolean"
+    )
     def parsed(html: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_parse(h) for h in html], columns=["outline", "blocks", "slots"])
+        return pd.DataFrame([_parse(h) for h in html], columns=["outline", "blocks", "slots", "main_is_most"])
 
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     return pages.select("page_id", "url", host.alias("host"), parsed("html").alias("parsed")).select(
@@ -48,9 +57,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def template_nodes(parsed: DataFrame) -> DataFrame:
-    """For each host and outline that has any: template, the outline nodes with constant text."""
-    outlines = parsed.where("host is not null").groupBy("host", "outline").count()
-    usual = outlines.groupBy("host").agg(F.max(F.struct("count", "outline"))["outline"].alias("usual"))
+    """For each host with enough pages, and each outline: template, the outline nodes with constant text."""
+    outlines = parsed.where("host is not null and size(slots) > 0").groupBy("host", "outline").count()
+    usual = (
+        outlines.groupBy("host")
+        .agg(F.max(F.struct("count", "outline"))["outline"].alias("usual"), F.sum("count").alias("host_pages"))
+        .where(F.col("host_pages") >= TEMPLATE_PAGES)
+    )
 
     @F.pandas_udf("array<int>")
     def matched(outline: pd.Series, usual: pd.Series) -> pd.Series:
@@ -73,9 +86,10 @@ def template_nodes(parsed: DataFrame) -> DataFrame:
     # A host whose pages are all alike shows no difference between template and content.
     varying = constant.where(~F.col("same")).select("host").distinct()
     template = constant.where("same").join(varying, "host", "left_semi").select("host", "place")
-    return places.join(template, ["host", "place"]).groupBy("host", "outline").agg(
-        F.collect_set("node").alias("template")
-    )
+    found = places.join(template, ["host", "place"]).select("host", "outline", "node")
+    # A null node, which collect_set leaves out, gives outlines without template nodes their row.
+    judged = aligned.join(varying, "host", "left_semi").select("host", "outline", F.lit(None).cast("int").alias("node"))
+    return found.union(judged).groupBy("host", "outline").agg(F.collect_set("node").alias("template"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -92,8 +106,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = spark.read.parquet(stored)
     # Stored, so that Spark knows its size and moves the pages only if the templates are too large to.
     template_nodes(parsed).write.parquet(templates)
-    template = F.coalesce("template", F.array().cast("array<int>"))
-    content = F.filter("blocks", lambda b: ~F.array_contains(template, b["node"]))
+    content = F.filter("blocks", lambda b: ~F.array_contains("template", b["node"]))
+    # Pages that differ in little but a date or a counter make the article look like template.
+    lost = F.col("main_is_most") & ~F.exists(content, lambda b: b["in_main"])
+    by_markup = F.filter("blocks", lambda b: b["in_main"] | ~F.col("main_is_most"))
+    with_main = F.filter("blocks", lambda b: b["in_main"] | ~F.array_contains("template", b["node"]))
+    content = F.when(F.isnull("template"), by_markup).when(lost, with_main).otherwise(content)
     return (
         parsed.join(spark.read.parquet(templates), ["host", "outline"], "left")
         .select("page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))

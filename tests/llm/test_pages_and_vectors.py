@@ -30,6 +30,22 @@ def test_template_and_markup_are_left_out(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_main_text_beside_teasers_is_kept(spark):
+    # Made-up pages: the teasers are article elements, the main text isn't.
+    page = "<div class=brand>Daily</div><div class=story><p>Long story number {0}, told in full</div><article>Teaser {0}</article>"
+    pages = [(i, f"http://{'many' if i < 4 else 'few'}.example/{i}", page.format(i)) for i in range(5)]
+    # On a host with one page, an article that holds most of the text is the main text.
+    pages.append((5, "http://one.example", "<div>Daily</div><article>Long story</article>"))
+    # Only the counter differs on these.
+    pages += [(i, f"http://same.example/{i}", f"<div>{i} views</div><article>Long story</article>") for i in range(6, 10)]
+    found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert texts[2] == "Long story number 2, told in full\n\nTeaser 2"
+    assert texts[4] == "Daily\n\nLong story number 4, told in full\n\nTeaser 4"
+    assert texts[5] == "Long story"
+    assert texts[7] == "7 views\n\nLong story"
+
+
 def test_wrappers_and_anchors_named_like_menus_keep_their_text():
     def texts(html):
         return [b.text for b in PageOutline(html).blocks]
