@@ -1,10 +1,11 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from the same template. Their outlines are aligned with the host's most
-frequent outline by simple tree matching. A node whose text is the same on all pages is template; a
-node whose text varies is a slot for content. What markup alone shows to be no article text (menus,
-adverts, forms, comments) is left out before. Article and main elements decide only where a host has
-too few pages, and where the alignment would leave nothing of them.
+frequent outline by simple tree matching. A node whose text is the same wherever it occurs, on at
+least half of the host's different pages, is template; all other nodes are slots for content. What
+markup alone shows to be no article text (menus, adverts, forms, comments) is left out before.
+Article and main elements decide only where a host has too few pages, and where the alignment would
+leave nothing of them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from paylayers.llm.html_blocks import PageOutline
 from paylayers.llm.tree_matching import align
 from paylayers.session import work_dir
 
-# Fewer pages than this can't tell template from content.
+# Fewer different pages than this can't tell template from content.
 TEMPLATE_PAGES = 3
+# The share of a host's different pages that a template node is on.
+TEMPLATE_SHARE = 0.5
 
 
 def _parse(html: str | None) -> tuple[str, list[dict], list[dict], bool]:
@@ -58,7 +61,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def template_nodes(parsed: DataFrame) -> DataFrame:
     """For each host with enough pages, and each outline: template, the outline nodes with constant text."""
-    outlines = parsed.where("host is not null and size(slots) > 0").groupBy("host", "outline").count()
+    # Copies of a page say nothing about the template, so each different page counts once.
+    different = parsed.where("host is not null and size(slots) > 0").select("host", "outline", "slots").distinct()
+    outlines = different.groupBy("host", "outline").count()
     usual = (
         outlines.groupBy("host")
         .agg(F.max(F.struct("count", "outline"))["outline"].alias("usual"), F.sum("count").alias("host_pages"))
@@ -69,19 +74,23 @@ def template_nodes(parsed: DataFrame) -> DataFrame:
     def matched(outline: pd.Series, usual: pd.Series) -> pd.Series:
         return pd.Series([align(a, b) for a, b in zip(outline, usual)])
 
-    aligned = outlines.join(usual, "host").select("host", "outline", matched("outline", "usual").alias("matched"))
+    aligned = outlines.join(usual, "host").select(
+        "host", "outline", "host_pages", matched("outline", "usual").alias("matched")
+    )
+    place = F.get("matched", F.col("node")).alias("place")
     places = (
-        parsed.select("host", "outline", F.explode("slots").alias("slot"))
+        different.select("host", "outline", F.explode("slots").alias("slot"))
         .groupBy("host", "outline", "slot.node")
         .agg(F.min("slot.digest").alias("low"), F.max("slot.digest").alias("high"), F.count("*").alias("pages"))
         .join(aligned, ["host", "outline"])
-        .select("host", "outline", "node", "low", "high", "pages", F.get("matched", F.col("node")).alias("place"))
+        .select("host", "outline", "host_pages", "node", "low", "high", "pages", place)
         .where("place >= 0")
     )
+    least = F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("host_pages"))
     constant = (
-        places.groupBy("host", "place")
+        places.groupBy("host", "host_pages", "place")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages"))
-        .withColumn("same", (F.col("low") == F.col("high")) & (F.col("pages") >= TEMPLATE_PAGES))
+        .withColumn("same", (F.col("low") == F.col("high")) & (F.col("pages") >= least))
     )
     # A host whose pages are all alike shows no difference between template and content.
     varying = constant.where(~F.col("same")).select("host").distinct()

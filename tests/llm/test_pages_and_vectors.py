@@ -46,6 +46,19 @@ def test_main_text_beside_teasers_is_kept(spark):
     assert texts[7] == "7 views\n\nLong story"
 
 
+def test_copies_of_a_page_and_rare_sections_are_not_template(spark):
+    # Made-up pages: five copies of one with a list, and eight others, three of which share a note.
+    page = "<div class=brand>Daily</div><div class=story><p>Story {0}</p>{1}</div>"
+    pages = [(i, page.format("of the list", "<ul><li>One<li>Two</ul>")) for i in range(5)]
+    pages += [(i, page.format(i, "<blockquote>Part of a series</blockquote>" if i < 8 else "")) for i in range(5, 13)]
+    rows = [(i, f"http://h.example/{i}", html) for i, html in pages]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert {texts[i] for i in range(5)} == {"Story of the list\n\nOne\n\nTwo"}
+    assert texts[6] == "Story 6\n\nPart of a series"
+    assert texts[9] == "Story 9"
+
+
 def test_wrappers_and_anchors_named_like_menus_keep_their_text():
     def texts(html):
         return [b.text for b in PageOutline(html).blocks]
