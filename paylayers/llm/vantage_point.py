@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAF = 128
+# Cosines that are equal to this many decimal places tie.
+TIE_PLACES = 12
+# More than the rounding of cosines can change a sum of three distances.
+SLACK = 5e-6
 
 
 class VantagePointTree:
@@ -42,11 +46,12 @@ class VantagePointTree:
 
     @staticmethod
     def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (a @ b.T)))
+        return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * np.round(a @ b.T, TIE_PLACES)))
 
     def nearest(self, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and distances of the ``k`` nearest per query, padded with row -1 at infinity.
 
+        Of rows equally far away, the first ones are taken.
         All queries go down the tree together. Each first enters the half it lies in; a second
         walk visits the halves that the distances found so far can't rule out.
         """
@@ -60,10 +65,11 @@ class VantagePointTree:
                 node = self.nodes[at]
                 if isinstance(node, np.ndarray):
                     active = active[done[active] != at]
-                    if len(active):
-                        found = np.hstack([best[active], self._distance(queries[active], self.unit[node])])
-                        ids = np.hstack([rows[active], np.broadcast_to(node, (len(active), len(node)))])
-                        first = np.argsort(found, axis=1, kind="stable")[:, :k]
+                    # Vectors that are all equally far apart share one leaf of any size.
+                    for part in np.split(node, range(LEAF, len(node), LEAF)) if len(active) else ():
+                        found = np.hstack([best[active], self._distance(queries[active], self.unit[part])])
+                        ids = np.hstack([rows[active], np.broadcast_to(part, (len(active), len(part)))])
+                        first = np.lexsort((ids, found), axis=1)[:, :k]
                         best[active] = np.take_along_axis(found, first, axis=1)
                         rows[active] = np.take_along_axis(ids, first, axis=1)
                     if home:
@@ -74,7 +80,7 @@ class VantagePointTree:
                 if home:
                     into_inner, into_outer = away <= radius, away > radius
                 else:
-                    reach = best[active, -1] / relax + 1e-7
+                    reach = best[active, -1] / relax + SLACK
                     into_inner, into_outer = away - radius <= reach, radius - away <= reach
                 pending += [(n, active[m]) for n, m in ((inner, into_inner), (outer, into_outer)) if m.any()]
         return rows, best
@@ -105,9 +111,10 @@ def nearest_neighbours(
     """The ``k`` candidates with the largest cosine: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding. A query never finds its own vec_id; ties go to the
-    smaller vec_id, however many vectors are equal. Vectors that are null, all zero, or hold null or non-finite numbers take no
-    part, and only vectors of one length meet. Candidates are cut into shards and queries into
-    blocks of about the given rows, so the memory of a task stays the same at any input size.
+    smaller vec_id, however many vectors tie. Vectors that are null, all zero, or hold null or
+    non-finite numbers take no part, and only vectors of one length meet. Candidates are cut into
+    shards and queries into blocks of about the given rows, so the memory of a task stays the same at
+    any input size.
     """
     usable = [
         t.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
@@ -127,7 +134,7 @@ def nearest_neighbours(
 
     def search(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(shard):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "closeness": []})
         shard = shard.sort_values("vec_id", ignore_index=True)
         ids = shard["vec_id"].to_numpy()
         asked, vectors = np.stack(block["v"]), np.stack(shard["v"])
@@ -150,6 +157,7 @@ def nearest_neighbours(
                 "score": np.einsum("ij,ij->i", unit[0][query], unit[1][row]),
             }
         )
+        found["closeness"] = found["score"].round(TIE_PLACES)
         return found[found["query_id"] != found["vec_id"]]
 
     keys = ["length", "block", "shard"]
@@ -157,9 +165,9 @@ def nearest_neighbours(
         dealt(usable[0], "block", blocks, "shard", shards)
         .groupBy(*keys)
         .cogroup(dealt(usable[1], "shard", shards, "block", blocks).groupBy(*keys))
-        .applyInPandas(search, "query_id long, vec_id long, score double")
+        .applyInPandas(search, "query_id long, vec_id long, score double, closeness double")
     )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("closeness"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= k)

@@ -129,3 +129,20 @@ def test_copies_are_found_by_their_smallest_ids(spark):
         score = np.round(unit @ unit[q], 9)
         score[q] = -2
         assert [found[q, n] for n in range(1, 6)] == np.lexsort((np.arange(600), -score))[:5].tolist()
+
+
+def test_ties_of_different_vectors_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    # Made-up vectors: one direction at 200 lengths, 200 with one entry set, 400 of zeros and ones.
+    one_way = rng.normal(size=(1, 12)) * rng.uniform(0.1, 9, (200, 1))
+    vectors = np.vstack([one_way, np.eye(12)[rng.integers(0, 12, 200)] * rng.integers(1, 99, (200, 1)), rng.integers(0, 2, (400, 12))])
+    vectors = rng.permutation(vectors[vectors.any(axis=1)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = {}
+    for r in nearest_neighbours(table.where("vec_id % 10 = 0"), table, 5, shard_rows=400).collect():
+        found[r.query_id, r["rank"]] = r.vec_id
+    for q in range(0, len(vectors), 10):
+        score = np.round(unit @ unit[q], 9)
+        score[q] = -2
+        assert [found[q, n] for n in range(1, 6)] == np.lexsort((np.arange(len(vectors)), -score))[:5].tolist()
