@@ -113,6 +113,11 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     bits. Null and empty texts share fingerprint 0 and link like others. Rows without doc_id take
     part; a group with no id at all has a null ``component_id``. Repeated rows are all returned.
     """
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``simhash_groups`` with kept_fingerprint: the smallest that has the group's component_id."""
     limit_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
     marked = docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
@@ -121,28 +126,31 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     placed = distinct.join(groups, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named_first = F.struct(F.isnull("first_id"), "first_id", "fingerprint")
+    smallest = placed.groupBy("component").agg(
+        F.min("first_id").alias("component_id"), F.min(named_first)["fingerprint"].alias("kept_fingerprint")
+    )
     return marked.join(
-        placed.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint"
-    ).select("doc_id", "fingerprint", "component_id")
+        placed.join(smallest, "component").select("fingerprint", "component_id", "kept_fingerprint"), "fingerprint"
+    )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id.
 
-    Of rows that repeat that id and fingerprint, one stays. Rows without doc_id can't be told
-    apart and all stay.
+    If several rows have that id, one with the smallest fingerprint stays. A row without doc_id stays
+    only if no row of its group has one.
     """
-    extra = simhash_groups(docs, shingle_words, max_bits).where(F.col("doc_id") != F.col("component_id"))
-    extra = extra.select(F.col("doc_id").alias("id"), "fingerprint").distinct()
+    is_kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("kept_fingerprint"))
+    extra = _grouped(docs, shingle_words, max_bits).where(~is_kept)
+    extra = extra.select(F.col("doc_id").alias("extra_id"), F.col("fingerprint").alias("extra_fingerprint")).distinct()
     marked = docs.select(
         F.struct("*").alias("row"),
         F.col("doc_id").alias("id"),
         fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"),
-        F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("nameless"),
     )
-    kept = marked.join(extra, ["id", "fingerprint"], "left_anti")
-    return kept.dropDuplicates(["id", "fingerprint", "nameless"]).select("row.*")
+    is_extra = F.col("id").eqNullSafe(F.col("extra_id")) & (F.col("fingerprint") == F.col("extra_fingerprint"))
+    return marked.join(extra, is_extra, "left_anti").dropDuplicates(["id", "fingerprint"]).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,17 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert sorted(ids) == sorted([7, *(g for g in groups if g is not None)])
 
 
+def test_one_stays_of_groups_with_missing_or_shared_ids(spark, words):
+    # Made-up texts: near copies differ in one word of 400.
+    texts = [" ".join(words[(i * i + n * i) % len(words)] for i in range(400)) for n in (1, 2, 3)]
+    near = [next(t + e for e in map(" x{}".format, range(99)) if 0 < (fingerprint((t + e).encode()) ^ fingerprint(t.encode())).bit_count() <= 3) for t in texts]
+    rows = [(None, texts[0]), (None, texts[0]), (None, near[0])]
+    rows += [(5, texts[1]), (5, near[1]), (None, texts[1])]
+    rows += [(9, texts[2]), (8, near[2]), (None, near[2])]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 5, 8]
+
+
 def test_empty_table(odd_docs):
     assert simhash_groups(odd_docs.limit(0)).count() == 0
 
