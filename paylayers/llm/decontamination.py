@@ -32,17 +32,20 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.translate(_TO_WORDS).split() if text else []
 
 
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The benchmark's items in blocks of about ``block_words`` words; the driver holds one."""
-    block, held = [], 0
+def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+    """The benchmark's items in blocks of about ``block_words`` words; the driver holds one.
+
+    An empty benchmark is one empty block, so that documents always get their words counted.
+    """
+    block, held, any_full = [], 0, False
     rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    for name, text in rows.where("item_id is not null").toLocalIterator():
+    for name, text in rows.toLocalIterator():
         block.append((name, words_of(text)))
         held += len(block[-1][1])
         if held >= block_words:
             yield block
-            block, held = [], 0
-    if block:
+            block, held, any_full = [], 0, True
+    if block or not any_full:
         yield block
 
 
@@ -61,7 +64,7 @@ def _scan(automaton, text: Column, found: Column) -> Column:
                     merged[-1][1] = max(end, merged[-1][1])
                 else:
                     merged.append([int(start), int(end)])
-            rows.append((len(words), merged, sorted(new_items.union(items))))
+            rows.append((len(words), merged, sorted(new_items.union(items) - {None})))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return scan(text.cast("binary"), found)
@@ -73,7 +76,8 @@ def find_passages(
     """Columns row (the input columns) and found: n_words, spans of hit words, and items.
 
     A window is ``window_words`` consecutive words of an item, or a whole shorter item. Null and
-    empty texts have no words; items without id or words match nothing.
+    empty texts have no words, and items without words match nothing. Passages of items without id
+    count, but items can't list them.
     """
     limit_batches(docs.sparkSession)
     nothing = F.struct(
