@@ -107,33 +107,59 @@ def _page_id(name: str) -> Column:
     return F.regexp_extract(_field(name), f"{_RECORD_ID}([^>]*)", 1)
 
 
-def read_records(spark: SparkSession, archive: str) -> DataFrame:
-    """Complete WARC records: page_id (text) and record, the exact bytes of a WARC file's record."""
+def _rebuilt(spark: SparkSession, archive: str) -> DataFrame:
+    """header, stored payload and complete record of every entry."""
     body = F.when(_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
     return (
         spark.read.parquet(f"{archive}/records")
         .join(_verified(spark, archive), "address")
-        .select(_page_id("WARC-Record-ID").alias("page_id"), F.concat("header", body, F.lit(b"\r\n\r\n")).alias("record"))
+        .select("header", "payload", F.concat("header", body, F.lit(b"\r\n\r\n")).alias("record"))
     )
 
 
+def read_records(spark: SparkSession, archive: str) -> DataFrame:
+    """Complete WARC records: page_id (text) and record, the exact bytes of a WARC file's record."""
+    return _rebuilt(spark, archive).select(_page_id("WARC-Record-ID").alias("page_id"), "record")
+
+
 def read_catalogue(spark: SparkSession, archive: str) -> DataFrame:
-    """What the archive holds for every page, from its headers and the stored payload bytes."""
-    measured = _verified(spark, archive).select(
-        "address",
-        F.length("payload").cast("long").alias("payload_bytes"),
-        sha1_base32(F.col("payload")).alias("payload_digest"),
-    )
-    return (
-        spark.read.parquet(f"{archive}/records")
-        .join(measured, "address")
+    """What the archive holds for every page, measured on its complete records.
+
+    A revisit has no payload of its own, so the stored one is measured. A record whose lengths or
+    digest don't match its headers is an error.
+    """
+    text, size = F.col("record").cast("string"), F.octet_length("record")
+    warc_head, both_heads = (F.substring_index(text, "\r\n\r\n", n) for n in (1, 2))
+    start = F.octet_length(both_heads) + 4
+    own = F.substring(F.col("record"), start + 1, size - start - 4)
+    measured = (
+        _rebuilt(spark, archive)
         .select(
-            _page_id("WARC-Record-ID").try_cast("long").alias("page_id"),
-            "payload_bytes",
-            "payload_digest",
-            _field("WARC-Type").alias("record_type"),
-            _page_id("WARC-Refers-To").try_cast("long").alias("refers_to"),
+            "header",
+            (size - F.octet_length(warc_head) - 8).alias("block_bytes"),
+            F.regexp_extract(both_heads, r"Content-Length: (\d+)$", 1).alias("http_length"),
+            F.when(_field("WARC-Type") == "response", own).otherwise(F.col("payload")).alias("payload"),
         )
+        .select(
+            "header",
+            "block_bytes",
+            "http_length",
+            F.length("payload").cast("long").alias("payload_bytes"),
+            sha1_base32(F.col("payload")).alias("payload_digest"),
+        )
+    )
+    intact = (
+        (_field("Content-Length") == F.col("block_bytes").cast("string"))
+        & (F.col("http_length") == F.col("payload_bytes").cast("string"))
+        & (_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), "payload_digest"))
+    )
+    damaged = F.raise_error(F.concat(F.lit("damaged record "), _page_id("WARC-Record-ID")))
+    return measured.select(
+        _page_id("WARC-Record-ID").try_cast("long").alias("page_id"),
+        F.when(intact, F.col("payload_bytes")).otherwise(damaged).alias("payload_bytes"),
+        "payload_digest",
+        _field("WARC-Type").alias("record_type"),
+        _page_id("WARC-Refers-To").try_cast("long").alias("refers_to"),
     )
 
 

@@ -6,6 +6,8 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from paylayers.llm.html_blocks import PageOutline
 from paylayers.llm.page_text import main_text
@@ -92,6 +94,18 @@ def test_archive_gives_back_every_record(spark, tmp_path):
         assert block[:length].split(b"\r\n\r\n", 1)[1] == (payload if first == r.page_id else b"")
 
 
+def test_wrong_header_length_is_noticed(spark, tmp_path):
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    write_archive(spark.createDataFrame([(1, "http://x/1", "<p>é</p>")], "page_id long, url string, html string"), good)
+    spark.read.parquet(f"{good}/payloads").write.parquet(f"{bad}/payloads")
+    # Damaged for the test: every length gets one more digit.
+    header = F.regexp_replace(F.col("header").cast("string"), "Content-Length: ", "Content-Length: 1").cast("binary")
+    spark.read.parquet(f"{good}/records").withColumn("header", header).write.parquet(f"{bad}/records")
+    assert read_catalogue(spark, good).first().payload_bytes == 9
+    with pytest.raises(Exception, match="damaged record 1"):
+        read_catalogue(spark, bad).collect()
+
+
 def test_search_is_exact_at_factor_one_and_close_above(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)) + 2 * rng.normal(size=(12, 16))[rng.integers(0, 12, 1500)]
