@@ -34,17 +34,23 @@ def parse_payload(json_col: Column | str, schema: T.StructType = PAYLOAD_SCHEMA)
         ))
 
     nothing = F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))
-    return F.coalesce(_only_object(text, schema, checked), F.when(text.rlike(r"\S"), nothing))
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.IntegerType())])
+    return F.coalesce(_only_object(text, marked, lambda mark: mark[_END].isNotNull(), checked), F.when(text.rlike(r"\S"), nothing))
 
 
-def _only_object(text: Column, kind: T.DataType, use: Callable[[Column], Column]) -> Column:
+_END = "_end"
+
+
+def _only_object(text: Column, kind: T.DataType, ends: Callable[[Column], Column], use: Callable[[Column], Column]) -> Column:
     """``use`` applied to the text's one complete JSON object; NULL for any other text.
 
-    Spark's reader ignores what follows a first object, so the text is read as the content of an
-    array, which must then have one element. The outer array makes Spark read the text once.
+    Spark's reader ignores what follows a first object, so the text is read as the first element of
+    an array whose second is a mark. A text that closes the array itself, or that goes on after its
+    object, doesn't leave the mark in second place; ``ends`` finds it in an element. The outer array
+    makes Spark read the text once.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind))
-    return F.transform(F.array(found), lambda a: F.when(F.size(a) == 1, use(a[0])))[0]
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(kind))
+    return F.transform(F.array(found), lambda a: F.when((F.size(a) == 2) & ends(a[1]), use(a[0])))[0]
 
 
 def _last_number(text: Column, name: str, value: Column) -> Column:
@@ -99,7 +105,9 @@ def object_keys(json_col: Column | str) -> Column:
     accepted as it is there), into a map from key to raw value text.
     """
     c = F.col(json_col) if isinstance(json_col, str) else json_col
-    return _only_object(c, _ANY_OBJECT, lambda found: F.array_distinct(F.map_keys(found)))
+    return _only_object(
+        c, _ANY_OBJECT, lambda mark: F.map_contains_key(mark, _END), lambda found: F.array_distinct(F.map_keys(found))
+    )
 
 
 def is_json_object(json_col: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paylayers.functions.time import MINUTE_US
 from paylayers.operators import profiles, records
 from paylayers.operators.graph import connected_components, user_card_edges
+from paylayers.operators.patterns import decline_rises, tried_cards
 from paylayers.operators.risk import decline_risk
 from paylayers.operators.rollups import window_rollup
 from paylayers.operators.sequences import activity_sessions, fill_minute_series, recoveries, running_totals
@@ -179,6 +180,17 @@ def declined_payment_recovery(spark: SparkSession, tables_dir: str, within_minut
     return recoveries(rows, within_minutes * MINUTE_US)
 
 
+def card_testing_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large payments after a small one and a decline, the trace of a stolen card being tried out."""
+    return tried_cards(silver(spark, tables_dir))
+
+
+def decline_rate_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a merchant's share of declined payments rose and stayed high."""
+    rows = silver(spark, tables_dir).select("merchant", "event_time", "partition", "offset", "status")
+    return decline_rises(stage(rows, "decline_rate_changepoints"))
+
+
 def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each payment, what its card did in the ten minutes and the hour before it."""
     rows = silver(spark, tables_dir).select(

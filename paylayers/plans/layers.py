@@ -5,11 +5,14 @@ Each function takes a session and the folder holding the stored tables and retur
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylayers.operators import layers as ops
 from paylayers.operators import records, repair
+from paylayers.operators.asof import with_last_window
 from paylayers.operators.rollups import gold_rollup
 from paylayers.plans.common import table_path, write_and_read, write_table
 from paylayers.schemas import (
@@ -24,6 +27,7 @@ from paylayers.schemas import (
 )
 from paylayers.session import HadoopFS, work_dir
 from paylayers.sinks.publish import publish_batch, retention_plan
+from paylayers.sinks.snapshots import read_version, replace_layer, versions, write_version
 from paylayers.sources.layers import read_layer
 
 
@@ -243,3 +247,27 @@ SELECT folder, batch_id, count(*) AS files,
 FROM n
 GROUP BY folder, batch_id
 """
+
+
+def layer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What readers see of a silver layer that was published, replaced without its repeats, and whose
+    next replacement stopped before it was complete: every version's rows, and which is current."""
+    layer = f"{work_dir(spark, 'layer_snapshots')}/silver"
+    replace_layer(read_layer(spark, table_path(tables_dir, "silver_evening"), SILVER_SCHEMA), layer)
+    replace_layer(ops.dedupe_landed_silver(read_version(spark, layer, SILVER_SCHEMA)), layer)
+    # Its files are never named, so no reader sees them.
+    write_version(read_layer(spark, table_path(tables_dir, "silver_landed"), SILVER_SCHEMA), layer)
+    seen = [
+        read_version(spark, layer, SILVER_SCHEMA, n).select(
+            F.lit(n).cast("long").alias("version"), F.lit(n == max(versions(spark, layer))).alias("is_current"), *SILVER_COLUMNS
+        )
+        for n in versions(spark, layer)
+    ]
+    return reduce(DataFrame.union, seen)
+
+
+def payment_with_last_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment beside its card's newest published gold window that had ended when it arrived."""
+    payments = ops.dedupe_landed_silver(read_layer(spark, table_path(tables_dir, "silver_evening"), SILVER_SCHEMA))
+    gold = read_layer(spark, table_path(tables_dir, "gold_landed"), GOLD_SCHEMA)
+    return with_last_window(payments.select("kafka_ts", "json_str", "card_id", "amount"), gold)

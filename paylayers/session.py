@@ -80,6 +80,22 @@ class HadoopFS:
             self.fs.create(self._Path(p), False).close()
         return int(self.fs.getFileStatus(self._Path(p)).getModificationTime())
 
+    def write_new(self, p: str, text: str) -> None:
+        """Create a small text file; an error if the path exists."""
+        out = self.fs.create(self._Path(p), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, p: str) -> str:
+        """The text of a small file."""
+        stream = self.fs.open(self._Path(p))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def copy(self, src: str, dst: str) -> None:
         """Copy one file within this filesystem."""
         self._jvm.org.apache.hadoop.fs.FileUtil.copy(

@@ -25,14 +25,16 @@ from paylayers.session import HadoopFS, work_dir
 from paylayers.sinks.publish import PUBLISHED_PART_NAME, publish_batch
 from paylayers.sources.layers import read_layer
 from paylayers.sources.topic import first_start, read_envelope_file_stream
-from paylayers.streaming.alerts import decline_alerts
+from paylayers.streaming.alerts import decline_alerts, silence_alerts
 from paylayers.streaming.pipeline import (
+    RepeatCheck,
     StreamTrigger,
     run_medallion,
     start_gold_query,
     start_stateless_query,
 )
 from paylayers.streaming.replay import DEFAULT_ORIGIN, slice_index, stage_topic_slices
+from paylayers.streaming.state import open_windows
 
 AVAILABLE_NOW = StreamTrigger(available_now=True)
 SLICE_SECONDS = 300
@@ -108,6 +110,13 @@ def stream_gold_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.layer("gold")
 
 
+def open_gold_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that streaming gold has counted but not yet published when it stops."""
+    run = Replay(spark, tables_dir, "open_gold_windows")
+    _await(start_gold_query(run.stream(), run.config, AVAILABLE_NOW))
+    return open_windows(spark, run.config)
+
+
 def _late_capture_run(spark: SparkSession, tables_dir: str, job: str) -> Replay:
     run = Replay(spark, tables_dir, job)
     _await(start_stateless_query(run.stream(), run.config, AVAILABLE_NOW, capture_late=True, layers=()))
@@ -328,6 +337,32 @@ def stream_decline_alerts(spark: SparkSession, tables_dir: str, slices_per_batch
     return spark.read.schema(alerts.schema).parquet(folder)
 
 
+def silent_card_alerts(
+    spark: SparkSession, tables_dir: str, slices_per_batch: int = 12, stop_at: str = "03:00"
+) -> DataFrame:
+    """Cards that made no payment for thirty minutes, raised while the topic streams in.
+
+    The stream is stopped at ``stop_at`` and goes on from its checkpoint.
+    """
+    lo, hi = _slice_bounds(spark, tables_dir)
+    stop = min(max(last_slice_before(stop_at), lo), hi)
+    run = Replay(spark, tables_dir, "silent_card_alerts", slices=(lo, stop))
+    folder = f"{run.config.output_path}/silence_alerts"
+    for arriving in (None, (stop + 1, hi)):
+        if arriving is not None and arriving[0] <= arriving[1]:
+            run.extend(arriving)
+        alerts = silence_alerts(records.flag_valid(records.parse_messages(run.stream(slices_per_batch))))
+        repeats = RepeatCheck()
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            publish_batch(batch, batch_id, folder, "alerts", may_repeat=repeats.first())
+
+        q = (alerts.writeStream.queryName("silence_alerts")
+             .option("checkpointLocation", f"{run.config.checkpoint_root}/silence_alerts").foreachBatch(write))
+        _await(AVAILABLE_NOW.apply(q).start())
+    return spark.read.schema(alerts.schema).parquet(folder)
+
+
 def stream_txn_dedup(spark: SparkSession, tables_dir: str, delay: str = "5 minutes") -> DataFrame:
     """Silver rows streamed with re-sent payments dropped by txn_id; state for an id is kept
     only for the watermark delay of broker time."""

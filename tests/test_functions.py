@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylayers.functions.eventtime import event_time, parse_iso_instant, parse_with_pattern
@@ -51,6 +52,17 @@ def test_parse_edge_cases(spark):
             assert row.d.amount == amount, row.s
 
 
+@pytest.mark.parametrize("text", [
+    '{"txn_id":"a","event_ts":"b"}] xx', '{"txn_id":"a","event_ts":"b"}],[{"txn_id":"c"}', '{"txn_id":"a","event_ts":"b"}]',
+    '{"txn_id":"a","event_ts":"b"},{"txn_id":"c"}', '{"txn_id":"a","event_ts":"b"} xx', '{"txn_id":"a","event_ts":"b"},',
+    '{"txn_id":"a","event_ts":"b"}{}', '{"txn_id":"a","event_ts":"b"', '{"txn_id":"a","event_ts":"b"}}',
+])
+def test_more_or_less_than_one_object_is_no_payload(spark, text):
+    df = spark.createDataFrame([(text,)], "s string").select(parse_payload("s").alias("d"), is_json_object("s").alias("one"))
+    row = df.first()
+    assert set(row.d) == {None} and not row.one
+
+
 def test_blank_and_null_give_null_struct(spark):
     df = spark.createDataFrame([("",), ("   ",), (None,)], "s string").select(parse_payload("s").alias("d"))
     assert all(r.d is None for r in df.collect())
