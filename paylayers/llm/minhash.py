@@ -1,18 +1,18 @@
 """Near-duplicate documents by MinHash bands, odd sketches and a check of the full shingle sets.
 
-Documents with equal sets are merged first. Two sets are candidates if they share a bucket of any
-band. Comparing all pairs of a bucket would take the square of its size, so each member is first
-compared with one hub of its bucket. Where a bucket still holds several groups after that, only the
-members outside its largest group are compared with the others, and only pairs whose odd sketches
-are near go on to the full sets. This repeats until no such pair is left unchecked.
+Documents with equal sets are merged first. Sets that share a bucket of any band and whose odd
+sketches are near form a family. Only within a family are full sets compared, and only those not
+linked yet. Large buckets and families are cut into parts, and every two parts meet in a block of
+their own. A block returns at most one link per document, never all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylayers.llm.batches import limit_batches
@@ -22,6 +22,11 @@ from paylayers.plans.common import stage
 
 SKETCHED = "n_shingles long, digest binary, buckets array<long>, sketch array<long>"
 JOB = "minhash"
+# A part of a bucket or family holds so many documents and shingles, and a block two parts at most.
+PART_DOCS = 1000
+PART_SHINGLES = 1 << 20
+COMPARED_AT_ONCE = 64
+NEAREST_FIRST = 3
 
 
 def sketches(text: Column, shingle_words: int) -> Column:
@@ -38,63 +43,100 @@ def sketches(text: Column, shingle_words: int) -> Column:
     return of(text.cast("binary"))
 
 
-def _differing_bits() -> Column:
-    """Ones in the XOR of the odd sketches of sets a and b."""
-    return sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_BITS // 64))
+def _in_blocks(rows: DataFrame, key: str, parts: Column) -> DataFrame:
+    """``rows`` with block, dealt so that any two of one ``key`` meet in some block.
 
-
-def _may_be_similar(percent: int) -> Column:
-    """Whether sets a and b can reach the similarity, by their sizes and odd sketches."""
-    sizes = [F.col("a.n_shingles"), F.col("b.n_shingles")]
-    near_size = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
-    return near_size & (_differing_bits() <= int(expected_ones(percent / 100, deviations=5)))
+    The rows of a key are cut into ``parts``, a column of equal value within the key. Also part, to
+    tell which rows of a block to compare: two parts if it has them, or else one with itself.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), parts)
+    met = rows.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    return met.withColumn("block", F.struct(key, F.least("part", "other"), F.greatest("part", "other"))).drop("other")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: doc_ids) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Stored, so that Spark knows its size when it chooses how to join it with the texts.
-    texts = stage(docs.select("doc_id", "text").join(stage(ids, JOB), "doc_id", "left_semi"), JOB)
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").cast("binary").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").cast("binary").alias("text_b"))
+def _links_of_blocks(blocks: DataFrame, find: Callable[[pd.DataFrame], tuple[list, list]]) -> DataFrame:
+    """Links (a, b) that ``find`` sees in each block of rows."""
+    rows = blocks.withColumn("block", F.xxhash64("block")).repartition("block").sortWithinPartitions("block")
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, known_set = None, set()
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = []
         for pdf in batches:
-            similar = []
-            for a, b in zip(pdf["text_a"], pdf["text_b"]):
-                if b != known:
-                    known, known_set = b, shingle_set(b, shingle_words)
-                found = shingle_set(a, shingle_words)
-                common = len(found & known_set)
-                similar.append(100 * common >= percent * (len(found) + len(known_set) - common))
-            yield pdf.loc[similar, ["a", "b"]]
-
-    return pairs.join(first, "a").join(second, "b").mapInPandas(check, "a long, b long")
-
-
-def _open_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, checked: DataFrame, percent: int) -> DataFrame:
-    """Unchecked pairs (a, b) from different groups that share a bucket and may be similar.
-
-    ``a`` is never in the largest group of the bucket. ``ones`` counts the bits their sketches differ in.
+            block = pdf["block"].to_numpy()
+            starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(pdf) else [0]
+            # The last block may go on in the next batch.
+            if kept and len(pdf) and kept[0]["block"].iloc[0] != block[0]:
+                yield found([pd.concat(kept, ignore_index=True)])
+                kept = []
+            if len(starts) > 1:
+                first = pd.concat([*kept, pdf.iloc[: starts[1]]], ignore_index=True)
+                yield found([first, *(pdf.iloc[i:j] for i, j in zip(starts[1:], starts[2:]))])
+                kept = []
+            kept.append(pdf.iloc[starts[-1] :])
+        if kept:
+            yield found([pd.concat(kept, ignore_index=True)])
+
+    def found(blocks: list[pd.DataFrame]) -> pd.DataFrame:
+        links = [find(block) for block in blocks if len(block) > 1]
+        return pd.DataFrame({"a": [i for a, _ in links for i in a], "b": [i for _, b in links for i in b]}, dtype="int64")
+
+    return rows.mapInPandas(search, "a long, b long")
+
+
+class _Sketches:
+    """The sketches of a block, to ask which sets may be similar to given ones."""
+
+    def __init__(self, block: pd.DataFrame, percent: int):
+        self.codes = np.stack(block["sketch"].to_numpy()).view(np.uint64)
+        self.sizes = block["n_shingles"].to_numpy()
+        self.percent, self.most_ones = percent, expected_ones(percent / 100, deviations=5)
+
+    def ones(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Differing bits of each row's and each other's sketch; more than there are if too different."""
+        ones = np.bitwise_count(self.codes[rows, None] ^ self.codes[others]).sum(axis=2, dtype=np.int64)
+        a, b = self.sizes[rows, None], self.sizes[others]
+        near = (ones <= self.most_ones) & (np.minimum(a, b) * 100 >= np.maximum(a, b) * self.percent)
+        return np.where(near, ones, SKETCH_BITS + 1)
+
+
+def _family_links(block: pd.DataFrame, percent: int) -> tuple[list, list]:
+    """Links that join all sets of a bucket that near sketches lead to."""
+    sketches, ids = _Sketches(block, percent), block["doc_id"].to_numpy()
+    unseen, a, b = np.arange(len(ids)), [], []
+    while len(unseen):
+        first, unseen = unseen[:1], unseen[1:]
+        reached = first
+        while len(reached) and len(unseen):
+            rows, reached = reached[:COMPARED_AT_ONCE], reached[COMPARED_AT_ONCE:]
+            near = (sketches.ones(rows, unseen) <= SKETCH_BITS).any(axis=0)
+            a += ids[unseen[near]].tolist()
+            b += ids[first].tolist() * int(near.sum())
+            reached, unseen = np.append(reached, unseen[near]), unseen[~near]
+    return a, b
+
+
+def _similar_links(block: pd.DataFrame, shingle_words: int, percent: int) -> tuple[list, list]:
+    """Links that join all sets of a family that similar full sets lead to.
+
+    Every set is first compared with its nearest few by sketch, which joins most of a group. Then it's
+    compared with all near ones that aren't in its group yet.
     """
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    sizes = grouped.groupBy("bucket", "component").count()
-    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
-    rows = stage(grouped.join(mixed.where("n > 1"), "bucket").join(sets, "doc_id"), JOB)
-    outside = F.col("a.component") != F.col("a.largest")
-    # Of two members outside the largest group, either may be a; one order is enough.
-    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.doc_id") < F.col("b.doc_id"))
-    found = rows.alias("a").join(
-        rows.alias("b"),
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.component") != F.col("b.component"))
-        & outside & once & _may_be_similar(percent),
-    )
-    pairs = found.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), _differing_bits().alias("ones")).distinct()
-    return pairs.join(checked, ["a", "b"], "left_anti")
+    sketches, ids, part = _Sketches(block, percent), block["doc_id"].to_numpy(), block["part"].to_numpy()
+    sets = [{hash(s) for s in shingle_set(text, shingle_words)} for text in block["text"]]
+    group, a, b = np.arange(len(ids)), [], []
+    two_parts = part.min() != part.max()
+    for most in (NEAREST_FIRST, len(ids)):
+        for i in range(len(ids)):
+            others = np.flatnonzero((group != group[i]) & ((part != part[i]) | (not two_parts)))
+            ones = sketches.ones(np.array([i]), others)[0]
+            order = np.argsort(ones, kind="stable")[:most]
+            for j in others[order[ones[order] <= SKETCH_BITS]]:
+                if group[i] != group[j]:
+                    common = len(sets[i] & sets[j])
+                    if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                        group[group == group[j]] = group[i]
+                        a.append(ids[i])
+                        b.append(ids[j])
+    return a, b
 
 
 def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -116,34 +158,28 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
         JOB,
     )
     named = equal.where(F.col("first_id").isNotNull()).withColumnRenamed("first_id", "doc_id")
-    sets = named.select("doc_id", "n_shingles", "sketch")
     members = named.select("doc_id", F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("hub"), F.count("*").alias("size")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = members.join(shared, "bucket").join(named.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    blocks = _in_blocks(buckets, "bucket", F.ceil(F.col("size") / PART_DOCS))
+    near = _links_of_blocks(blocks, lambda block: _family_links(block, percent))
+    families = stage(linked_groups(near).withColumnRenamed("node", "doc_id"), JOB)
+
+    related = named.select("doc_id", "n_shingles", "sketch").join(families, "doc_id")
+    # Stored, so that Spark knows its size when it chooses how to join it with the texts.
+    related = stage(related, JOB)
+    sizes = related.groupBy("component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    parts = F.ceil(F.greatest(F.col("docs") / PART_DOCS, F.col("shingles") / PART_SHINGLES))
+    sized = related.join(sizes.select("component", parts.alias("parts")), "component")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    blocks = _in_blocks(texts.join(stage(sized, JOB), "doc_id"), "component", F.col("parts"))
+    links = _links_of_blocks(
+        blocks.select("block", "part", "doc_id", "n_shingles", "sketch", "text"),
+        lambda block: _similar_links(block, shingle_words, percent),
     )
-    members = stage(members.join(hubs.where("size > 1").drop("size"), "bucket"), JOB)
-    pairs = members.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    a, b = sets.alias("a"), sets.alias("b")
-    near = pairs.alias("p").join(a, F.col("a.doc_id") == F.col("p.a")).join(b, F.col("b.doc_id") == F.col("p.b"))
-    pairs = stage(near.where(_may_be_similar(percent)).select("p.a", "p.b"), JOB)
-    members, checked, links, partners = members.drop("hub"), pairs, None, 4
-    while not pairs.isEmpty():
-        found = stage(similar_pairs(docs, pairs, shingle_words, percent), JOB)
-        links = found if links is None else links.union(found)
-        groups = stage(linked_groups(links), JOB)
-        nearest = Window.partitionBy("a").orderBy("ones", "b")
-        pairs = stage(
-            _open_pairs(members, sets, groups, checked, percent)
-            .withColumn("rank", F.row_number().over(nearest))
-            .where(F.col("rank") <= partners)
-            .select("a", "b"),
-            JOB,
-        )
-        checked = checked.union(pairs)
-        partners *= 16
+    groups = linked_groups(links)
     placed = equal.select("digest", F.col("first_id").alias("node"))
-    if links is not None:
-        placed = placed.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
+    placed = placed.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
     return marked.join(placed.select("digest", "node"), "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id")).alias("component_id")
     )
