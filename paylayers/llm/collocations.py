@@ -4,9 +4,9 @@ Each word starts one window: itself and the words that follow it in its piece of
 nulls. Only these longest windows are counted. A ROLLUP over their columns then sums them up to
 their shorter prefixes, which gives the count of every shorter phrase.
 
-Most pairs of words are rare, and no frequent phrase contains a rare pair. A first pass marks the
-frequent pairs, and windows end before the first rare one. That changes no count of a frequent
-phrase, but leaves few different windows to shuffle.
+Most short phrases are rare, and no frequent phrase contains a rare one. So earlier passes mark which
+phrases of two words may be frequent, then which of three, and windows end before the first rare
+one. That changes no count of a frequent phrase, but leaves few different windows to shuffle.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from paylayers.plans.common import stage
 
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-# Frequent pairs are marked by a hash below this number, so their broadcast table has no more rows.
-# Two pairs with one hash only let a window be longer than it needs to be.
-PAIR_SLOTS = 1 << 21
+# Frequent phrases are marked by a hash below this number, so their broadcast table has no more rows.
+# Two phrases with one hash only let a window be longer than it needs to be.
+SLOTS = 1 << 21
 JOB = "collocations"
 
 
@@ -39,8 +39,19 @@ def lead_windows(docs: DataFrame, width: int) -> DataFrame:
     return words.select("lang", F.inline(F.arrays_zip(*shifted)).alias(*(f"w{i}" for i in range(1, width + 1))))
 
 
-def _pair_slot(first: str, second: str) -> Column:
-    return F.pmod(F.xxhash64("lang", first, second), F.lit(PAIR_SLOTS))
+def _without_rare_ends(windows: DataFrame, width: int, frequent: dict[int, DataFrame]) -> DataFrame:
+    """Windows with nulls from the word on that ends a rare phrase of a size in ``frequent``."""
+    columns = [f"w{i}" for i in range(1, width + 1)]
+    kept, goes_on = ["lang", "w1"], F.lit(True)
+    for end in range(2, width + 1):
+        for size, slots in frequent.items():
+            if size <= end:
+                mark = f"mark{size}_{end}"
+                slot = F.pmod(F.xxhash64("lang", *columns[end - size : end]), F.lit(SLOTS))
+                windows = windows.join(F.broadcast(slots.withColumnRenamed("slot", mark)), slot == F.col(mark), "left")
+                goes_on = goes_on & F.col(mark).isNotNull()
+        kept.append(F.when(goes_on, F.col(columns[end - 1])).alias(columns[end - 1]))
+    return windows.select(*kept)
 
 
 def phrase_counts(docs: DataFrame, width: int = 4, least: int = 30) -> DataFrame:
@@ -49,18 +60,13 @@ def phrase_counts(docs: DataFrame, width: int = 4, least: int = 30) -> DataFrame
     Columns: lang, size (words in it), phrase (space-joined), f. The row of size 0 and phrase ''
     counts all words of a language, whatever their number.
     """
-    pairs = lead_windows(docs, 2).where("w2 is not null")
-    frequent = pairs.groupBy(F.xxhash64("lang", "w1", "w2").alias("pair")).count().where(F.col("count") >= least)
-    slots = stage(frequent.select(F.pmod("pair", F.lit(PAIR_SLOTS)).alias("slot")).distinct(), JOB)
     columns = [f"w{i}" for i in range(1, width + 1)]
-    windows = lead_windows(docs, width)
-    goes_on = F.lit(True)
-    for i, (first, second) in enumerate(zip(columns, columns[1:])):
-        marked = F.broadcast(slots.withColumnRenamed("slot", f"slot{i}"))
-        windows = windows.join(marked, _pair_slot(first, second) == F.col(f"slot{i}"), "left")
-        goes_on = goes_on & F.col(f"slot{i}").isNotNull()
-        windows = windows.withColumn(f"kept{i}", F.when(goes_on, F.col(second)))
-    windows = windows.select("lang", "w1", *(F.col(f"kept{i}").alias(c) for i, c in enumerate(columns[1:])))
+    frequent = {}
+    for size in range(2, width):
+        phrases = _without_rare_ends(lead_windows(docs, size), size, frequent).where(F.col(f"w{size}").isNotNull())
+        counted = phrases.groupBy(F.xxhash64("lang", *columns[:size]).alias("hash")).count().where(F.col("count") >= least)
+        frequent[size] = stage(counted.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct(), JOB)
+    windows = _without_rare_ends(lead_windows(docs, width), width, frequent)
     longest = windows.groupBy("lang", *columns).count()
     prefixes = longest.rollup("lang", *columns).agg(F.sum("count").alias("f"), F.grouping_id().alias("summed"))
     words = F.array_compact(F.array(*columns))
