@@ -87,10 +87,10 @@ def _leaf_proofs(leaves: DataFrame) -> DataFrame:
         )
         nodes = nodes.where(F.col("level") % (2 * distance) == 0).withColumn("above", F.shiftright("place", distance))
         steps = F.concat("steps", F.coalesce("more", F.lit("")))
-        nodes = stage(
-            nodes.join(ancestors, ["tree", "level", "above"], "left").select("tree", "level", "place", steps.alias("steps")), JOB
-        )
+        nodes = nodes.join(ancestors, ["tree", "level", "above"], "left").select("tree", "level", "place", steps.alias("steps"))
         distance *= 2
+        if distance <= height:
+            nodes = stage(nodes, JOB)
     return nodes.drop("level")
 
 
@@ -103,7 +103,7 @@ def with_proofs(leaves: DataFrame, group: str, order: str) -> DataFrame:
     hashed together, and one that is left over by itself. Repeated rows are leaves of their own.
     """
     named = leaves.select(F.struct("*").alias("row"), F.col(group).alias("group"), F.col(order).alias("order"), "leaf")
-    placed = stage(numbered(named, ["group", "order", "leaf"]), JOB)
+    placed = numbered(named, ["group", "order", "leaf"])
     trees = placed.groupBy("group").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     trees = stage(numbered(trees, ["group"]).withColumnRenamed("position", "tree"), JOB)
     same_group = placed["group"].eqNullSafe(trees["group"])
