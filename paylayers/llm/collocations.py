@@ -4,9 +4,9 @@ Each word starts one window: itself and the words that follow it in its piece of
 nulls. Only these longest windows are counted. A ROLLUP over their columns then sums them up to
 their shorter prefixes, which gives the count of every shorter phrase.
 
-Most short phrases are rare, and no frequent phrase contains a rare one. So earlier passes mark which
-phrases of two words may be frequent, then which of three, and windows end before the first rare
-one. That changes no count of a frequent phrase, but leaves few different windows to shuffle.
+Most words and short phrases are rare, and no frequent phrase contains a rare one. So earlier passes
+mark which words may be frequent, then which phrases of two words and of three, and windows end
+before the first rare one. That changes no count of a frequent phrase, but leaves few different windows to shuffle.
 """
 
 from __future__ import annotations
@@ -40,16 +40,19 @@ def lead_windows(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _without_rare_ends(windows: DataFrame, width: int, frequent: dict[int, DataFrame]) -> DataFrame:
-    """Windows with nulls from the word on that ends a rare phrase of a size in ``frequent``."""
+    """Windows with nulls from the word on that ends a rare phrase of the sizes in ``frequent``.
+
+    A word is judged by the longest such phrase that it ends within the window.
+    """
     columns = [f"w{i}" for i in range(1, width + 1)]
-    kept, goes_on = ["lang", "w1"], F.lit(True)
-    for end in range(2, width + 1):
-        for size, slots in frequent.items():
-            if size <= end:
-                mark = f"mark{size}_{end}"
-                slot = F.pmod(F.xxhash64("lang", *columns[end - size : end]), F.lit(SLOTS))
-                windows = windows.join(F.broadcast(slots.withColumnRenamed("slot", mark)), slot == F.col(mark), "left")
-                goes_on = goes_on & F.col(mark).isNotNull()
+    kept, goes_on = ["lang"], F.lit(True)
+    for end in range(1, width + 1):
+        size = max((n for n in frequent if n <= end), default=0)
+        if size:
+            mark = f"mark{end}"
+            slot = F.pmod(F.xxhash64("lang", *columns[end - size : end]), F.lit(SLOTS))
+            windows = windows.join(F.broadcast(frequent[size].withColumnRenamed("slot", mark)), slot == F.col(mark), "left")
+            goes_on = goes_on & F.col(mark).isNotNull()
         kept.append(F.when(goes_on, F.col(columns[end - 1])).alias(columns[end - 1]))
     return windows.select(*kept)
 
@@ -62,7 +65,7 @@ def phrase_counts(docs: DataFrame, width: int = 4, least: int = 30) -> DataFrame
     """
     columns = [f"w{i}" for i in range(1, width + 1)]
     frequent = {}
-    for size in range(2, width):
+    for size in range(1, width):
         phrases = _without_rare_ends(lead_windows(docs, size), size, frequent).where(F.col(f"w{size}").isNotNull())
         counted = phrases.groupBy(F.xxhash64("lang", *columns[:size]).alias("hash")).count().where(F.col("count") >= least)
         frequent[size] = stage(counted.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct(), JOB)
