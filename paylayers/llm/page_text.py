@@ -2,10 +2,12 @@
 
 Pages of one host come from the same template. Their outlines are aligned with the host's most
 frequent outline by simple tree matching. A node whose text is the same wherever it occurs, on at
-least half of the host's different pages, is template; all other nodes are slots for content. What
-markup alone shows to be no article text (menus, adverts, forms, comments) is left out before.
-Article and main elements decide only where a host has too few pages, and where the alignment would
-leave nothing of them.
+least half of the host's different pages, is constant; all other nodes are slots for content. A part
+of the page (an article, or else a section or div) is template if nothing in it varies. A part with
+varying text is kept whole, with the subheadings and notes that recur in every article. What markup
+alone shows to be no article text (menus, adverts, forms, comments) is left out before. Article and
+main elements decide only where a host has too few pages, and where the alignment would leave
+nothing of them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from paylayers.llm.batches import limit_batches
 from paylayers.llm.html_blocks import PageOutline
-from paylayers.llm.tree_matching import align
+from paylayers.llm.tree_matching import align, page_parts
 from paylayers.session import work_dir
 
 # Fewer different pages than this can't tell template from content.
@@ -60,7 +62,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def template_nodes(parsed: DataFrame) -> DataFrame:
-    """For each host with enough pages, and each outline: template, the outline nodes with constant text."""
+    """For each host with enough pages, and each outline: template, the nodes of parts with constant text."""
     # Copies of a page say nothing about the template, so each different page counts once.
     different = parsed.where("host is not null and size(slots) > 0").select("host", "outline", "slots").distinct()
     outlines = different.groupBy("host", "outline").count()
@@ -74,27 +76,39 @@ def template_nodes(parsed: DataFrame) -> DataFrame:
     def matched(outline: pd.Series, usual: pd.Series) -> pd.Series:
         return pd.Series([align(a, b) for a, b in zip(outline, usual)])
 
-    aligned = outlines.join(usual, "host").select(
-        "host", "outline", "host_pages", matched("outline", "usual").alias("matched")
+    @F.pandas_udf("array<int>")
+    def parts(usual: pd.Series) -> pd.Series:
+        return usual.map(page_parts)
+
+    aligned = outlines.join(usual.withColumn("parts", parts("usual")), "host").select(
+        "host", "outline", "host_pages", "parts", matched("outline", "usual").alias("matched")
     )
-    place = F.get("matched", F.col("node")).alias("place")
+    place = F.get("matched", F.col("node"))
     places = (
         different.select("host", "outline", F.explode("slots").alias("slot"))
         .groupBy("host", "outline", "slot.node")
         .agg(F.min("slot.digest").alias("low"), F.max("slot.digest").alias("high"), F.count("*").alias("pages"))
         .join(aligned, ["host", "outline"])
-        .select("host", "outline", "host_pages", "node", "low", "high", "pages", place)
+        .select("host", "outline", "host_pages", "node", "low", "high", "pages", "parts", place.alias("place"))
         .where("place >= 0")
+        .withColumn("part", F.get("parts", F.col("place")))
+        .drop("parts")
     )
     least = F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("host_pages"))
     constant = (
-        places.groupBy("host", "host_pages", "place")
+        places.groupBy("host", "host_pages", "part", "place")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages"))
         .withColumn("same", (F.col("low") == F.col("high")) & (F.col("pages") >= least))
     )
     # A host whose pages are all alike shows no difference between template and content.
     varying = constant.where(~F.col("same")).select("host").distinct()
-    template = constant.where("same").join(varying, "host", "left_semi").select("host", "place")
+    content_parts = constant.where("low != high").select("host", "part").distinct()
+    template = (
+        constant.where("same")
+        .join(varying, "host", "left_semi")
+        .join(content_parts, ["host", "part"], "left_anti")
+        .select("host", "place")
+    )
     found = places.join(template, ["host", "place"]).select("host", "outline", "node")
     # A null node, which collect_set leaves out, gives outlines without template nodes their row.
     judged = aligned.join(varying, "host", "left_semi").select("host", "outline", F.lit(None).cast("int").alias("node"))
@@ -117,7 +131,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     template_nodes(parsed).write.parquet(templates)
     content = F.filter("blocks", lambda b: ~F.array_contains("template", b["node"]))
     # Pages that differ in little but a date or a counter make the article look like template.
-    lost = F.col("main_is_most") & ~F.exists(content, lambda b: b["in_main"])
+    lost = ~F.exists(content, lambda b: b["in_main"])
     by_markup = F.filter("blocks", lambda b: b["in_main"] | ~F.col("main_is_most"))
     with_main = F.filter("blocks", lambda b: b["in_main"] | ~F.array_contains("template", b["node"]))
     content = F.when(F.isnull("template"), by_markup).when(lost, with_main).otherwise(content)

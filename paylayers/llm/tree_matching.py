@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# Elements that divide a page into parts.
+PARTS = frozenset({"page", "html", "body", "div", "section", "header", "main", "article"})
+LISTS = frozenset({"ul", "ol"})
 
 def _tree(outline: str) -> tuple[list[str], list[list[int]]]:
     """Labels and children of an outline with one "depth label" line per node, parents first."""
@@ -59,3 +62,23 @@ def align(page: str, template: str) -> list[int]:
                 i, j = i - 1, j - 1
                 pending.append((below_a[a][i], below_b[b][j]))
     return matched
+
+
+def page_parts(outline: str) -> list[int]:
+    """For every outline node, the node that starts its part of the page.
+
+    An article is one part with everything in it. Elsewhere the innermost div, section or the like
+    is the part. A list that stands directly in the body is a part of its own, as menus are.
+    """
+    found: list[int] = []
+    above: list[tuple[int, str, bool]] = []
+    for number, line in enumerate(outline.split("\n")):
+        depth, label = line.split(" ", 1)
+        tag = label.split(".", 1)[0]
+        del above[int(depth) :]
+        part, parent, in_article = above[-1] if above else (number, "", False)
+        if not in_article and (tag in PARTS or (tag in LISTS and parent in ("page", "html", "body"))):
+            part = number
+        found.append(part)
+        above.append((part, tag, in_article or tag == "article"))
+    return found

@@ -61,6 +61,28 @@ def test_copies_of_a_page_and_rare_sections_are_not_template(spark):
     assert texts[9] == "Story 9"
 
 
+def test_recurring_subheadings_stay_in_their_article(spark):
+    # Made-up recipe pages: only the brand and the menu aren't part of the recipe.
+    recipe = "<h1>Pie {0}</h1><h2>Ingredients</h2><ul><li>Flour<li>{0} eggs</ul><h2>Method</h2><p>Stir {0} times</p>"
+    menu = "<div>Daily</div><ul><li>Home<li>Recipes</ul>"
+    wrapped = {
+        "article": menu + "<article><section><h2>Summary</h2></section>" + recipe + "</article>",
+        "div": menu + "<div><h2>Summary</h2>" + recipe + "</div>",
+        "body": menu + "<h2>Summary</h2>" + recipe,
+    }
+    rows = [(f"{h}{i}", f"http://{h}.example/{i}", p.format(i)) for h, p in wrapped.items() for i in range(5)]
+    found = main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    assert len(found) == 15
+    for r in found:
+        i = r.page_id[-1]
+        expected = ["Summary", f"Pie {i}", "Ingredients", "Flour", f"{i} eggs", "Method", f"Stir {i} times"]
+        assert r.text.split("\n\n") == expected, r.page_id
+
+
+def test_no_pages_give_no_texts(spark):
+    assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_wrappers_and_anchors_named_like_menus_keep_their_text():
     def texts(html):
         return [b.text for b in PageOutline(html).blocks]
