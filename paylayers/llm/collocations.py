@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from paylayers.plans.common import stage
 
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-# Frequent phrases are marked by a hash below this number, so their broadcast table has no more rows.
-# Two phrases with one hash only let a window be longer than it needs to be.
-SLOTS = 1 << 21
+# Frequent phrases are marked by single bits, 64 to a row, so their broadcast table has no more rows than this.
+# Two phrases with one bit only let a window be longer than it needs to be.
+MARK_ROWS = 1 << 20
 JOB = "collocations"
 
 
@@ -31,16 +31,31 @@ def _lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def _slot(phrase_hash: Column) -> Column:
+    return F.pmod(phrase_hash, F.lit(64 * MARK_ROWS))
+
+
+def _row_and_bit(slot: Column) -> tuple[Column, Column]:
+    """Where the table of marks holds a slot."""
+    return F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
+
+
+def _marks(hashes: DataFrame) -> DataFrame:
+    """The table of marks, row and bits, for the phrases whose ``hash`` is given."""
+    row, bit = _row_and_bit(_slot(F.col("hash")))
+    return hashes.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+
+
 def lead_windows(docs: DataFrame, width: int) -> DataFrame:
     """One row per word: lang, w1 (the word) and w2 to w<width>, the next words of its piece or null."""
     pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split("text", PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split(_lower_ascii(F.col("piece")), "[ \t]+"), "").alias("words"))
+    words = pieces.select("lang", F.array_remove(F.split(F.replace(_lower_ascii(F.col("piece")), F.lit("\t"), F.lit(" ")), " "), "").alias("words"))
     shifted = [F.slice("words", i, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(1, width + 1)]
     return words.select("lang", F.inline(F.arrays_zip(*shifted)).alias(*(f"w{i}" for i in range(1, width + 1))))
 
 
 def _without_rare_ends(windows: DataFrame, width: int, frequent: dict[int, DataFrame]) -> DataFrame:
-    """Windows with nulls from the word on that ends a rare phrase of the sizes in ``frequent``.
+    """Windows with nulls from the first word on that ends a rare phrase of the sizes in ``frequent``.
 
     A word is judged by the longest such phrase that it ends within the window.
     """
@@ -49,10 +64,13 @@ def _without_rare_ends(windows: DataFrame, width: int, frequent: dict[int, DataF
     for end in range(1, width + 1):
         size = max((n for n in frequent if n <= end), default=0)
         if size:
-            mark = f"mark{end}"
-            slot = F.pmod(F.xxhash64("lang", *columns[end - size : end]), F.lit(SLOTS))
-            windows = windows.join(F.broadcast(frequent[size].withColumnRenamed("slot", mark)), slot == F.col(mark), "left")
-            goes_on = goes_on & F.col(mark).isNotNull()
+            # Null, and so not looked up, once the window has ended.
+            slot = F.when(goes_on, _slot(F.xxhash64("lang", *columns[end - size : end])))
+            windows = windows.withColumn(f"slot{end}", slot)
+            row, bit = _row_and_bit(F.col(f"slot{end}"))
+            marks = frequent[size].toDF(f"row{end}", f"bits{end}")
+            windows = windows.join(F.broadcast(marks), row == F.col(f"row{end}"), "left")
+            goes_on = goes_on & F.coalesce(F.bit_get(f"bits{end}", bit) == 1, F.lit(False))
         kept.append(F.when(goes_on, F.col(columns[end - 1])).alias(columns[end - 1]))
     return windows.select(*kept)
 
@@ -68,7 +86,7 @@ def phrase_counts(docs: DataFrame, width: int = 4, least: int = 30) -> DataFrame
     for size in range(1, width):
         phrases = _without_rare_ends(lead_windows(docs, size), size, frequent).where(F.col(f"w{size}").isNotNull())
         counted = phrases.groupBy(F.xxhash64("lang", *columns[:size]).alias("hash")).count().where(F.col("count") >= least)
-        frequent[size] = stage(counted.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct(), JOB)
+        frequent[size] = stage(_marks(counted), JOB)
     windows = _without_rare_ends(lead_windows(docs, width), width, frequent)
     longest = windows.groupBy("lang", *columns).count()
     prefixes = longest.rollup("lang", *columns).agg(F.sum("count").alias("f"), F.grouping_id().alias("summed"))
