@@ -8,15 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylayers.functions.time import MINUTE_US
+from paylayers.functions.time import HOUR_US, MINUTE_US
 from paylayers.operators import profiles, records
 from paylayers.operators.graph import connected_components, user_card_edges
 from paylayers.operators.patterns import decline_rises, tried_cards
+from paylayers.operators.reputation import spread_declines
 from paylayers.operators.risk import decline_risk
 from paylayers.operators.rollups import window_rollup
 from paylayers.operators.sequences import activity_sessions, fill_minute_series, recoveries, running_totals
+from paylayers.operators.sketches import card_sketches, cards_in_ranges
 from paylayers.operators.velocity import card_velocity
-from paylayers.plans.common import parsed, silver, stage, topic
+from paylayers.plans.common import parsed, silver, stage, topic, write_and_read
 
 
 def silver_txn_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,6 +201,19 @@ def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card_velocity(stage(rows, "card_velocity_features"))
 
 
+def merchant_card_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants and cards scored by their own declines and by those of the cards and merchants they deal with."""
+    return spread_declines(silver(spark, tables_dir))
+
+
+def card_count_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct cards in every range of whole hours, from one stored summary per minute."""
+    stored = write_and_read(card_sketches(silver(spark, tables_dir)), "card_count_sketches", "card_sketches")
+    return cards_in_ranges(stored, HOUR_US).select(
+        F.col("first").alias("from_hour"), F.col("last").alias("to_hour"), "cards"
+    )
+
+
 # DuckDB reference for partition_throughput over the stored topic (minutes as UTC timestamps).
 PARTITION_THROUGHPUT_SQL = """
 SELECT "partition",

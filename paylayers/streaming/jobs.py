@@ -19,8 +19,8 @@ from paylayers.functions.time import MINUTE_US, floor_time
 from paylayers.operators import records
 from paylayers.operators.rollups import gold_rollup
 from paylayers.plans.common import silver as batch_silver
-from paylayers.plans.common import topic
-from paylayers.schemas import ENVELOPE_SCHEMA, LAYER_SCHEMAS
+from paylayers.plans.common import table_path, topic
+from paylayers.schemas import BRONZE_SCHEMA, ENVELOPE_SCHEMA, LAYER_SCHEMAS, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from paylayers.session import HadoopFS, work_dir
 from paylayers.sinks.publish import PUBLISHED_PART_NAME, publish_batch
 from paylayers.sources.layers import read_layer
@@ -35,6 +35,7 @@ from paylayers.streaming.pipeline import (
 )
 from paylayers.streaming.replay import DEFAULT_ORIGIN, slice_index, stage_topic_slices
 from paylayers.streaming.state import open_windows
+from paylayers.streaming.unlanded import unlanded_messages
 
 AVAILABLE_NOW = StreamTrigger(available_now=True)
 SLICE_SECONDS = 300
@@ -387,3 +388,55 @@ def stream_txn_dedup(spark: SparkSession, tables_dir: str, delay: str = "5 minut
     _await(AVAILABLE_NOW.apply(q).start())
     return spark.read.parquet(folder)
 
+
+def stream_unlanded_messages(
+    spark: SparkSession, tables_dir: str, slices_per_batch: tuple[int, int] = (12, 12), stop_after: float = 0.5
+) -> DataFrame:
+    """Messages that landed in bronze but reached neither silver nor quarantine within ten minutes.
+
+    Stored bronze is one stream, stored silver and quarantine together are the other.
+    ``slices_per_batch`` says how fast each is read. The run is stopped after the share ``stop_after``
+    of the time covered and goes on from its checkpoint.
+    """
+    root = work_dir(spark, "stream_unlanded_messages")
+    landed = read_layer(spark, table_path(tables_dir, "bronze_landed"), BRONZE_SCHEMA)
+    silver_rows = read_layer(spark, table_path(tables_dir, "silver_evening"), SILVER_SCHEMA)
+    rejected = read_layer(spark, table_path(tables_dir, "quarantine_evening"), QUARANTINE_SCHEMA)
+    routed = silver_rows.select("kafka_ts", F.col("json_str").alias("value")).union(rejected.select("bad_ingest_ts", "bad_json"))
+    sources = {
+        "bronze": landed,
+        "routed": routed.select("*", *(F.lit(0).alias(c) for c in ("topic", "partition", "offset"))),
+    }
+    bounds = landed.select("kafka_ts").union(routed.select("kafka_ts")).select(
+        slice_index("kafka_ts", DEFAULT_ORIGIN, SLICE_SECONDS).alias("slice")
+    ).agg(F.min("slice"), F.max("slice")).first()
+    folder = f"{root}/layers/unlanded"
+    if bounds[0] is None:
+        return spark.createDataFrame([], BRONZE_SCHEMA).select("topic", "partition", "offset", "kafka_ts", "value")
+    stop = bounds[0] + int((bounds[1] - bounds[0]) * stop_after)
+    for slices in ((bounds[0], stop), (stop + 1, bounds[1])):
+        if slices[0] > slices[1]:
+            continue
+        streams = []
+        for (name, rows), per_batch in zip(sources.items(), slices_per_batch):
+            stage_topic_slices(_as_envelope(rows), f"{root}/{name}", slice_seconds=SLICE_SECONDS, slices=slices)
+            streams.append(records.bronze(read_envelope_file_stream(spark, f"{root}/{name}", per_batch)))
+        missing = unlanded_messages(*streams)
+        repeats = RepeatCheck()
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            publish_batch(batch, batch_id, folder, "unlanded", may_repeat=repeats.first())
+
+        q = (missing.writeStream.queryName("unlanded_messages")
+             .option("checkpointLocation", f"{root}/checkpoints/unlanded").foreachBatch(write))
+        _await(AVAILABLE_NOW.apply(q).start())
+    return spark.read.schema(missing.schema).parquet(folder)
+
+
+def _as_envelope(landed: DataFrame) -> DataFrame:
+    """Stored messages in the form in which the topic delivers them."""
+    return landed.select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.col("topic").cast("string").alias("topic"), F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("long").alias("offset"), F.col("kafka_ts").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
