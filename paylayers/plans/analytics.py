@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paylayers.functions.time import HOUR_US, MINUTE_US
 from paylayers.operators import profiles, records
 from paylayers.operators.graph import connected_components, user_card_edges
+from paylayers.operators.hotspots import hotspots
 from paylayers.operators.patterns import decline_rises, tried_cards
 from paylayers.operators.reputation import spread_declines
 from paylayers.operators.risk import decline_risk
@@ -214,6 +215,11 @@ def card_count_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payment_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places and times where payments crowd together, as clusters in space and time."""
+    return hotspots(silver(spark, tables_dir))
+
+
 # DuckDB reference for partition_throughput over the stored topic (minutes as UTC timestamps).
 PARTITION_THROUGHPUT_SQL = """
 SELECT "partition",
