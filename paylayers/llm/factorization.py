@@ -113,20 +113,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_FOLDS == 0, F.lit(True))
 
 
-def fit_on_labels(
+def labelled_features(
     docs: DataFrame,
     labels: DataFrame,
     label: str,
     buckets: Callable[..., np.ndarray],
     inputs: list[str],
-    n_buckets: int,
     sample_rows: int = 12_000,
-) -> FactorizationMachine:
-    """Fit on at most ``sample_rows`` labelled documents that aren't held out.
+) -> DataFrame:
+    """id, label and feature buckets of at most ``sample_rows`` labelled documents that aren't held out.
 
     ``buckets`` turns the values of the ``inputs`` columns into feature buckets. The sample is
     the labelled rows with the smallest hashes, so it doesn't depend on the partitioning. Rows
-    without id or label are left out; an id labelled twice counts with its larger label.
+    without id or label are left out; an id labelled twice counts with its larger label, and of
+    several documents with one id a single one counts. A row holds each bucket once, whatever the
+    length of its text.
     """
     limit_batches(docs.sparkSession)
     sample = (
@@ -144,14 +145,26 @@ def fit_on_labels(
             yield pd.DataFrame({"id": pdf["id"], "label": pdf["label"], "buckets": rows})
 
     # The sample has a fixed bound of sample_rows narrow rows, so it is broadcast.
-    rows = (
+    return (
         docs.select(F.col("doc_id").alias("id"), *inputs)
         .join(F.broadcast(sample), "id")
         .mapInPandas(encode, "id long, label int, buckets binary")
-        .toPandas()
-        .sort_values(["id", "buckets"])
-        .drop_duplicates("id")
+        .groupBy("id", "label")
+        .agg(F.min("buckets").alias("buckets"))
     )
+
+
+def fit_on_labels(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    buckets: Callable[..., np.ndarray],
+    inputs: list[str],
+    n_buckets: int,
+    sample_rows: int = 12_000,
+) -> FactorizationMachine:
+    """Fit on the ``labelled_features`` of at most ``sample_rows`` documents."""
+    rows = labelled_features(docs, labels, label, buckets, inputs, sample_rows).toPandas().sort_values("id")
     return fit([np.frombuffer(b, np.int32) for b in rows["buckets"]], rows["label"].to_numpy(), n_buckets)
 
 

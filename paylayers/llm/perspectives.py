@@ -13,6 +13,15 @@ from paylayers.llm.ordering import numbered
 
 CONTEXT_SPEAKER = "system"
 TURNS_PER_PART = 1024
+TURN_MARK = r"<(\\*)\|(im_start|im_end)\|>"
+
+
+def _harmless(text: Column) -> Column:
+    """Text in which no mark begins or ends a turn: each gets one backslash more after its '<'.
+
+    Taking one away again restores the text.
+    """
+    return F.regexp_replace(text, TURN_MARK, r"<\\$1|$2|>")
 
 
 def _rendered(turn: Column) -> Column:
@@ -26,7 +35,7 @@ def _rendered(turn: Column) -> Column:
     )
     return F.struct(
         F.concat(F.lit("<|im_start|>"), head, F.lit("\n")).alias("head"),
-        F.coalesce(turn["text"], F.lit("")).alias("body"),
+        F.coalesce(_harmless(turn["text"]), F.lit("")).alias("body"),
         F.lit("<|im_end|>\n").alias("tail"),
         own.alias("trained"),
     )
@@ -51,15 +60,18 @@ def _trained_spans(turns: Column) -> Column:
     return F.aggregate(turns, nothing, add, lambda state: state["spans"])
 
 
-def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def rotate_perspectives(conversations: DataFrame, turns_per_part: int | None = TURNS_PER_PART) -> DataFrame:
     """One rendered sample per conversation and speaker.
 
     Reads conv_id, turn, role (the speaker) and text. Output: conv_id, speaker, part, first_turn,
     n_turns, text, trained_spans. Turns are ordered by (turn, role, text), nulls first; repeated
     rows are repeated turns. System turns are context and null roles unknown users; neither gets a
     sample of its own. Dialogues of more than ``turns_per_part`` turns continue in further parts,
-    so no task ever holds a whole giant dialogue. Null conversation ids form one conversation.
+    so no task ever holds a whole giant dialogue; with None, every dialogue is one part, whatever its
+    length. Null conversation ids form one conversation. Marks of turns inside a text are written
+    ``<\\|im_end|>``, so that no text can pass for another speaker's turn.
     """
+    part = F.lit(0).cast("long") if turns_per_part is None else F.floor(F.col("at") / turns_per_part)
     turns = numbered(
         conversations.select(F.struct("conv_id").alias("conv"), "turn", F.col("role").alias("by"), "text"),
         ["conv", "turn", "by", "text"],
@@ -74,7 +86,7 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
     parts = (
         turns.join(first, "conv")
         .withColumn("at", F.col("position") - F.col("first"))
-        .groupBy("conv", F.floor(F.col("at") / turns_per_part).alias("part"))
+        .groupBy("conv", part.alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("at", "by", "text"))).alias("turns"))
     )
     rendered = parts.join(speakers, "conv").withColumn("rendered", F.transform("turns", _rendered))
@@ -82,7 +94,7 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
         "conv.conv_id",
         "speaker",
         "part",
-        (F.col("part") * turns_per_part).alias("first_turn"),
+        (F.col("part") * (turns_per_part or 0)).alias("first_turn"),
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("rendered", lambda t: F.concat(t["head"], t["body"], t["tail"])), "").alias("text"),
         _trained_spans(F.col("rendered")).alias("trained_spans"),

@@ -30,7 +30,7 @@ def _bucket(name: str) -> int:
 @lru_cache(maxsize=50_000)
 def _word_buckets(word: str) -> tuple[int, int]:
     """Buckets of a word's letters, and of the marks at its ends."""
-    return _bucket(_EDGES.sub("", word).lower()), _bucket("marks " + "".join(_EDGES.findall(word))[:8])
+    return _bucket(_EDGES.sub("", word).lower()), _bucket("marks " + "".join(_EDGES.findall(word)))
 
 
 def _steps(share: float) -> int:
