@@ -5,6 +5,7 @@ Each function takes a session and the folder holding the stored tables and retur
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from paylayers.operators import layers as ops
 from paylayers.operators import records, repair
 from paylayers.operators.asof import with_last_window
 from paylayers.operators.rollups import gold_rollup
+from paylayers.operators.sharing import shared_copy
 from paylayers.plans.common import table_path, write_and_read, write_table
 from paylayers.schemas import (
     BRONZE_SCHEMA,
@@ -271,3 +273,13 @@ def payment_with_last_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     payments = ops.dedupe_landed_silver(read_layer(spark, table_path(tables_dir, "silver_evening"), SILVER_SCHEMA))
     gold = read_layer(spark, table_path(tables_dir, "gold_landed"), GOLD_SCHEMA)
     return with_last_window(payments.select("kafka_ts", "json_str", "card_id", "amount"), gold)
+
+
+def silver_shared_copy(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """A copy of silver, stored as a layer of its own, in which users and cards are tokens.
+
+    Copies made with one secret can be joined. Without one, this copy gets a random secret that
+    nobody keeps.
+    """
+    rows = read_layer(spark, table_path(tables_dir, "silver_landed"), SILVER_SCHEMA)
+    return write_and_read(shared_copy(rows, secret or secrets.token_bytes(32)), "silver_shared_copy", "shared")
