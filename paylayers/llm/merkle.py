@@ -9,7 +9,8 @@ nodes with itself appends the ancestor's own steps, which doubles the distance,
 hold the steps to their root.
 
 A proof is text: '>' and a digest for a sibling on the right, '<' and a digest for one on the left,
-'=' for a node without sibling, from the leaf up.
+'=' for a node without sibling, from the leaf up. While proofs grow, digests are kept as bytes, which
+take half the room of their text: a step is then its sign and 32 bytes, all zero after '='.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from paylayers.llm.ordering import numbered
 from paylayers.plans.common import stage
 
 JOB = "merkle"
+DIGEST_BYTES = 32
 
 
 def row_digest(*values: Column | str) -> Column:
@@ -42,16 +44,37 @@ def folded_root(leaf: Column | str, proof: Column | str) -> Column:
     return F.aggregate(F.split(proof, "(?=[<>=])"), F.col(leaf) if isinstance(leaf, str) else leaf, up)
 
 
+def _digest_text(digest: Column | str) -> Column:
+    return F.lower(F.hex(digest))
+
+
+def _step(sign: str, sibling: Column | None = None) -> Column:
+    """A step in bytes."""
+    return F.concat(F.lit(sign.encode()), F.lit(bytes(DIGEST_BYTES)) if sibling is None else sibling)
+
+
+def _proof_text(steps: Column | str) -> Column:
+    """The text of a proof whose steps are in bytes."""
+
+    def text(step: Column) -> Column:
+        sign = F.unhex(F.substring(step, 1, 2)).cast("string")
+        return F.when(sign == "=", sign).otherwise(F.concat(sign, F.substring(step, 3, 2 * DIGEST_BYTES)))
+
+    each = F.regexp_extract_all(_digest_text(steps), F.lit(f".{{{2 + 2 * DIGEST_BYTES}}}"), F.lit(0))
+    return F.array_join(F.transform(each, text), "")
+
+
 def _steps_to_parents(leaves: DataFrame) -> DataFrame:
-    """Every node of every tree with its step to its parent: tree, level, place, steps ('' for roots).
+    """Every node of every tree with its step to its parent: tree, level, place, steps (empty for roots).
 
     ``leaves`` has tree, place (from 0, gapless in its tree), size (leaves of the tree) and digest.
+    Digests and steps are bytes.
     """
     nodes = leaves.select("tree", "place", "size", "digest")
     largest = leaves.agg(F.max("size")).first()[0] or 1
     found = []
     for level in range((largest - 1).bit_length() + 1):
-        found.append(nodes.where("size = 1").select("tree", F.lit(level).alias("level"), "place", F.lit("").alias("steps")))
+        found.append(nodes.where("size = 1").select("tree", F.lit(level).alias("level"), "place", F.lit(b"").alias("steps")))
         is_left = F.col("place") % 2 == 0
         pairs = stage(
             nodes.where("size > 1").groupBy("tree", F.shiftright("place", 1).alias("place")).agg(
@@ -61,22 +84,22 @@ def _steps_to_parents(leaves: DataFrame) -> DataFrame:
             ),
             JOB,
         )
-        to_right = F.coalesce(F.concat(F.lit(">"), "right"), F.lit("="))
+        to_right = F.coalesce(_step(">", F.col("right")), _step("="))
         children = F.array(
             F.struct((F.col("place") * 2).alias("place"), to_right.alias("steps")),
-            F.struct((F.col("place") * 2 + 1).alias("place"), F.concat(F.lit("<"), "left").alias("steps")),
+            F.struct((F.col("place") * 2 + 1).alias("place"), _step("<", F.col("left")).alias("steps")),
         )
         there = F.slice(children, 1, F.when(F.isnull("right"), 1).otherwise(2))
         found.append(pairs.select("tree", F.lit(level).alias("level"), F.inline(there)))
+        both = F.concat(_digest_text("left"), F.coalesce(_digest_text("right"), F.lit("")))
         nodes = pairs.select(
-            "tree", "place", F.shiftright(F.col("size") + 1, 1).alias("size"),
-            F.sha2(F.concat("left", F.coalesce("right", F.lit(""))), 256).alias("digest"),
+            "tree", "place", F.shiftright(F.col("size") + 1, 1).alias("size"), F.unhex(F.sha2(both, 256)).alias("digest")
         )
     return reduce(DataFrame.union, found)
 
 
 def _leaf_proofs(leaves: DataFrame) -> DataFrame:
-    """Proof of every leaf up to the root of its own tree: tree, place, steps."""
+    """Proof of every leaf up to the root of its own tree: tree, place, steps (in bytes)."""
     nodes = stage(_steps_to_parents(leaves), JOB)
     height = nodes.agg(F.max("level")).first()[0] or 0
     distance = 1
@@ -86,7 +109,7 @@ def _leaf_proofs(leaves: DataFrame) -> DataFrame:
             "tree", (F.col("level") - distance).alias("level"), F.col("place").alias("above"), F.col("steps").alias("more")
         )
         nodes = nodes.where(F.col("level") % (2 * distance) == 0).withColumn("above", F.shiftright("place", distance))
-        steps = F.concat("steps", F.coalesce("more", F.lit("")))
+        steps = F.concat("steps", F.coalesce("more", F.lit(b"")))
         nodes = nodes.join(ancestors, ["tree", "level", "above"], "left").select("tree", "level", "place", steps.alias("steps"))
         distance *= 2
         if distance <= height:
@@ -97,9 +120,9 @@ def _leaf_proofs(leaves: DataFrame) -> DataFrame:
 def with_proofs(leaves: DataFrame, group: str, order: str) -> DataFrame:
     """Place every row in the dataset's hash tree: row, subroot, root, proof.
 
-    ``leaves`` has a digest named leaf; ``row`` holds all its columns. Each value of ``group``, null
-    included, has a tree of its own with its rows by ``order`` (nulls first, ties by digest), and
-    the groups' roots, in order of their names' bytes, have a last one. Two neighbours at a time are
+    ``leaves`` has a digest named leaf, as ``row_digest`` gives it; ``row`` holds all its columns. Each
+    value of ``group``, null included, has a tree of its own with its rows by ``order`` (nulls first,
+    ties by digest), and the groups' roots, in order of their names' bytes, have a last one. Two neighbours at a time are
     hashed together, and one that is left over by itself. Repeated rows are leaves of their own.
     """
     named = leaves.select(F.struct("*").alias("row"), F.col(group).alias("group"), F.col(order).alias("order"), "leaf")
@@ -109,7 +132,7 @@ def with_proofs(leaves: DataFrame, group: str, order: str) -> DataFrame:
     same_group = placed["group"].eqNullSafe(trees["group"])
     rows = stage(
         placed.join(trees, same_group).select(
-            "row", "tree", (F.col("position") - F.col("first")).alias("place"), "size", F.col("leaf").alias("digest")
+            "row", "tree", (F.col("position") - F.col("first")).alias("place"), "size", F.unhex("leaf").alias("digest")
         ),
         JOB,
     )
@@ -117,15 +140,16 @@ def with_proofs(leaves: DataFrame, group: str, order: str) -> DataFrame:
     subroots = stage(
         proven.where("place = 0").select(
             F.lit(0).alias("tree"), F.col("tree").alias("place"), F.lit(trees.count()).cast("long").alias("size"),
-            folded_root("digest", F.col("steps")).alias("digest"),
+            F.unhex(folded_root(_digest_text("digest"), _proof_text("steps"))).alias("digest"),
         ),
         JOB,
     )
     last = subroots.join(_leaf_proofs(subroots), ["tree", "place"]).select(
-        F.col("place").alias("tree"), F.col("digest").alias("subroot"),
-        folded_root("digest", F.col("steps")).alias("root"), F.col("steps").alias("last_steps"),
+        F.col("place").alias("tree"), _digest_text("digest").alias("subroot"),
+        folded_root(_digest_text("digest"), _proof_text("steps")).alias("root"), F.col("steps").alias("last_steps"),
     )
-    return proven.join(last, "tree").select("row", "subroot", "root", F.concat("steps", "last_steps").alias("proof"))
+    proof = _proof_text(F.concat("steps", "last_steps"))
+    return proven.join(last, "tree").select("row", "subroot", "root", proof.alias("proof"))
 
 
 def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

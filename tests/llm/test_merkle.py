@@ -8,7 +8,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from paylayers.llm.merkle import folded_root, row_digest, verified_documents, with_proofs
+from paylayers.llm.merkle import _leaf_proofs, folded_root, row_digest, verified_documents, with_proofs
 
 
 def digest(*parts: str) -> str:
@@ -87,3 +87,12 @@ def test_stored_documents(spark, tables, request):
     for r in found:
         changed = crc32(str(r["doc_id"]).encode()) % 7 == 0 and n_chars[r["doc_id"]] is not None
         assert r["verified"] == (r["folded_root"] == r["root"]) == (not changed)
+
+
+def test_growing_proofs_take_half_the_room_of_their_text(spark):
+    rows = spark.range(300).select(
+        F.lit(0).alias("tree"), F.col("id").alias("place"), F.lit(300).cast("long").alias("size"),
+        F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"),
+    )
+    longest = _leaf_proofs(rows).agg(F.max(F.octet_length("steps"))).first()[0]
+    assert longest == 9 * 33
