@@ -174,3 +174,19 @@ def test_zone_less_pattern_reads_utc(spark):
     us = spark.createDataFrame([("2024-03-01 10:00:00.000000",)], "s string").select(
         F.unix_micros(parse_with_pattern("s", "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("us")).first().us
     assert us == int(datetime(2024, 3, 1, 10, tzinfo=UTC).timestamp() * 1_000_000)
+
+
+def test_fields_parsed_alone_equal_those_of_the_whole_payload(spark):
+    # Made-up messages, most of them broken on purpose.
+    values = [
+        '{"txn_id": "a", "event_ts": "x", "card_id": "c", "amount": 1.5, "lat": "north", "lon": 2}',
+        '{"txn_id": "a", "event_ts": "x", "card_id": {"n": 1}, "amount": "1.5", "lat": {}, "city": 5}',
+        '{"txn_id": "a", "event_ts": "é", "amount": 1, "amount": "2", "lat": 1, "lat": "x"}',
+        '{"txn_id": "a", "event_ts": "x", "amount": NaN, "lat": Infinity}', '{"txn_id": "a", "event_ts": "x"} {}',
+        '{"txn_id": "a", "event_ts": "x", "lat": }', '{"event_ts": "x", "city": "un', "[]", " ", None,
+    ]
+    fields = ("txn_id", "event_ts", "card_id", "amount")
+    whole = records.flag_valid(records.parse_messages(_envelope(spark, values))).select("offset", *fields, "is_valid")
+    alone = records.flag_valid(records.parse_messages(_envelope(spark, values), fields=fields)).drop("data")
+    assert set(alone.columns) == {"partition", "offset", *fields, "json_str", "kafka_ts", "is_valid"}
+    assert sorted(map(str, alone.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
